@@ -1,0 +1,120 @@
+"""The forest's work inside one task: finishing and consulting subtrees over a bounded group of rows.
+
+Features arrive as bin numbers. Nodes are rows of a table, level by level: the roots come first, and a
+split node's two children are at ``left`` and the position after it.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pyarrow as pa
+
+from basketlens.functions.matrices import from_matrix, to_matrix
+from basketlens.settings import ForestSettings
+
+N_BINS = 128
+# A node divides this many votes among the classes. Whole numbers add up alike in any order.
+VOTES_PER_TREE = 10_000
+NODE_SCHEMA = "position int, depth int, n_rows int, feature int, threshold int, left int, votes array<short>"
+
+
+def features_per_split(n_features: int) -> int:
+    return max(1, math.isqrt(n_features))
+
+
+def may_split(settings: ForestSettings, depth, n_rows):
+    """Whether nodes of these depths and sizes, given as numpy arrays or Spark columns, may be split."""
+    large_enough = n_rows >= max(settings.min_split_rows, 2 * settings.min_leaf_rows)
+    return large_enough if settings.max_depth is None else large_enough & (depth < settings.max_depth)
+
+
+def grow(
+    bins: np.ndarray,
+    targets: np.ndarray,
+    weights: np.ndarray,
+    n_classes: int,
+    depth: int,
+    settings: ForestSettings,
+    random: np.random.Generator,
+) -> pa.Table:
+    """Grow one subtree per column of ``weights``, all level by level from roots at ``depth``."""
+    node, row = np.nonzero(weights.T)
+    weight = weights[row, node]
+    levels, first, n_nodes = [], 0, weights.shape[1]
+    while n_nodes:
+        n_rows = np.bincount(node, minlength=n_nodes)
+        totals = _class_totals(node, n_nodes, targets[row], weight, n_classes)
+        is_open = may_split(settings, depth, n_rows) & (np.count_nonzero(totals, axis=0) > 1)
+        node, row, weight = (values[is_open[node]] for values in (node, row, weight))
+
+        feature, threshold, purity = np.full(n_nodes, -1), np.zeros(n_nodes, int), np.zeros(n_nodes)
+        tried = np.zeros((n_nodes, features_per_split(bins.shape[1])), int)
+        tried[is_open] = random.random((is_open.sum(), bins.shape[1])).argsort()[:, : tried.shape[1]]
+        for candidate in tried.T:
+            cells = node * N_BINS + bins[row, candidate[node]]
+            owners, cuts, purities = _rate_cuts(cells, targets[row], weight, n_classes, settings.min_leaf_rows)
+            np.maximum.at(purity, owners, purities)
+            wins = purities == purity[owners]
+            feature[owners[wins]], threshold[owners[wins]] = candidate[owners[wins]], cuts[wins]
+
+        is_split = feature >= 0
+        child = 2 * (np.cumsum(is_split) - 1)
+        votes = np.rint(VOTES_PER_TREE * totals / np.maximum(totals.sum(axis=0), np.finfo(float).tiny))
+        level = {
+            "position": first + np.arange(n_nodes),
+            "depth": np.full(n_nodes, depth),
+            "n_rows": n_rows,
+            "feature": feature,
+            "threshold": threshold,
+            "left": np.where(is_split, first + n_nodes + child, -1),
+        }
+        columns = {name: values.astype(np.int32) for name, values in level.items()}
+        levels.append(pa.table(columns | {"votes": from_matrix(votes.T.astype(np.int16))}))
+
+        node, row, weight = (values[is_split[node]] for values in (node, row, weight))
+        node = child[node] + (bins[row, feature[node]] > threshold[node])
+        first, n_nodes, depth = first + n_nodes, 2 * is_split.sum(), depth + 1
+    return pa.concat_tables(levels).combine_chunks()
+
+
+def vote(nodes: pa.Table, n_roots: int, bins: np.ndarray, limits: ForestSettings) -> np.ndarray:
+    """Each row's votes per class from the first ``n_roots`` subtrees, as if grown only to ``limits``."""
+    feature, threshold, left, depth, n_rows = (
+        nodes[name].to_numpy() for name in ("feature", "threshold", "left", "depth", "n_rows")
+    )
+    leads_on = (feature >= 0) & may_split(limits, depth, n_rows)
+    at = np.repeat(np.arange(n_roots), len(bins))
+    walking = np.flatnonzero(leads_on[at])
+    while len(walking):
+        here = at[walking]
+        at[walking] = left[here] + (bins[walking % len(bins), feature[here]] > threshold[here])
+        walking = walking[leads_on[at[walking]]]
+    return to_matrix(nodes["votes"])[at.reshape(n_roots, len(bins))].sum(axis=0, dtype=np.int64)
+
+
+def _class_totals(
+    group: np.ndarray, n_groups: int, targets: np.ndarray, weights: np.ndarray, n_classes: int
+) -> np.ndarray:
+    return np.bincount(targets * n_groups + group, weights, n_classes * n_groups).reshape(n_classes, n_groups)
+
+
+def _rate_cuts(
+    cells: np.ndarray, targets: np.ndarray, weights: np.ndarray, n_classes: int, min_leaf_rows: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The node, threshold and Gini purity of every allowed cut; a cell is a node's bin of one feature."""
+    occupied, cell, sizes = np.unique(cells, return_inverse=True, return_counts=True)
+    owners = occupied // N_BINS
+    n_cells = np.bincount(owners)
+    end = np.cumsum(n_cells)[owners]
+    start, middle = end - n_cells[owners], np.arange(1, len(occupied) + 1)
+
+    rows_before = np.cumulative_sum(sizes, include_initial=True)
+    smaller_side = np.minimum(rows_before[middle] - rows_before[start], rows_before[end] - rows_before[middle])
+    start, middle, end = (marks[smaller_side >= min_leaf_rows] for marks in (start, middle, end))
+
+    totals = _class_totals(cell, len(occupied), targets, weights, n_classes)
+    at_start, at_cut, at_end = np.cumulative_sum(totals, axis=1, include_initial=True).T[[start, middle, end],]
+    purities = sum(np.einsum("ij,ij->i", side, side) / np.einsum("ij->i", side) for side in (at_cut - at_start, at_end - at_cut))
+    return owners[start], (occupied[middle - 1] + occupied[middle]) // 2 % N_BINS, purities
