@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.jobs import features, forecast, ingest, training
-from basketlens.jobs.serving import ServingTable
+from basketlens.jobs.workspace import Workspace
 from basketlens.operators.profiling import stack
-from basketlens.settings import Settings
-from basketlens.sources.store import Store, Version
+from basketlens.sources.small import small_table
 from basketlens.sources.tables import Sales
 
 logger = logging.getLogger(__name__)
@@ -22,16 +21,14 @@ STAGES = ("load", "features", "publish", "train", "forecast")
 
 @dataclass(frozen=True)
 class ForecastRun:
-    """Five stages under one ``output`` folder, each reading what the earlier ones stored there.
+    """Five stages in one workspace, each reading what the earlier ones stored there.
 
     A stage is recorded as finished only after it has committed its output.
     """
 
-    spark: SparkSession
+    workspace: Workspace
     delivery: str
     taxonomy: DataFrame
-    output: str
-    settings: Settings = field(default_factory=Settings)
 
     def run(self, stage: str | None = None) -> list[str]:
         """Run all unfinished stages, or just the named one even if it is finished. Returns those run."""
@@ -42,48 +39,46 @@ class ForecastRun:
         steps = dict(zip(STAGES, (self._load, self._features, self._publish, self._train, self._forecast)))
         for name in due:
             logger.info("Starting stage %r", name)
-            with self._store("progress").new_version(tag=name):
+            with self.workspace.store("progress").new_version(tag=name):
                 steps[name]()
         return due
 
     def finished_stages(self) -> tuple[str, ...]:
         """The stages up to the one that ran last. Redoing a stage thus makes the later ones due again."""
-        history = self._store("progress").versions()
+        history = self.workspace.store("progress").versions()
         return STAGES[: STAGES.index(history[-1].tag) + 1] if history else ()
 
     def summary(self) -> DataFrame:
         """Per order type: its baskets, its labelled shoppers and its expected orders, with their totals."""
-        made, expected = self._latest("features"), self._latest("forecast").read("predictions")
-        stored = {"baskets": made.read("baskets"), "labelled": made.read("shoppers"), "expected": expected}
-        labels = self.spark.range(1, self.settings.features.clustering.n_types + 1).selectExpr("int(id) AS label")
+        stored = {
+            "baskets": self.workspace.features.read("baskets"),
+            "labelled": self.workspace.features.read("shoppers"),
+            "expected": self.workspace.store("forecast").read("predictions"),
+        }
+        every_label = small_table(self.workspace.spark, zip(self.workspace.labels), "label int")
         counts = (
-            stack({name: table.select("label") for name, table in stored.items()} | {"none": labels}, "table")
+            stack({name: table.select("label") for name, table in stored.items()} | {"": every_label}, "table")
             .groupBy("label")
             .agg(*(F.count_if(F.col("table") == name).alias(f"n_{name}") for name in stored))
         )
         return counts.selectExpr("*", *(f"sum(n_{name}) OVER () AS total_{name}" for name in stored))
 
     def _load(self) -> None:
-        ingest.load_delivery(self.spark, self.delivery, f"{self.output}/raw")
+        ingest.load_delivery(self.workspace.spark, self.delivery, self.workspace.store("raw").root)
 
     def _features(self) -> None:
-        features.generate_features(self._sales(), f"{self.output}/features", self.settings.features)
+        features.generate_features(self._sales(), self.workspace.features.root, self.workspace.settings.features)
 
     def _publish(self) -> None:
-        ServingTable(self.spark, f"{self.output}/serving").publish(self._latest("features").read("order_types"))
+        self.workspace.serving.publish(self.workspace.features.read("order_types"))
 
     def _train(self) -> None:
-        training.train(self._latest("features").read("shoppers"), self.output, self.settings.training)
+        profiles = self.workspace.features.read("shoppers")
+        training.train(profiles, self.workspace.root, self.workspace.settings.training)
 
     def _forecast(self) -> None:
-        model = training.newest_model(self.spark, self.output)
-        forecast.forecast_coming_orders(self._sales(), model, f"{self.output}/forecast", self.settings.features)
+        model, output = self.workspace.newest_model(), self.workspace.store("forecast").root
+        forecast.forecast_coming_orders(self._sales(), model, output, self.workspace.settings.features)
 
     def _sales(self) -> Sales:
-        return ingest.stored_sales(self._latest("raw"), self.taxonomy)
-
-    def _latest(self, name: str) -> Version:
-        return self._store(name).latest()
-
-    def _store(self, name: str) -> Store:
-        return Store(self.spark, f"{self.output}/{name}")
+        return ingest.stored_sales(self.workspace.store("raw").latest(), self.taxonomy)

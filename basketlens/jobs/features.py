@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,9 @@ from basketlens.operators import baskets, order_types, shoppers
 from basketlens.operators.scaling import Scaling, standardize
 from basketlens.schema import BASKET_COLUMNS, BASKET_FEATURES, SHOPPER_FEATURES
 from basketlens.settings import FeatureSettings
+from basketlens.sources.csv_files import write_csv
 from basketlens.sources.scratch import materialized
+from basketlens.sources.small import collect_at_most, small_table
 from basketlens.sources.store import Store, Version
 from basketlens.sources.tables import Sales
 
@@ -54,6 +57,25 @@ def generate_features(sales: Sales, output: str, settings: FeatureSettings = Fea
     return version
 
 
+def stored_loadings(features: Version) -> np.ndarray:
+    """The ``factors`` table as a matrix with a row per factor and a column per shopper feature."""
+    n_features = len(SHOPPER_FEATURES)
+    rows = collect_at_most(features.read("factors"), n_features**2, "factor loadings")
+    loadings = np.zeros((max((row.factor for row in rows), default=0), n_features))
+    for row in rows:
+        loadings[row.factor - 1, SHOPPER_FEATURES.index(row.feature)] = row.loading
+    return loadings
+
+
+def export_feature_files(features: Version, folder: str) -> None:
+    """Write the feature tables as headed CSV for other tools; the factors get a line each."""
+    for name in filter(features.has, ("baskets", "order_types", "shoppers")):
+        write_csv(features.read(name), f"{folder}/{name}.csv")
+    columns = ", ".join(f"{name} double" for name in SHOPPER_FEATURES)
+    factors = small_table(features.spark, stored_loadings(features).tolist(), columns)
+    write_csv(factors.coalesce(1), f"{folder}/factors.csv")
+
+
 def _report(tallied: DataFrame, scaled: DataFrame) -> DataFrame:
     n_baskets = tallied.agg(F.count("*")).scalar()
     sizes = scaled.groupBy("label").count().agg(F.expr("sort_array(collect_list(count), false)")).scalar()

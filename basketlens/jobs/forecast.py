@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from basketlens.functions.text import description_or_placeholder
 from basketlens.learning.classifiers import NextOrderModel
 from basketlens.operators import baskets, shoppers, uploads
 from basketlens.operators.joins import lookup
+from basketlens.operators.scoring import Predictor
+from basketlens.schema import ORDER_TYPE_LABELS
 from basketlens.settings import FeatureSettings
 from basketlens.sources.scratch import materialized
 from basketlens.sources.store import Store, Version
 from basketlens.sources.tables import Sales
-from basketlens.sources.weights import Revision
 
 logger = logging.getLogger(__name__)
 
@@ -28,23 +30,29 @@ def check_uploads(files: DataFrame, output: str) -> Version:
     return version
 
 
-def score_uploads(files: DataFrame, classifier: Revision, version: Version) -> DataFrame:
+def score_uploads(files: DataFrame, predictor: Predictor, version: Version) -> DataFrame:
     """Write the ``refused`` uploads and the others' ``predictions`` to an open version; return the latter."""
     with materialized(uploads.parse(files)) as parsed:
         version.write("refused", uploads.verdicts(parsed.where(F.col("fault").isNotNull())))
-        predictions = version.write("predictions", uploads.predict(parsed, classifier))
+        predictions = version.write("predictions", uploads.predict(parsed, predictor))
     if n_rescaled := predictions.where("rescaled AND row_no = 1").count():
         logger.warning("%d uploads weren't standardized and had to be rescaled by their own values", n_rescaled)
     return predictions
 
 
-def forecast_uploads(files: DataFrame, classifier: Revision, descriptions: DataFrame, output: str) -> Version:
+def forecast_uploads(
+    files: DataFrame,
+    predictor: Predictor,
+    descriptions: DataFrame,
+    output: str,
+    labels: Sequence[int] = ORDER_TYPE_LABELS,
+) -> Version:
     """Score the uploads and commit a ``forecast``: each one's expected orders of every type, described.
 
     ``descriptions`` has a ``label`` and a ``description``, as the serving table does.
     """
     with Store(files.sparkSession, output).new_version() as version:
-        counts = uploads.count_labels(score_uploads(files, classifier, version), "upload_id")
+        counts = uploads.count_labels(score_uploads(files, predictor, version), "upload_id", labels)
         described = lookup(counts, descriptions.select("label", "description"), ["label"])
         description = description_or_placeholder(F.col("description")).alias("description")
         version.write("forecast", described.select("upload_id", "label", "n_shoppers", "total", description))

@@ -1,7 +1,9 @@
-"""Loading CSV files into typed tables: a delivery of raw data, or feature files made elsewhere."""
+"""Loading files into typed tables: raw deliveries, feature files made elsewhere, and hand-kept lists."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +11,7 @@ from pyspark.sql import types as T
 from basketlens.operators.profiling import column_profile, stack, value_ranges
 from basketlens.schema import GAP, TABLES
 from basketlens.sources.csv_files import read_csv, read_header
+from basketlens.sources.files import Location
 from basketlens.sources.small import small_table
 from basketlens.sources.store import Store, Version
 from basketlens.sources.tables import Catalogue, Sales
@@ -59,20 +62,40 @@ def restore_feature_files(spark: SparkSession, shopper_file: str, factor_file: s
     shoppers = read_csv(spark, shopper_file, T.StructType([user_id, *measures, label])).withColumns(
         {"user_id": F.col("user_id").cast("long"), "label": F.col("label").cast("int")}
     )
-    factors = (
-        read_csv(spark, factor_file, T.StructType(measures))
-        .select(F.array("*").alias("loadings"), F.input_file_name().alias("file"))
-        .withColumn("line", F.monotonically_increasing_id())
-        .withColumn("factor", F.row_number().over(Window.orderBy("file", "line")))
-        .select("factor", F.posexplode("loadings").alias("place", "loading"))
-        .select("factor", F.get(F.lit(features), F.col("place")).alias("feature"), "loading")
-    )
+    numbered = _number_records(read_csv(spark, factor_file, T.StructType(measures)), "factor")
+    factors = numbered.unpivot("factor", None, "feature", "loading")
     with Store(spark, output).new_version() as version:
         version.write("shoppers", shoppers)
         version.write("factors", factors)
     return version
 
 
+def read_taxonomy(spark: SparkSession, path: str) -> DataFrame:
+    """Read a hand-kept JSON or YAML file that maps each food category to a list of aisle names."""
+    text = Location(spark, path).read()
+    if path.endswith(".json"):
+        categories = json.loads(text)
+    else:
+        try:
+            import yaml
+        except ImportError as error:
+            raise RuntimeError(f"Install PyYAML to read {path}, or give the taxonomy as JSON") from error
+        categories = yaml.safe_load(text)
+    return small_table(spark, categories.items(), TABLES["aisle_categories"])
+
+
+def read_description_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read a hand-written CSV file of ``label`` and ``desc`` as one file of description edits."""
+    records = _number_records(read_csv(spark, path, T.DataType.fromDDL("label int, desc string")), "record")
+    return records.selectExpr("bigint(record) AS edit_id", "1L AS file_id", "label", "desc AS description")
+
+
+def _number_records(small_file: DataFrame, name: str) -> DataFrame:
+    """Number the records of a file in which their order has a meaning, from 1."""
+    placed = small_file.withColumn(name, F.struct(F.input_file_name(), F.monotonically_increasing_id()))
+    return placed.withColumn(name, F.row_number().over(Window.orderBy(name)))
+
+
 def profile_raw_tables(raw: Version) -> DataFrame:
     """The rows, nulls, distinct values and characters of every loaded column, to check against the sender's."""
     return stack({name: column_profile(raw.read(name)) for name in RAW_TABLES}, "table_name")

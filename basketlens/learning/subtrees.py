@@ -41,7 +41,7 @@ def grow(
 ) -> pa.Table:
     """Grow one subtree per column of ``weights``, all level by level from roots at ``depth``."""
     node, row = np.nonzero(weights.T)
-    weight = weights[row, node]
+    weight, targets = weights[row, node], targets.astype(int)
     levels, first, n_nodes = [], 0, weights.shape[1]
     while n_nodes:
         n_rows = np.bincount(node, minlength=n_nodes)

@@ -71,7 +71,7 @@ def forest_accuracies(
             variants, fold = trial
             kept, held_out = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
             grown = forest.grow_forest(kept, features, edges, len(training.labels), _enclosing(variants), seed)
-            choices = grown.choices(held_out, variants).join(held_out, "user_id")
+            choices = grown.choices(held_out, ["user_id"], variants).join(held_out, "user_id")
             accuracies = choices.groupBy("variant").agg(F.expr("avg(int(choice = target))"))
             return {variants[variant]: accuracy for variant, accuracy in accuracies.collect()}
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.linear import LinearMap, highest
+from basketlens.operators.joins import lookup
 from basketlens.operators.scoring import class_scores
 from basketlens.schema import DIETS, FACTORS, SHOPPER_FEATURES
 from basketlens.sources.weights import Revision
@@ -52,3 +53,8 @@ def label_requests(requests: DataFrame, loadings: np.ndarray, classifier: Revisi
     label = highest(scores, classifier.components)["label"]
     labelled = _as_numbers(requests).withColumn("label", label).drop(*_INPUTS)
     return labelled.where(F.lit(bool(classifier.components)))
+
+
+def with_reports(labelled: DataFrame, reports: DataFrame) -> DataFrame:
+    """Give each scenario the report of its label. A scenario whose label has none stays, with nulls."""
+    return lookup(labelled, reports, ["label"]).select("scenario_id", *reports.columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ from basketlens.functions.numeric import STANDARD_RANGE
 from basketlens.schema import FACTORS, SHOPPER_FEATURES
 from basketlens.sources.weights import Revision
 
+# Takes standardized profiles and the columns that identify a row, and replaces the features with a prediction.
+Predictor = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def class_scores(classifier: Revision) -> LinearMap:
     """The map from the 51 features to one score per label."""
@@ -30,6 +35,11 @@ def classify(profiles: DataFrame, classifier: Revision) -> DataFrame:
     return scored if classifier.components else scored.limit(0)
 
 
+def predictor(classifier: Revision) -> Predictor:
+    """A saved classifier in the form that the forecast jobs take."""
+    return lambda profiles, _keys: classify(profiles, classifier)
+
+
 def is_out_of_range() -> Column:
     """True for a profile with a value too extreme to look standardized."""
     return F.expr(f"greatest({', '.join(f'abs({name})' for name in SHOPPER_FEATURES)})") > STANDARD_RANGE

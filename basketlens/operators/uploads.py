@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from basketlens.functions.numeric import STANDARD_RANGE
 from basketlens.operators.joins import lookup
 from basketlens.operators.scaling import array_moments
-from basketlens.operators.scoring import classify
+from basketlens.operators.scoring import Predictor
 from basketlens.schema import CATEGORIES, ORDER_TYPE_LABELS, SHOPPER_FEATURES
-from basketlens.sources.weights import Revision
 
 ACCEPTED = "accepted"
 LINES_PER_PART = 1_000
@@ -102,7 +101,7 @@ def refused(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status") != ACCEPTED)
 
 
-def predict(parsed: DataFrame, classifier: Revision) -> DataFrame:
+def predict(parsed: DataFrame, predictor: Predictor) -> DataFrame:
     """Label every line of the accepted uploads.
 
     A file with a value beyond the standard range is taken to be raw, and is ``rescaled`` by its own
@@ -128,7 +127,7 @@ def predict(parsed: DataFrame, classifier: Revision) -> DataFrame:
     profiles = lines.join(scalings, ["upload_id", "part"]).selectExpr(
         "upload_id", "uploaded_at", "row_no", "user_ref", "rescaled", *features
     )
-    return classify(profiles, classifier).withColumnRenamed("prediction", "label")
+    return predictor(profiles, ["upload_id", "row_no"]).withColumnRenamed("prediction", "label")
 
 
 def count_labels(predictions: DataFrame, by: str, labels: Sequence[int] = ORDER_TYPE_LABELS) -> DataFrame:

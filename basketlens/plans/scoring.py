@@ -25,7 +25,7 @@ def predict_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every saved classifier on the labelled panel, all in one scan."""
     revisions = all_revisions(read_table(spark, data_dir, "model_weights"), "classifier")
-    verdicts = [F.struct(F.lit(saved.number), scoring.best_class(saved)["label"]) for saved in revisions]
+    verdicts = [F.struct(F.lit(model.number), scoring.best_class(model)["label"]) for model in revisions]
     per_revision = F.array(*verdicts).cast("array<struct<revision: int, prediction: int>>")
     predictions = scaled_profiles(spark, data_dir).select("label", F.inline(per_revision))
     return evaluation.classification_metrics(predictions, ["revision"])
@@ -46,14 +46,15 @@ def predict_uploads(spark: SparkSession, data_dir: str, output: str | None = Non
     """Predict the next order type of every shopper in the accepted uploads."""
     files, classifier = read_table(spark, data_dir, "profile_uploads"), saved(spark, data_dir, "classifier")
     with output_store(spark, output).new_version() as version:
-        return forecast.score_uploads(files, classifier, version).drop("uploaded_at")
+        return forecast.score_uploads(files, scoring.predictor(classifier), version).drop("uploaded_at")
 
 
 def forecast_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the batch forecast: each accepted upload's expected orders of every type, described."""
     files, classifier = read_table(spark, data_dir, "profile_uploads"), saved(spark, data_dir, "classifier")
     described = descriptions.winning_edits(read_table(spark, data_dir, "description_edits"))
-    return forecast.forecast_uploads(files, classifier, described, output_folder(spark, output)).read("forecast")
+    made = forecast.forecast_uploads(files, scoring.predictor(classifier), described, output_folder(spark, output))
+    return made.read("forecast")
 
 
 def expected_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +74,5 @@ def scenario_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "scenario_requests")
     loadings = newest_loadings(read_table(spark, data_dir, "model_weights"))
     labelled = scenarios.label_requests(requests, loadings, saved(spark, data_dir, "classifier"))
-    report = order_type_report(spark, data_dir)
-    answers = lookup(labelled.select("scenario_id", "label").distinct(), report, ["label"])
-    return answers.select("scenario_id", *report.columns)
+    once_each = labelled.select("scenario_id", "label").distinct()
+    return scenarios.with_reports(once_each, order_type_report(spark, data_dir))

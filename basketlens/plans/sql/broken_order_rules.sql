@@ -1,6 +1,6 @@
 -- Every order with each rule that it breaks.
 WITH seen AS (
-    SELECT *, nullif(days_since_prior_order, 'NaN'::DOUBLE) AS gap,
+    SELECT *, if(isnan(days_since_prior_order), NULL, days_since_prior_order) AS gap,
            count(*) OVER (PARTITION BY user_id, order_number) AS n_with_number,
            count(*) OVER (PARTITION BY user_id ORDER BY order_number::BIGINT
                           RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS n_just_before,

@@ -13,6 +13,9 @@ _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # Spark's own spelling, 'Infinity', is always understood as well.
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
 }
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.jobs.forecast import score_uploads
 from basketlens.operators import scenarios, uploads
+from basketlens.operators.scoring import Predictor
+from basketlens.schema import ORDER_TYPE_LABELS
 from basketlens.sources.store import Store
 from basketlens.sources.weights import Revision
 from basketlens.streaming.runner import once_per_batch, start
@@ -20,7 +22,11 @@ _ANSWERS = "scenario_id long, request_date date, label int"
 
 
 def keep_upload_forecast(
-    files: DataFrame, classifier: Revision, output: str, every: str | None = None
+    files: DataFrame,
+    predictor: Predictor,
+    output: str,
+    every: str | None = None,
+    labels: Sequence[int] = ORDER_TYPE_LABELS,
 ) -> StreamingQuery:
     """Keep the expected orders per upload date and order type.
 
@@ -30,8 +36,8 @@ def keep_upload_forecast(
 
     def add_batch(batch: DataFrame, tag: str) -> None:
         with store.new_version(tag) as version:
-            dated = score_uploads(batch, classifier, version).withColumn("upload_date", F.to_date("uploaded_at"))
-            days = uploads.count_labels(dated, "upload_date").drop("total")
+            dated = score_uploads(batch, predictor, version).withColumn("upload_date", F.to_date("uploaded_at"))
+            days = uploads.count_labels(dated, "upload_date", labels).drop("total")
             if store.versions():
                 days = days.unionByName(store.read("forecast"))
             totals = [F.sum(name).alias(name) for name in ("n_shoppers", "n_uploads")]

@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from basketlens.operators import joins
 from basketlens.session import build_session
+from tests.awkward_tables import awkward_rows, write_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -32,3 +34,40 @@ def data_dir():
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["small_dir", "awkward_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def tiny_limits(monkeypatch):
+    """Make small tables take the paths meant for large ones: nothing is broadcast, and many keys are hot."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+
+
+@pytest.fixture
+def with_options(spark):
+    """Set Spark options for one test."""
+    before = {}
+
+    def set_options(options):
+        for name, value in options.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield set_options
+    for name, value in before.items():
+        spark.conf.set(name, value)

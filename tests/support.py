@@ -4,8 +4,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
+from basketlens.jobs.ingest import DELIVERY_FILES
+from basketlens.plans.sql import statement
 from basketlens.schema import TABLES
+from basketlens.sources.csv_files import write_csv
 from basketlens.sources.small import small_table
+from basketlens.sources.tables import read_table
 
 
 def table(spark, name, rows):
@@ -40,3 +44,30 @@ def assert_same_rows(actual, expected):
         else:
             assert actual[name].is_null().equals(expected[name].is_null()), name
             np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-9, err_msg=name)
+
+
+def assert_matches_sql(frame, data_dir, name):
+    assert_same_rows(frame.toArrow(), run_sql(data_dir, statement(name)))
+
+
+def sql_frame(data_dir, name, key):
+    """The result of a SQL statement as a pandas frame, indexed and sorted by its key."""
+    return run_sql(data_dir, statement(name)).to_pandas().set_index(key).sort_index()
+
+
+def indexed(frame, key):
+    return frame.toPandas().set_index(key).sort_index()
+
+
+def points_table(spark, points, key="order_id"):
+    """A matrix as a table with a key and one column per axis. Returns the table and the axes' names."""
+    axes = [f"x{axis}" for axis in range(points.shape[1])]
+    schema = ", ".join([f"{key} long", *(f"{axis} double" for axis in axes)])
+    return small_table(spark, [(number, *row) for number, row in enumerate(points.tolist())], schema), axes
+
+
+def write_delivery(spark, data_dir, folder):
+    """The raw tables as the CSV files of a delivery."""
+    for name, file in DELIVERY_FILES.items():
+        write_csv(read_table(spark, data_dir, name), f"{folder}/delivery/{file}")
+    return f"{folder}/delivery"
