@@ -1,4 +1,4 @@
-"""Saved linear models and centroids as plain column arithmetic, so that scoring stays in the JVM."""
+"""Linear models as column expressions."""
 
 from __future__ import annotations
 
@@ -9,45 +9,47 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basketlens.functions.numeric import sql_double
+from basketlens.functions.matrices import map_rows
+from basketlens.functions.numeric import double_array, sql_double
+
+# Spark puts a stage's arithmetic into one method, and with more terms than this the JVM finds that method
+# too long to compile. A matrix product over Arrow batches is then several times faster.
+MAX_GENERATED_TERMS = 100
 
 
 @dataclass(frozen=True)
 class LinearMap:
     """``weights @ inputs + offsets``, with one row of weights per output."""
 
-    inputs: tuple[str, ...]
+    inputs: Sequence[str]
     weights: np.ndarray
     offsets: np.ndarray
 
-    def columns(self) -> list[Column]:
-        """One expression per output."""
-        return [self._output(row, offset) for row, offset in zip(self.weights, self.offsets)]
+    def outputs(self) -> Column:
+        """All outputs as an array, for inputs that aren't null."""
+        if np.count_nonzero(self.weights) > MAX_GENERATED_TERMS:
+            return map_rows(double_array(self.inputs), self._apply, "double")
+        return F.expr(f"array({', '.join(map(self._sum, self.weights, self.offsets))})").cast("array<double>")
 
     def then(self, following: LinearMap) -> LinearMap:
         """Fold a map that reads this one's outputs into a single map of this one's inputs."""
-        # einsum treats all rows alike, so outputs that tie before folding still tie exactly.
         weights = np.einsum("om,mi->oi", following.weights, self.weights)
-        offsets = np.einsum("om,m->o", following.weights, self.offsets) + following.offsets
-        return LinearMap(self.inputs, weights, offsets)
+        return LinearMap(self.inputs, weights, following._apply(self.offsets[None])[0])
 
-    def _output(self, row: np.ndarray, offset: float) -> Column:
-        terms = [f"{sql_double(weight)} * `{name}`" for name, weight in zip(self.inputs, row) if weight]
-        return F.expr(" + ".join([sql_double(offset), *terms]))
+    def _apply(self, rows: np.ndarray) -> np.ndarray:
+        # Unlike BLAS, einsum rounds every row and every output alike, so ties stay exact.
+        return np.einsum("ni,oi->no", rows, self.weights) + self.offsets
 
+    def _sum(self, weights: np.ndarray, offset: float) -> str:
+        terms = [f"{sql_double(weight)} * `{name}`" for name, weight in zip(self.inputs, weights) if weight]
+        return " + ".join([sql_double(offset), *terms])
 
-def squared_distance(names: Sequence[str], point: Sequence[float]) -> Column:
-    """The squared Euclidean distance from the columns to a fixed point."""
-    offsets = [f"(`{name}` - {sql_double(value)})" for name, value in zip(names, point)]
-    return F.expr(" + ".join(f"{offset} * {offset}" for offset in offsets))
 
+def best_of(scores: Column, options: Sequence[int]) -> Column:
+    """The option at the place of the highest score in an array; the first of a tie.
 
-def highest(scores: Sequence[Column], labels: Sequence[int]) -> Column:
-    """A struct of the highest ``score`` and its ``label``: the first of a tie, null without scores."""
-    if not scores:
-        return F.lit(None).cast("struct<score: double, label: int>")
-    entries = [
-        F.struct(score.alias("score"), F.lit(-place).alias("precedence"), F.lit(label).alias("label"))
-        for place, (score, label) in enumerate(zip(scores, labels))
-    ]
-    return F.array_max(F.array(*entries))
+    Spark is shown that the result is never null. Otherwise a later join on it would push a null check,
+    and with it a second copy of all the arithmetic, down into the scan.
+    """
+    place = F.array_position(scores, F.array_max(scores)).cast("int") - 1
+    return F.coalesce(F.get(F.lit(list(options)).cast("array<int>"), place), F.lit(next(iter(options), 0)))

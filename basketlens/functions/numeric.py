@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from basketlens.schema import SIZE_CLASSES
 
@@ -15,17 +17,28 @@ STANDARD_RANGE = 5.0
 
 def sql_double(value: float) -> str:
     """Spell a number as SQL without losing precision."""
-    return f"double('{float(value)!r}')"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{float(value)}')"
 
 
-def all_finite(names: Iterable[str]) -> Column:
-    """True where none of the columns is null, NaN or infinite. Spark sorts NaN above infinity."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL AND abs(double(`{name}`)) < double('inf')" for name in names))
+def is_finite(name: str) -> Column:
+    """False for NaN, which Spark sorts above infinity, and for infinite values; null for null."""
+    return F.expr(f"abs(`{name}`) < double('inf')")
 
 
 def finite(name: str) -> Column:
     """The column, with NaN and infinite values turned into nulls."""
-    return F.when(all_finite([name]), F.col(name))
+    return F.when(is_finite(name), F.col(name))
+
+
+def all_present(fields: Iterable[StructField]) -> Column:
+    """True where none of the columns is null, NaN or infinite."""
+    checks = [
+        f"abs(`{field.name}`) < double('inf')"
+        if isinstance(field.dataType, (FloatType, DoubleType))
+        else f"`{field.name}` IS NOT NULL"
+        for field in fields
+    ]
+    return F.expr(" AND ".join(checks))
 
 
 def double_array(names: Iterable[str]) -> Column:
@@ -33,6 +46,11 @@ def double_array(names: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(f'double(`{name}`)' for name in names)})")
 
 
+def spread_array(array: str, names: Iterable[str]) -> list[Column]:
+    """The elements of an array column as columns with the given names."""
+    return [F.expr(f"`{array}`[{place}] AS `{name}`") for place, name in enumerate(names)]
+
+
 def unit_hash(purpose: str, seed: int, *keys: Column | str) -> Column:
     """A pseudo-random number in [0, 1) that depends on the keys alone.
 

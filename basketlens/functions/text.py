@@ -35,7 +35,7 @@ def flag(condition: Column) -> Column:
 
 def organic_flag(product_name: Column) -> Column:
     """1 if the name has 'organic' in it, in any case and even inside a word."""
-    return flag(F.lower(product_name).contains("organic"))
+    return flag(product_name.rlike("(?i)organic"))
 
 
 def grocery_flag(department: Column) -> Column:

@@ -13,7 +13,7 @@ from basketlens.learning.clustering import cluster
 from basketlens.learning.factors import factor_loadings
 from basketlens.operators import baskets, order_types, shoppers
 from basketlens.operators.scaling import Scaling, standardize
-from basketlens.schema import BASKET_COLUMNS, BASKET_FEATURES, SHOPPER_FEATURES
+from basketlens.schema import BASKET_COLUMNS, BASKET_FEATURES, SCALED_BASKET_FEATURES, SHOPPER_FEATURES
 from basketlens.settings import FeatureSettings
 from basketlens.sources.csv_files import write_csv
 from basketlens.sources.scratch import materialized
@@ -23,8 +23,6 @@ from basketlens.sources.tables import Sales
 
 logger = logging.getLogger(__name__)
 
-_SCALED = [f"scaled_{name}" for name in BASKET_FEATURES]
-
 
 def generate_features(sales: Sales, output: str, settings: FeatureSettings = FeatureSettings()) -> Version:
     """Cluster the baskets once, and commit these tables together:
@@ -43,7 +41,8 @@ def generate_features(sales: Sales, output: str, settings: FeatureSettings = Fea
         scaling = Scaling.identity(BASKET_FEATURES)
         if settings.clustering.standardize:
             scaling = Scaling.fit(complete, BASKET_FEATURES)
-        clustered = cluster(scaling.apply(complete, into=_SCALED), _SCALED, settings.clustering)
+        prepared = scaling.apply(complete, into=SCALED_BASKET_FEATURES)
+        clustered = cluster(prepared, SCALED_BASKET_FEATURES, settings.clustering)
         labelled = version.write("baskets", clustered.select(*BASKET_COLUMNS, "label"))
         version.write("order_types", order_types.summarize(labelled, settings.summary))
 

@@ -53,7 +53,11 @@ class Block:
     @functools.cached_property
     def products(self) -> np.ndarray:
         """Each product of two entries of ``affine`` once; quadratic forms are linear in these."""
-        return np.vstack([self.affine[first] * self.affine[first:] for first in range(len(self.affine))])
+        size, n_rows = self.affine.shape
+        products = np.empty((size * (size + 1) // 2, n_rows))
+        for first, part in enumerate(np.split(products, np.cumsum(range(size, 1, -1)))):
+            np.multiply(self.affine[first], self.affine[first:], out=part)
+        return products
 
     def sum(self, kernels: Sequence[Kernel]) -> list[Statistics]:
         return [kernel(self) for kernel in kernels]

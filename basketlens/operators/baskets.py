@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.numeric import finite, size_class
 from basketlens.operators import catalogue, tallies
 from basketlens.operators.joins import lookup, salted_join
-from basketlens.schema import BASKET_COLUMNS, GAP, RUNNING_SHARES, SHARES
+from basketlens.schema import BASKET_COLUMNS, GAP, ORDER_FACTS, RUNNING_SHARES, SHARES
 from basketlens.settings import BasketSettings
 from basketlens.sources.tables import Catalogue, Sales
 
@@ -67,24 +67,20 @@ def tally_running_shares(lines: DataFrame, shop: Catalogue) -> DataFrame:
     return flagged.groupBy("order_id").agg(*tallies.tally_lines(RUNNING_SHARES))
 
 
-def with_shares(tallied: DataFrame) -> DataFrame:
-    """Add the eleven shares to tallied orders."""
-    return tallied.select("*", *tallies.means(SHARES))
-
-
 def basket_features(tallied: DataFrame) -> DataFrame:
     """Every basket's shares and order facts, complete or not."""
-    return with_shares(tallied).select(*BASKET_COLUMNS)
+    return tallied.select("*", *tallies.means(SHARES)).select(*BASKET_COLUMNS)
 
 
 def is_complete(settings: BasketSettings = BasketSettings()) -> Column:
-    """True for a basket that lacks nothing. Only those are clustered or count as a shopper's history."""
+    """True for a tallied order that lacks nothing. Only those are clustered or count as a shopper's history."""
     has_gap = F.col(GAP).isNotNull()
     if settings.keep_first_orders:
         has_gap |= F.col("order_number") == 1
-    return has_gap & F.expr(" AND ".join(f"{name} IS NOT NULL" for name in BASKET_COLUMNS if name != GAP))
+    has_facts = " AND ".join(f"{name} IS NOT NULL" for name in (*ORDER_FACTS, "size_cat") if name != GAP)
+    return has_gap & F.expr(has_facts) & tallies.all_known(SHARES)
 
 
 def complete_baskets(tallied: DataFrame, settings: BasketSettings = BasketSettings()) -> DataFrame:
     """The basket features without the incomplete baskets."""
-    return basket_features(tallied).where(is_complete(settings))
+    return basket_features(tallied.where(is_complete(settings)))

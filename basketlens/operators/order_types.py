@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.linear import highest, squared_distance
+from basketlens.functions.linear import LinearMap, best_of
+from basketlens.functions.numeric import double_array, sql_double
 from basketlens.functions.text import description_or_placeholder, percentage, time_of_week
 from basketlens.operators.scaling import Scaling
-from basketlens.schema import BASKET_FEATURES, CATEGORIES, GAP, SHARES
+from basketlens.schema import BASKET_FEATURES, CATEGORIES, GAP, SCALED_BASKET_FEATURES, SHARES
 from basketlens.sources.weights import Revision
 
 _AGGREGATES = {"mean": F.avg, "min": F.min, "max": F.max, "sum": F.sum, "std": F.stddev_samp}
@@ -24,13 +27,19 @@ def assign(baskets: DataFrame, centroids: Revision) -> DataFrame:
     Distances are between standardized features, but the baskets keep their unscaled values. The table
     is read twice, so pass a stored one.
     """
-    scaled_names = [f"scaled_{name}" for name in BASKET_FEATURES]
-    scaled = Scaling.fit(baskets, BASKET_FEATURES).apply(baskets, into=scaled_names)
-    closeness = [-squared_distance(scaled_names, point) for point in centroids.matrix]
-    labelled = scaled.withColumn("nearest", highest(closeness, centroids.components)).select(
-        *baskets.columns, "nearest.label", F.sqrt(-F.col("nearest.score")).alias("distance")
+    points = centroids.matrix
+    # |x - c|^2 is least where x.c - |c|^2 / 2 is greatest.
+    closeness = LinearMap(SCALED_BASKET_FEATURES, points, -0.5 * np.square(points).sum(axis=1))
+    entries = [f"{label}, array({', '.join(map(sql_double, point))})" for label, point in zip(centroids.components, points)]
+    own_centroid = F.expr(f"map({', '.join(entries)})").cast("map<int, array<double>>")[F.col("label")]
+    squares = F.zip_with(double_array(SCALED_BASKET_FEATURES), own_centroid, lambda x, c: (x - c) * (x - c))
+    return (
+        Scaling.fit(baskets, BASKET_FEATURES)
+        .apply(baskets if centroids.components else baskets.limit(0), into=SCALED_BASKET_FEATURES)
+        .withColumn("closeness", closeness.outputs())
+        .withColumn("label", best_of(F.col("closeness"), centroids.components))
+        .select(*baskets.columns, "label", F.sqrt(F.aggregate(squares, F.lit(0.0), operator.add)).alias("distance"))
     )
-    return labelled if centroids.components else labelled.limit(0)
 
 
 def summarize(labelled: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
@@ -51,9 +60,9 @@ def _commonest_values(labelled: DataFrame, columns: list[str]) -> DataFrame:
 
     Spark's own ``mode`` would gather all of a label's distinct values in one task's memory.
     """
-    counts = labelled.unpivot("label", columns, "column", "value").dropna().groupBy("label", "column", "value")
+    values = labelled.unpivot("label", columns, "column", "value").dropna(subset="value")
     commonest = F.min_by("value", F.struct(-F.col("count"), "value")).cast("int").alias("value")
-    winners = counts.count().groupBy("label", "column").agg(commonest)
+    winners = values.groupBy("label", "column", "value").count().groupBy("label", "column").agg(commonest)
     return winners.groupBy("label").agg(
         *(F.max(F.when(F.col("column") == name, F.col("value"))).alias(name) for name in columns)
     )

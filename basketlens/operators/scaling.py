@@ -5,35 +5,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.numeric import double_array, sql_double
 
 
-def array_moments(table: DataFrame, values: Column, by: Sequence[str]) -> DataFrame:
-    """Per group: ``n_rows``, the ``largest`` magnitude, and each position's ``means`` and ``deviations``.
+def _moments(table: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and ``place`` in the array ``values``: its mean, its deviation and its largest magnitude.
 
-    A constant position gets a deviation of exactly 0, which summing floats wouldn't guarantee.
+    A constant gets a deviation of exactly 0, which summing floats wouldn't guarantee.
     """
-    vectors = ("mean", "variance", "min", "max")
-    summary = Summarizer.metrics("count", *vectors).summary(array_to_vector(values))
-    return (
-        table.groupBy(*by)
-        .agg(summary.alias("summary"))
-        .select(*by, "summary.count", *(vector_to_array(f"summary.{name}").alias(name) for name in vectors))
-        .selectExpr(
-            *by,
-            "count AS n_rows",
-            "greatest(array_max(max), -array_min(min)) AS largest",
-            "mean AS means",
-            "transform(variance, (v, i) -> IF(min[i] = max[i], 0, sqrt(v * (count - 1) / count))) AS deviations",
-        )
+    cells = table.select(*by, F.posexplode("values").alias("place", "value"))
+    return cells.groupBy(*by, "place").agg(
+        F.expr("avg(value) AS mean"),
+        F.expr("IF(min(value) = max(value), 0, stddev_pop(value)) AS deviation"),
+        F.expr("greatest(max(value), -min(value)) AS largest"),
     )
 
 
+def moments_by_group(table: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: the ``means`` and ``deviations`` of the array ``values``, and the ``largest`` magnitude in it."""
+    places = F.sort_array(F.collect_list(F.struct("place", "mean", "deviation")))
+    groups = _moments(table, by).groupBy(*by).agg(places.alias("places"), F.max("largest").alias("largest"))
+    return groups.selectExpr(*by, "places.mean AS means", "places.deviation AS deviations", "largest")
+
+
 @dataclass(frozen=True)
 class Scaling:
     """The means and deviations of some columns, to be applied to this or any later table."""
@@ -50,15 +47,16 @@ class Scaling:
     @classmethod
     def fit(cls, table: DataFrame, columns: Sequence[str]) -> Scaling:
         """Measure columns without missing values, in one pass."""
-        # Grouping by a constant gives no row for an empty table, where a global summary would fail.
-        whole = table.withColumn("whole", F.lit(True))
-        found = array_moments(whole, double_array(columns), ["whole"]).collect()
-        return cls(columns, found[0].means, found[0].deviations) if found else cls.identity(columns)
+        found = _moments(table.select(double_array(columns).alias("values")), by=[]).collect()
+        if not found:
+            return cls.identity(columns)
+        _, means, deviations, _ = map(list, zip(*sorted(found)))
+        return cls(columns, means, deviations)
 
     def apply(self, table: DataFrame, into: Sequence[str] | None = None) -> DataFrame:
         """Standardize the columns in place, or into new columns with the given names."""
         scaled = {
-            target: f"(`{name}` - {sql_double(mean)}) / {sql_double(deviation)}" if deviation else "0D"
+            target: f"(`{name}` - {sql_double(mean)}) * {sql_double(1 / deviation)}" if deviation else "0D"
             for target, name, mean, deviation in zip(
                 into or self.columns, self.columns, self.means, self.deviations
             )

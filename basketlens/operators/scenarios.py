@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.linear import LinearMap, highest
+from basketlens.functions.linear import LinearMap, best_of
+from basketlens.functions.numeric import spread_array
 from basketlens.operators.joins import lookup
 from basketlens.operators.scoring import class_scores
 from basketlens.schema import DIETS, FACTORS, SHOPPER_FEATURES
@@ -39,8 +40,8 @@ def _expansion(loadings: np.ndarray) -> LinearMap:
 def scenario_features(requests: DataFrame, loadings: np.ndarray) -> DataFrame:
     """The 51 standardized features of each scenario. Repeated deliveries go before the rows widen."""
     scenarios = _as_numbers(requests.select("scenario_id", *_INPUTS).distinct())
-    features = zip(SHOPPER_FEATURES, _expansion(loadings).columns())
-    return scenarios.select("scenario_id", *(value.alias(name) for name, value in features))
+    expanded = scenarios.select("scenario_id", _expansion(loadings).outputs().alias("features"))
+    return expanded.select("scenario_id", *spread_array("features", SHOPPER_FEATURES))
 
 
 def label_requests(requests: DataFrame, loadings: np.ndarray, classifier: Revision) -> DataFrame:
@@ -49,10 +50,12 @@ def label_requests(requests: DataFrame, loadings: np.ndarray, classifier: Revisi
     Expanding and scoring are both linear, so they fold into eight weights per label and the 51
     features are never computed.
     """
-    scores = _expansion(loadings).then(class_scores(classifier)).columns()
-    label = highest(scores, classifier.components)["label"]
-    labelled = _as_numbers(requests).withColumn("label", label).drop(*_INPUTS)
-    return labelled.where(F.lit(bool(classifier.components)))
+    return (
+        _as_numbers(requests.where(F.lit(bool(classifier.components))))
+        .withColumn("scores", _expansion(loadings).then(class_scores(classifier)).outputs())
+        .withColumn("label", best_of(F.col("scores"), classifier.components))
+        .drop("scores", *_INPUTS)
+    )
 
 
 def with_reports(labelled: DataFrame, reports: DataFrame) -> DataFrame:

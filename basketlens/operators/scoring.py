@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.linear import LinearMap, highest
-from basketlens.functions.numeric import STANDARD_RANGE
+from basketlens.functions.linear import LinearMap, best_of
+from basketlens.functions.numeric import STANDARD_RANGE, spread_array
 from basketlens.schema import FACTORS, SHOPPER_FEATURES
 from basketlens.sources.weights import Revision
 
@@ -22,17 +22,29 @@ def class_scores(classifier: Revision) -> LinearMap:
     return LinearMap(SHOPPER_FEATURES, classifier.matrix[:, :-1], classifier.matrix[:, -1])
 
 
-def best_class(classifier: Revision) -> Column:
-    """A struct of the winning ``label`` and its ``score``; ties go to the lowest label."""
-    return highest(class_scores(classifier).columns(), classifier.components)
-
-
 def classify(profiles: DataFrame, classifier: Revision) -> DataFrame:
-    """Replace the 51 features with a ``prediction`` and its ``score``. No classifier gives no rows."""
+    """Replace the 51 features with a ``prediction`` and its ``score``; ties go to the lowest label.
+
+    Without a classifier there are no rows.
+    """
     kept = [name for name in profiles.columns if name not in SHOPPER_FEATURES]
-    scored = profiles.select(*kept, best_class(classifier).alias("best"))
-    scored = scored.select(*kept, F.col("best.label").alias("prediction"), "best.score")
-    return scored if classifier.components else scored.limit(0)
+    scored = profiles.select(*kept, class_scores(classifier).outputs().alias("scores"))
+    prediction = best_of(F.col("scores"), classifier.components)
+    classified = scored.select(*kept, prediction.alias("prediction"), F.array_max("scores").alias("score"))
+    return classified if classifier.components else classified.limit(0)
+
+
+def classify_by_each(profiles: DataFrame, classifiers: Sequence[Revision]) -> DataFrame:
+    """Each profile's ``label`` beside the ``prediction`` of each ``revision``, from a single scan."""
+    stacked = np.vstack([np.zeros((0, len(SHOPPER_FEATURES) + 1)), *(model.matrix for model in classifiers)])
+    verdicts, start = [], 1
+    for model in classifiers:
+        own_scores = F.slice("scores", start, len(model.components))
+        verdicts.append(F.struct(F.lit(model.number), best_of(own_scores, model.components)))
+        start += len(model.components)
+    scores = LinearMap(SHOPPER_FEATURES, stacked[:, :-1], stacked[:, -1]).outputs()
+    per_revision = F.array(*verdicts).cast("array<struct<revision: int, prediction: int>>")
+    return profiles.select("label", scores.alias("scores")).select("label", F.inline(per_revision))
 
 
 def predictor(classifier: Revision) -> Predictor:
@@ -48,4 +60,5 @@ def is_out_of_range() -> Column:
 def factor_scores(profiles: DataFrame, loadings: np.ndarray) -> DataFrame:
     """Each shopper's least-squares position on the factors; the shortest, if several fit as well."""
     projection = LinearMap(SHOPPER_FEATURES, np.linalg.pinv(loadings, rtol=None).T, np.zeros(len(FACTORS)))
-    return profiles.select("user_id", *(score.alias(name) for name, score in zip(FACTORS, projection.columns())))
+    placed = profiles.select("user_id", projection.outputs().alias("scores"))
+    return placed.select("user_id", *spread_array("scores", FACTORS))

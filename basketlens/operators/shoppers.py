@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.numeric import all_finite
+from basketlens.functions.numeric import all_present
 from basketlens.operators import baskets, tallies
 from basketlens.schema import AFFINITIES, HOUR_COUNTS, SHOPPER_FEATURES, SIZE_CLASSES, WEEKDAY_COUNTS
 from basketlens.settings import BasketSettings
@@ -74,7 +74,7 @@ def shopper_features(
     counted = F.col("counted")
     habit_inputs = ("order_dow", "order_hour_of_day", "order_size", "size_cat")
     users = (
-        baskets.with_shares(tallied_orders.where(F.col("user_id").isNotNull()))
+        tallied_orders.where(F.col("user_id").isNotNull())
         .withColumns({"counted": baskets.is_complete(settings) & F.expr(IS_EARLIER_ORDER)})
         .withColumns(tallies.gap_tallies() | {name: F.when(counted, F.col(name)) for name in habit_inputs})
         .groupBy("user_id")
@@ -102,7 +102,8 @@ def training_profiles(features: DataFrame, labelled_baskets: DataFrame) -> DataF
 
 def scorable(profiles: DataFrame) -> DataFrame:
     """The profiles that a model can take. After a single order the size deviation counts as 0."""
-    return profiles.fillna({"order_size_std": 0.0}).where(all_finite(SHOPPER_FEATURES))
+    features = [profiles.schema[name] for name in SHOPPER_FEATURES]
+    return profiles.fillna({"order_size_std": 0.0}).where(all_present(features))
 
 
 def usable(profiles: DataFrame) -> DataFrame:

@@ -52,6 +52,11 @@ def add_tallies(measures: Sequence[str], where: str = "true") -> list[Column]:
     return [F.expr(f"sum({name}) FILTER (WHERE {where}) AS {name}") for name in tally_names(measures)]
 
 
+def all_known(measures: Sequence[str]) -> Column:
+    """True where every measure has a mean."""
+    return F.expr(" AND ".join(dict.fromkeys(f"{_KNOWN_ON[measure]} > 0" for measure in measures)))
+
+
 def means(measures: Sequence[str]) -> list[Column]:
     """Each measure's mean over the lines on which it is known; null if there are none."""
     return [F.expr(f"try_divide(sum_{name}, {_KNOWN_ON[name]}) AS {name}") for name in measures]

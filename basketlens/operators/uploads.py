@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.numeric import STANDARD_RANGE
+from basketlens.functions.numeric import STANDARD_RANGE, spread_array
 from basketlens.operators.joins import lookup
-from basketlens.operators.scaling import array_moments
+from basketlens.operators.scaling import moments_by_group
 from basketlens.operators.scoring import Predictor
 from basketlens.schema import CATEGORIES, ORDER_TYPE_LABELS, SHOPPER_FEATURES
 
@@ -65,8 +65,12 @@ def _check_headers(uploads: DataFrame) -> DataFrame:
 
 
 def _read_cells(lines: DataFrame) -> DataFrame:
-    picks = [f"get(cells, layout.features[{place}])" for place in range(len(SHOPPER_FEATURES))]
-    picks[_MAY_BE_EMPTY] = f"coalesce(nullif({picks[_MAY_BE_EMPTY]}, ''), '0')"
+    texts = F.expr(
+        f"""
+        transform(layout.features, (column, feature) ->
+                  IF(feature = {_MAY_BE_EMPTY} AND get(cells, column) = '', '0', get(cells, column)))
+        """
+    )
     # The cast alone would let through padding, 'NaN', hexadecimal and suffixes such as '1f'.
     is_sound = F.expr(
         """
@@ -78,7 +82,7 @@ def _read_cells(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.withColumn("cells", F.split("line", ","))
-        .withColumn("texts", F.expr(f"array({', '.join(picks)})"))
+        .withColumn("texts", texts)
         .withColumn("values", F.col("texts").try_cast("array<double>"))
         .select(
             *_FILE_FACTS,
@@ -110,7 +114,7 @@ def predict(parsed: DataFrame, predictor: Predictor) -> DataFrame:
     faulty = parsed.where(F.col("fault").isNotNull()).select("upload_id").distinct()
     lines = parsed.where(F.col("fault").isNull())
     scalings = (
-        array_moments(lines, F.col("values"), ["upload_id"])
+        moments_by_group(lines, ["upload_id", "n_rows"])
         .join(faulty, "upload_id", "left_anti")
         .select(
             "upload_id",
@@ -120,12 +124,11 @@ def predict(parsed: DataFrame, predictor: Predictor) -> DataFrame:
             "deviations",
         )
     )
-    features = [
-        f"IF(rescaled, zeroifnull(try_divide(values[{i}] - means[{i}], deviations[{i}])), values[{i}]) AS {name}"
-        for i, name in enumerate(SHOPPER_FEATURES)
-    ]
-    profiles = lines.join(scalings, ["upload_id", "part"]).selectExpr(
-        "upload_id", "uploaded_at", "row_no", "user_ref", "rescaled", *features
+    standardized = "transform(values, (value, i) -> zeroifnull(try_divide(value - means[i], deviations[i])))"
+    profiles = (
+        lines.join(scalings, ["upload_id", "part"])
+        .withColumn("values", F.expr(f"IF(rescaled, {standardized}, values)"))
+        .select("upload_id", "uploaded_at", "row_no", "user_ref", "rescaled", *spread_array("values", SHOPPER_FEATURES))
     )
     return predictor(profiles, ["upload_id", "row_no"]).withColumnRenamed("prediction", "label")
 

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketlens.jobs import forecast
 from basketlens.operators import descriptions, evaluation, order_types, scenarios, scoring, uploads
-from basketlens.operators.joins import lookup
 from basketlens.plans.inputs import output_folder, output_store, saved, scaled_profiles, typed_baskets
 from basketlens.plans.order_types import order_type_report
 from basketlens.sources.scratch import materialize
@@ -25,9 +23,7 @@ def predict_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every saved classifier on the labelled panel, all in one scan."""
     revisions = all_revisions(read_table(spark, data_dir, "model_weights"), "classifier")
-    verdicts = [F.struct(F.lit(model.number), scoring.best_class(model)["label"]) for model in revisions]
-    per_revision = F.array(*verdicts).cast("array<struct<revision: int, prediction: int>>")
-    predictions = scaled_profiles(spark, data_dir).select("label", F.inline(per_revision))
+    predictions = scoring.classify_by_each(scaled_profiles(spark, data_dir), revisions)
     return evaluation.classification_metrics(predictions, ["revision"])
 
 

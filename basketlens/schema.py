@@ -9,6 +9,7 @@ SHARES = ("reordered", "organic", "popular", *CATEGORIES)
 # Popularity depends on every line ever sold, so results that are kept up line by line go without it.
 RUNNING_SHARES = tuple(share for share in SHARES if share != "popular")
 BASKET_FEATURES = (*SHARES, "order_size")
+SCALED_BASKET_FEATURES = tuple(f"scaled_{name}" for name in BASKET_FEATURES)
 
 GAP = "days_since_prior_order"
 SIZE_CLASSES = ("small", "medium", "large", "xl")

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.functions.numeric import all_finite
+from basketlens.functions.numeric import is_finite
 from basketlens.schema import BASKET_FEATURES, FACTORS, SHOPPER_FEATURES, TABLES
 from basketlens.sources.small import collect_at_most, small_table
 
@@ -47,7 +47,7 @@ def all_revisions(weights: DataFrame, kind: str) -> list[Revision]:
     Absent and non-finite weights are 0, and names that the kind doesn't use are ignored.
     """
     features = FEATURES_BY_KIND[kind]
-    usable = F.col("feature").isin(*features) & all_finite(["weight"])
+    usable = F.col("feature").isin(*features) & is_finite("weight")
     components = (
         weights.where(F.col("kind") == kind)
         .groupBy("revision", "component")

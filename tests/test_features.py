@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.functions.numeric import all_finite, size_class
+from basketlens.functions.numeric import all_present, size_class
 from basketlens.jobs import features
 from basketlens.operators import baskets, catalogue, order_types, shoppers
 from basketlens.operators.scaling import Scaling
@@ -127,8 +127,8 @@ def test_summary_takes_named_aggregates_and_the_smallest_of_tied_modes(tallied):
 def test_rows_with_a_missing_value_are_dropped(spark):
     values = np.random.default_rng(0).random((10, 4))
     values[1, 3] = values[4, 1] = np.nan
-    rows, axes = points_table(spark, values)
-    assert rows.where(all_finite(axes)).count() == 8
+    rows, _ = points_table(spark, values)
+    assert rows.where(all_present(rows.schema)).count() == 8
 
 
 def test_scaling_uses_the_population_deviation_and_zeroes_constants(spark):
