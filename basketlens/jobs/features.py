@@ -12,8 +12,9 @@ from basketlens.learning.cluster_scores import calinski_harabasz
 from basketlens.learning.clustering import cluster
 from basketlens.learning.factors import factor_loadings
 from basketlens.operators import baskets, order_types, shoppers
-from basketlens.operators.scaling import Scaling, standardize
+from basketlens.operators.scaling import Scaling
 from basketlens.schema import BASKET_COLUMNS, BASKET_FEATURES, SCALED_BASKET_FEATURES, SHOPPER_FEATURES
+from basketlens.session import run_side_by_side
 from basketlens.settings import FeatureSettings
 from basketlens.sources.csv_files import write_csv
 from basketlens.sources.scratch import materialized
@@ -44,15 +45,21 @@ def generate_features(sales: Sales, output: str, settings: FeatureSettings = Fea
         prepared = scaling.apply(complete, into=SCALED_BASKET_FEATURES)
         clustered = cluster(prepared, SCALED_BASKET_FEATURES, settings.clustering)
         labelled = version.write("baskets", clustered.select(*BASKET_COLUMNS, "label"))
-        version.write("order_types", order_types.summarize(labelled, settings.summary))
 
-        features = shoppers.shopper_features(tallied, settings.baskets, settings.history_only)
-        profiles = version.write("shoppers", shoppers.training_profiles(features, labelled))
-        scaled = standardize(shoppers.scorable(profiles), SHOPPER_FEATURES)
-        version.write("factors", factor_loadings(scaled, "user_id", SHOPPER_FEATURES, settings.n_factors))
-
-        report = version.write("report", _report(tallied, scaling.apply(labelled)))
-    logger.info("Features are in %s: %s", version.folder, report.first().asDict())
+        def write_profiles_and_factors() -> None:
+            features = shoppers.shopper_features(tallied, settings.baskets, settings.history_only)
+            profiles = shoppers.scorable(version.write("shoppers", shoppers.training_profiles(features, labelled)))
+            version.write("factors", factor_loadings(profiles, SHOPPER_FEATURES, settings.n_factors))
+
+        *_, report = run_side_by_side(
+            store.spark,
+            [
+                write_profiles_and_factors,
+                lambda: version.write("order_types", order_types.summarize(labelled, settings.summary)),
+                lambda: version.write("report", _report(tallied, scaling.apply(labelled))).first(),
+            ],
+        )
+    logger.info("Features are in %s: %s", version.folder, report.asDict())
     return version
 
 

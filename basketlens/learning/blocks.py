@@ -72,54 +72,44 @@ def unfold_products(sums: np.ndarray) -> np.ndarray:
     return matrices
 
 
-class FeatureBlocks:
-    """A table without missing values, cached as blocks for the length of a ``with`` statement.
+def reduce_blocks(
+    table: DataFrame,
+    features: Sequence[str],
+    extras: Sequence[str],
+    kernel: Callable[[Block], T],
+    merge: Callable[[T, T], T],
+) -> T:
+    """Scan a table once: apply a kernel to every block, and merge the results, which must be of fixed size."""
+    packed = _pack(table, features, extras)
+    return _reduce(packed, packed.rdd.getNumPartitions(), _on_packed(kernel, features, extras), merge)
+
 
-    Turn ``cache`` off if a single pass is all that is needed.
-    """
+class FeatureBlocks:
+    """A table without missing values, cached as blocks for the length of a ``with`` statement."""
 
-    def __init__(
-        self, table: DataFrame, key: str, features: Sequence[str], extras: Sequence[str] = (), cache: bool = True
-    ) -> None:
+    def __init__(self, table: DataFrame, key: str, features: Sequence[str], extras: Sequence[str] = ()) -> None:
         self.n_rows = table.count()
         if not self.n_rows:
             raise NothingToFit("There are no rows to learn from")
         self.points = table.select(F.col(key).alias("id"), double_array(features).alias("point"))
-        self._layout = (len(features), tuple(extras))
+        self._columns = (features, extras)
 
         n_cores = table.sparkSession.sparkContext.defaultParallelism
         if self.n_rows < n_cores * _SPREAD_BELOW_ROWS_PER_CORE:
             table = table.repartition(min(n_cores, math.ceil(self.n_rows / ROWS_PER_BLOCK)), key)
-        values = table.select(double_array([*features, *extras]))
-        self._blocks = values.mapInArrow(_pack, "block binary")
-        if cache:
-            self._blocks.persist()
-        self._n_tasks = self._blocks.rdd.getNumPartitions()
+        self._packed = _pack(table, features, extras).persist()
+        self._n_tasks = self._packed.rdd.getNumPartitions()
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
-
-    def reduce(self, kernel: Callable[[Block], T], merge: Callable[[T, T], T]) -> T:
-        """Apply a kernel to every block and merge the results, whose size mustn't grow with the rows."""
-        n_features, extras = self._layout
-
-        def apply(packed: bytes) -> T:
-            values = np.frombuffer(packed).reshape(-1, n_features + len(extras))
-            return kernel(Block(values[:, :n_features], dict(zip(extras, values[:, n_features:].T))))
-
-        partials, n_tasks = _merge_per_task(self._blocks, apply, merge), self._n_tasks
-        while n_tasks > FAN_IN:
-            n_tasks = math.ceil(n_tasks / FAN_IN)
-            gathered = partials.withColumn("task", F.spark_partition_id()).repartition(n_tasks, "task")
-            partials = _merge_per_task(gathered, pickle.loads, merge)
-        return functools.reduce(merge, (pickle.loads(row.partial) for row in partials.collect()))
+        self._packed.unpersist()
 
     def sum(self, kernels: Sequence[Kernel]) -> list[Statistics]:
         """Each kernel's statistics added up over all rows, in a single pass."""
-        return self.reduce(lambda block: block.sum(kernels), _add)
+        apply = _on_packed(lambda block: block.sum(kernels), *self._columns)
+        return _reduce(self._packed, self._n_tasks, apply, _add)
 
     def sample(self, size: int, purpose: str, seed: int) -> Block:
         """At most ``size`` rows, drawn by their keys so that the partitioning has no say."""
@@ -144,10 +134,33 @@ def fit_together(data: FeatureBlocks | Block, fits: Sequence[Fit[T]]) -> list[T]
         sums = dict(zip(kernels, data.sum(list(kernels.values()))))
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = np.array_split(to_matrix(batch.column(0)), math.ceil(len(batch) / ROWS_PER_BLOCK))
-        yield pa.record_batch({"block": [part.tobytes() for part in parts]})
+def _pack(table: DataFrame, features: Sequence[str], extras: Sequence[str]) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = np.array_split(to_matrix(batch.column(0)), math.ceil(len(batch) / ROWS_PER_BLOCK))
+            yield pa.record_batch({"block": [part.tobytes() for part in parts]})
+
+    return table.select(double_array([*features, *extras]).alias("values")).mapInArrow(pack, "block binary")
+
+
+def _on_packed(kernel: Callable[[Block], T], features: Sequence[str], extras: Sequence[str]) -> Callable[[bytes], T]:
+    def apply(packed: bytes) -> T:
+        rows, others = np.hsplit(np.frombuffer(packed).reshape(-1, len(features) + len(extras)), [len(features)])
+        return kernel(Block(rows, dict(zip(extras, others.T))))
+
+    return apply
+
+
+def _reduce(packed: DataFrame, n_tasks: int, apply: Callable[[bytes], T], merge: Callable[[T, T], T]) -> T:
+    partials = _merge_per_task(packed, apply, merge)
+    while n_tasks > FAN_IN:
+        n_tasks = math.ceil(n_tasks / FAN_IN)
+        gathered = partials.withColumn("task", F.spark_partition_id()).repartitionById(n_tasks, "task")
+        partials = _merge_per_task(gathered, pickle.loads, merge)
+    results = [pickle.loads(row.partial) for row in partials.collect()]
+    if not results:
+        raise NothingToFit("There are no rows to learn from")
+    return functools.reduce(merge, results)
 
 
 def _merge_per_task(table: DataFrame, decode: Callable[[bytes], T], merge: Callable[[T, T], T]) -> DataFrame:

@@ -7,7 +7,7 @@ enough, even for cross-validation.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.learning.blocks import Block, FeatureBlocks, NothingToFit
+from basketlens.learning.blocks import Block, NothingToFit, reduce_blocks
 from basketlens.sources.small import small_table
 
 # The features are linearly dependent, so some variances would otherwise reach 0.
@@ -26,6 +26,8 @@ MIN_COMPONENT_VARIANCE = 1e-9
 MIN_GAIN = 0.01
 MAX_ITERATIONS = 1_000
 MAX_ITERATIONS_IN_VALIDATION = 2_500
+# A deviation this small beside the mean is rounding error on a constant.
+_CONSTANT_BELOW = 1e-12
 
 
 @dataclass(frozen=True)
@@ -39,18 +41,23 @@ class Moments:
     root: np.ndarray
 
     @classmethod
-    def of(cls, table: DataFrame, key: str, features: Sequence[str]) -> Moments:
-        return cls.by_fold(table.withColumn("fold", F.lit(0)), key, features, 1)[0]
+    def of(cls, table: DataFrame, features: Sequence[str]) -> Moments:
+        """Measure columns without missing values."""
+        return cls(reduce_blocks(table, features, [], lambda block: _root(block.affine.T), _root))
 
     @classmethod
-    def by_fold(cls, table: DataFrame, key: str, features: Sequence[str], n_folds: int) -> list[Moments]:
-        """The moments of the rows of each ``fold``, numbered from 0."""
+    def by_fold(cls, table: DataFrame, features: Sequence[str], n_folds: int) -> list[Moments]:
+        """Measure the rows of each ``fold``, numbered from 0. Folds without rows are left out."""
 
         def roots(block: Block) -> list[np.ndarray]:
             return [_root(block.affine.T[block.extras["fold"] == fold]) for fold in range(n_folds)]
 
-        with FeatureBlocks(table, key, features, ["fold"], cache=False) as data:
-            return [cls(root) for root in data.reduce(roots, lambda left, right: list(map(_root, left, right)))]
+        merged = reduce_blocks(table, features, ["fold"], roots, lambda left, right: list(map(_root, left, right)))
+        return [cls(root) for root in merged if len(root)]
+
+    @classmethod
+    def pooled(cls, parts: Iterable[Moments]) -> Moments:
+        return cls(_root(*(part.root for part in parts)))
 
     @property
     def n_rows(self) -> int:
@@ -64,11 +71,23 @@ class Moments:
         centred = self.root[1:, 1:]
         return centred.T @ centred / max(self.n_rows - ddof, 1)
 
+    def standardized(self, by: Moments | None = None) -> Moments:
+        """The moments that the rows would have if standardized by their own moments, or by others."""
+        by = by or self
+        deviations = np.sqrt(np.diag(by.covariance()))
+        varies = deviations > _CONSTANT_BELOW * np.abs(by.mean)
+        scaled = self.residuals(by.mean) / np.where(varies, deviations, np.inf)
+        return Moments(np.column_stack([self.root[:, 0], scaled]))
+
+    def residuals(self, centre: np.ndarray) -> np.ndarray:
+        """A small matrix with the same sums of squares and products as the rows less the centre."""
+        return self.root[:, 1:] - np.outer(self.root[:, 0], centre)
+
     def correlations(self) -> np.ndarray:
-        """Pearson correlations of standardized features; 0 wherever one of the two is constant."""
-        covariance = self.covariance()
-        scale = np.sqrt(np.outer(np.diag(covariance), np.diag(covariance)))
-        return np.divide(covariance, scale, out=np.zeros_like(scale), where=scale > 0).clip(-1, 1)
+        """Pearson correlations; 0 wherever one of the two features is constant."""
+        covariance = self.standardized().covariance()
+        np.fill_diagonal(covariance, np.diag(covariance) > 0)
+        return covariance.clip(-1, 1) + 0.0
 
 
 def principal_components(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
@@ -99,14 +118,14 @@ def factor_analysis(
     return _orient(loadings * (variances > 0)), noise
 
 
-def factor_loadings(scaled: DataFrame, key: str, features: Sequence[str], n_factors: int) -> DataFrame:
-    """The ``loading`` of each ``feature`` on each ``factor``, numbered from 1 by falling strength."""
+def factor_loadings(table: DataFrame, features: Sequence[str], n_factors: int) -> DataFrame:
+    """The ``loading`` of each standardized ``feature`` on each ``factor``, numbered from 1 by falling strength."""
     try:
-        loadings, _ = factor_analysis(Moments.of(scaled, key, features), n_factors)
+        loadings, _ = factor_analysis(Moments.of(table, features).standardized(), n_factors)
     except NothingToFit:
         loadings = np.zeros((0, len(features)))
     rows = [(factor + 1, features[feature], value) for (factor, feature), value in np.ndenumerate(loadings)]
-    return small_table(scaled.sparkSession, rows, "factor int, feature string, loading double")
+    return small_table(table.sparkSession, rows, "factor int, feature string, loading double")
 
 
 def cross_validate(
@@ -114,9 +133,11 @@ def cross_validate(
 ) -> DataFrame:
     """The held-out ``score`` of each pair of method, 'pca' or 'factor', and number of components.
 
-    The fits need only the folds' moments, but are slow enough to be spread over the cluster.
+    The features are standardized once, over all folds. The fits need only the folds' moments, but are
+    slow enough to be spread over the cluster.
     """
-    folds = [fold for fold in folds if fold.n_rows]
+    whole = Moments.pooled(folds)
+    folds = [fold.standardized(by=whole) for fold in folds]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,10 +159,9 @@ def _held_out_score(folds: Sequence[Moments], method: str, n_components: int, fo
     if len(folds) < 2:
         return None
     held_out = folds[fold]
-    training = Moments(_root(*(other.root for other in folds if other is not held_out)))
+    training = Moments.pooled(other for other in folds if other is not held_out)
     deviations, axes = {"pca": _pca_gaussian, "factor": _factor_gaussian}[method](training, n_components)
-    residuals = held_out.root[:, 1:] - np.outer(held_out.root[:, 0], training.mean)
-    misfit = np.square(residuals @ axes.T / deviations).sum() / held_out.n_rows
+    misfit = np.square(held_out.residuals(training.mean) @ axes.T / deviations).sum() / held_out.n_rows
     return -0.5 * (len(axes) * math.log(2 * math.pi) + misfit) - np.log(deviations).sum()
 
 

@@ -67,15 +67,15 @@ def forest_accuracies(
 
     with materialized(stratified_folds(training.rows, n_folds, seed)) as folded:
 
-        def validate(trial: tuple[list[ForestSettings], int]) -> dict[ForestSettings, float]:
-            variants, fold = trial
+        def validate(variants: list[ForestSettings], fold: int) -> dict[ForestSettings, float]:
             kept, held_out = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
             grown = forest.grow_forest(kept, features, edges, len(training.labels), _enclosing(variants), seed)
             choices = grown.choices(held_out, ["user_id"], variants).join(held_out, "user_id")
             accuracies = choices.groupBy("variant").agg(F.expr("avg(int(choice = target))"))
             return {variants[variant]: accuracy for variant, accuracy in accuracies.collect()}
 
-        results = run_side_by_side(folded.sparkSession, validate, product(kin.values(), range(n_folds)), 3)
+        trials = [partial(validate, variants, fold) for variants in kin.values() for fold in range(n_folds)]
+        results = run_side_by_side(folded.sparkSession, trials, at_once=n_folds)
     return [float(np.mean([fold[one] for fold in results if one in fold])) for one in candidates]
 
 

@@ -6,9 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.learning import factors
-from basketlens.operators import ranks, scoring, shoppers
+from basketlens.operators import ranks, scoring
 from basketlens.operators.neighbours import nearest_neighbours
-from basketlens.plans.inputs import empty_without_rows, output_store, panel, scaled_profiles
+from basketlens.plans.inputs import empty_without_rows, output_store, scaled_profiles, usable_profiles
 from basketlens.schema import AFFINITIES, FACTORS, SHOPPER_FEATURES
 from basketlens.sources.scratch import materialize
 from basketlens.sources.small import small_table
@@ -27,7 +27,7 @@ _COMPONENTS = "component int, feature string, loading double, variance double, v
 
 
 def _moments(spark: SparkSession, data_dir: str) -> factors.Moments:
-    return factors.Moments.of(scaled_profiles(spark, data_dir), "user_id", SHOPPER_FEATURES)
+    return factors.Moments.of(usable_profiles(spark, data_dir), SHOPPER_FEATURES)
 
 
 @empty_without_rows(_CORRELATIONS)
@@ -40,16 +40,17 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_loadings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compress the 51 features to four factors, and store their loadings."""
-    loadings = factors.factor_loadings(scaled_profiles(spark, data_dir), "user_id", SHOPPER_FEATURES, len(FACTORS))
+    loadings = factors.factor_loadings(usable_profiles(spark, data_dir), SHOPPER_FEATURES, len(FACTORS))
     return output_store(spark, output).replace("factors", loadings)
 
 
 @empty_without_rows(_COMPONENTS)
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The principal components of the standardized profiles, and the variance that each explains."""
-    variances, axes = factors.principal_components(_moments(spark, data_dir))
+    variances, axes = factors.principal_components(_moments(spark, data_dir).standardized())
+    shares = variances / max(variances.sum(), factors.VARIANCE_FLOOR)
     rows = [
-        (component + 1, SHOPPER_FEATURES[feature], loading, variances[component], variances[component] / variances.sum())
+        (component + 1, SHOPPER_FEATURES[feature], loading, variances[component], shares[component])
         for (component, feature), loading in np.ndenumerate(axes[variances >= factors.MIN_COMPONENT_VARIANCE])
     ]
     return small_table(spark, rows, _COMPONENTS)
@@ -58,8 +59,8 @@ def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_rows("method string, n_components int, score double")
 def component_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many components or factors to keep, by five-fold held-out likelihood."""
-    folded = ranks.consecutive_folds(scaled_profiles(spark, data_dir), "user_id", N_FOLDS)
-    folds = factors.Moments.by_fold(folded, "user_id", SHOPPER_FEATURES, N_FOLDS)
+    folded = ranks.consecutive_folds(usable_profiles(spark, data_dir), "user_id", N_FOLDS)
+    folds = factors.Moments.by_fold(folded, SHOPPER_FEATURES, N_FOLDS)
     return factors.cross_validate(spark, folds, CANDIDATES)
 
 
@@ -76,5 +77,5 @@ def similar_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shopper_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of a shopper's habits, the fraction of all shoppers who are below them."""
-    habits = materialize(shoppers.usable(panel(spark, data_dir)).select("user_id", *BENCHMARKED))
+    habits = materialize(usable_profiles(spark, data_dir).select("user_id", *BENCHMARKED))
     return ranks.fractions_below(habits, "user_id", BENCHMARKED)

@@ -56,9 +56,14 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "panel_shoppers")
 
 
+def usable_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled panel shoppers without missing values."""
+    return shoppers.usable(panel(spark, data_dir))
+
+
 def scaled_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled panel shoppers without missing values, with their 51 features standardized."""
-    return standardize(shoppers.usable(panel(spark, data_dir)), SHOPPER_FEATURES)
+    """The usable panel shoppers with their 51 features standardized."""
+    return standardize(usable_profiles(spark, data_dir), SHOPPER_FEATURES)
 
 
 def empty_without_rows(schema: StructType | str) -> Callable[[Query[P]], Query[P]]:

@@ -10,7 +10,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
-R = TypeVar("R")
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -19,6 +18,9 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every expression costs seconds on tables of 51 features.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs repeat many stages. Reusing their generated classes also reuses the JVM's compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -28,8 +30,8 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_side_by_side(spark: SparkSession, work: Callable[[T], R], items: Iterable[T], at_once: int = 6) -> list[R]:
+def run_side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], T]], at_once: int = 6) -> list[T]:
     """Submit the Spark jobs of independent pieces of work concurrently, and return the results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [piece.result() for piece in started]
+        started = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        return [task.result() for task in started]

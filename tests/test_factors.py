@@ -23,8 +23,7 @@ def as_matrix(frame, index):
 
 
 def moments_of(spark, points):
-    rows, axes = points_table(spark, points)
-    return factors.Moments.of(rows, "order_id", axes)
+    return factors.Moments.of(*points_table(spark, points))
 
 
 def test_known_loadings_after_two_iterations(spark):
