@@ -37,7 +37,7 @@ class LinearMap:
         return LinearMap(self.inputs, weights, following._apply(self.offsets[None])[0])
 
     def _apply(self, rows: np.ndarray) -> np.ndarray:
-        # Unlike BLAS, einsum rounds every row and every output alike, so ties stay exact.
+        # Unlike BLAS, einsum sums every row and every output in the same order, so ties stay exact.
         return np.einsum("ni,oi->no", rows, self.weights) + self.offsets
 
     def _sum(self, weights: np.ndarray, offset: float) -> str:

@@ -12,7 +12,6 @@ from basketlens.jobs import features, forecast, ingest, training
 from basketlens.jobs.workspace import Workspace
 from basketlens.operators.profiling import stack
 from basketlens.sources.small import small_table
-from basketlens.sources.tables import Sales
 
 logger = logging.getLogger(__name__)
 
@@ -67,7 +66,8 @@ class ForecastRun:
         ingest.load_delivery(self.workspace.spark, self.delivery, self.workspace.store("raw").root)
 
     def _features(self) -> None:
-        features.generate_features(self._sales(), self.workspace.features.root, self.workspace.settings.features)
+        sales = ingest.stored_sales(self.workspace.store("raw").latest(), self.taxonomy)
+        features.generate_features(sales, self.workspace.features.root, self.workspace.settings.features)
 
     def _publish(self) -> None:
         self.workspace.serving.publish(self.workspace.features.read("order_types"))
@@ -77,8 +77,9 @@ class ForecastRun:
         training.train(profiles, self.workspace.root, self.workspace.settings.training)
 
     def _forecast(self) -> None:
-        model, output = self.workspace.newest_model(), self.workspace.store("forecast").root
-        forecast.forecast_coming_orders(self._sales(), model, output, self.workspace.settings.features)
-
-    def _sales(self) -> Sales:
-        return ingest.stored_sales(self.workspace.store("raw").latest(), self.taxonomy)
+        forecast.forecast_coming_orders(
+            self.workspace.features.read("profiles"),
+            self.workspace.store("raw").read("grocery_orders"),
+            self.workspace.newest_model(),
+            self.workspace.store("forecast").root,
+        )

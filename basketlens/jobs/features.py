@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import logging
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.learning.cluster_scores import calinski_harabasz
 from basketlens.learning.clustering import cluster
-from basketlens.learning.factors import factor_loadings
+from basketlens.learning.factors import factor_loadings, loading_matrix
 from basketlens.operators import baskets, order_types, shoppers
 from basketlens.operators.scaling import Scaling
 from basketlens.schema import BASKET_COLUMNS, BASKET_FEATURES, SCALED_BASKET_FEATURES, SHOPPER_FEATURES
@@ -18,7 +17,7 @@ from basketlens.session import run_side_by_side
 from basketlens.settings import FeatureSettings
 from basketlens.sources.csv_files import write_csv
 from basketlens.sources.scratch import materialized
-from basketlens.sources.small import collect_at_most, small_table
+from basketlens.sources.small import small_table
 from basketlens.sources.store import Store, Version
 from basketlens.sources.tables import Sales
 
@@ -30,8 +29,9 @@ def generate_features(sales: Sales, output: str, settings: FeatureSettings = Fea
 
     - ``baskets``: the complete baskets with their order type as ``label``;
     - ``order_types``: a summary of each label;
-    - ``shoppers``: the 51 features of each user, with the label of their next order;
-    - ``factors``: the loadings that compress those features;
+    - ``profiles``: the 51 features of every user with a history, which forecasts are made from;
+    - ``shoppers``: the profiles whose next order is known, with its label, which models learn from;
+    - ``factors``: the loadings that compress those shoppers' features;
     - ``report``: the dropped baskets, the cluster sizes and the Calinski-Harabasz score.
 
     The lines are scanned twice, for popularity and for the tallies. All else reads one row per order.
@@ -48,8 +48,9 @@ def generate_features(sales: Sales, output: str, settings: FeatureSettings = Fea
 
         def write_profiles_and_factors() -> None:
             features = shoppers.shopper_features(tallied, settings.baskets, settings.history_only)
-            profiles = shoppers.scorable(version.write("shoppers", shoppers.training_profiles(features, labelled)))
-            version.write("factors", factor_loadings(profiles, SHOPPER_FEATURES, settings.n_factors))
+            profiles = version.write("profiles", features)
+            training = shoppers.scorable(version.write("shoppers", shoppers.training_profiles(profiles, labelled)))
+            version.write("factors", factor_loadings(training, SHOPPER_FEATURES, settings.n_factors))
 
         *_, report = run_side_by_side(
             store.spark,
@@ -63,23 +64,13 @@ def generate_features(sales: Sales, output: str, settings: FeatureSettings = Fea
     return version
 
 
-def stored_loadings(features: Version) -> np.ndarray:
-    """The ``factors`` table as a matrix with a row per factor and a column per shopper feature."""
-    n_features = len(SHOPPER_FEATURES)
-    rows = collect_at_most(features.read("factors"), n_features**2, "factor loadings")
-    loadings = np.zeros((max((row.factor for row in rows), default=0), n_features))
-    for row in rows:
-        loadings[row.factor - 1, SHOPPER_FEATURES.index(row.feature)] = row.loading
-    return loadings
-
-
 def export_feature_files(features: Version, folder: str) -> None:
     """Write the feature tables as headed CSV for other tools; the factors get a line each."""
     for name in filter(features.has, ("baskets", "order_types", "shoppers")):
         write_csv(features.read(name), f"{folder}/{name}.csv")
     columns = ", ".join(f"{name} double" for name in SHOPPER_FEATURES)
-    factors = small_table(features.spark, stored_loadings(features).tolist(), columns)
-    write_csv(factors.coalesce(1), f"{folder}/factors.csv")
+    loadings = loading_matrix(features.read("factors"), SHOPPER_FEATURES).tolist()
+    write_csv(small_table(features.spark, loadings, columns).coalesce(1), f"{folder}/factors.csv")
 
 
 def _report(tallied: DataFrame, scaled: DataFrame) -> DataFrame:

@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.text import description_or_placeholder
 from basketlens.learning.classifiers import NextOrderModel
-from basketlens.operators import baskets, shoppers, uploads
+from basketlens.operators import shoppers, uploads
 from basketlens.operators.joins import lookup
 from basketlens.operators.scoring import Predictor
 from basketlens.schema import ORDER_TYPE_LABELS
-from basketlens.settings import FeatureSettings
 from basketlens.sources.scratch import materialized
 from basketlens.sources.store import Store, Version
-from basketlens.sources.tables import Sales
 
 logger = logging.getLogger(__name__)
 
@@ -59,12 +57,9 @@ def forecast_uploads(
     return version
 
 
-def forecast_coming_orders(sales: Sales, model: NextOrderModel, output: str, settings: FeatureSettings) -> Version:
+def forecast_coming_orders(profiles: DataFrame, orders: DataFrame, model: NextOrderModel, output: str) -> DataFrame:
     """Commit ``predictions`` for the users whose next order, marked 'test', has no lines yet."""
-    waiting = sales.orders.where("eval_set = 'test'").select("user_id").distinct()
-    tallied = baskets.tally_orders(sales, settings.baskets)
-    features = shoppers.shopper_features(tallied, settings.baskets, settings.history_only)
-    profiles = shoppers.scorable(features.join(waiting, "user_id", "left_semi"))
-    with Store(sales.orders.sparkSession, output).new_version() as version:
-        version.write("predictions", model.predict(profiles).selectExpr("user_id", "prediction AS label"))
-    return version
+    waiting = orders.where("eval_set = 'test'").select("user_id").distinct()
+    predicted = model.predict(shoppers.scorable(profiles.join(waiting, "user_id")))
+    labels = predicted.selectExpr("user_id", "prediction AS label")
+    return Store(profiles.sparkSession, output).replace("predictions", labels)

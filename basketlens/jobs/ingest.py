@@ -26,6 +26,8 @@ DELIVERY_FILES = {
     "departments": "departments.csv",
 }
 RAW_TABLES = ("order_products", "grocery_orders", "products", "aisles", "departments")
+# Factor and description files are numbered in one task, so they have to be small.
+MAX_NUMBERED_RECORDS = 100_000
 
 
 def load_delivery(spark: SparkSession, delivery: str, output: str) -> Version:
@@ -92,6 +94,8 @@ def read_description_file(spark: SparkSession, path: str) -> DataFrame:
 
 def _number_records(small_file: DataFrame, name: str) -> DataFrame:
     """Number the records of a file in which their order has a meaning, from 1."""
+    if small_file.count() > MAX_NUMBERED_RECORDS:
+        raise ValueError(f"{small_file.inputFiles()[0]} has more than {MAX_NUMBERED_RECORDS:,} records")
     placed = small_file.withColumn(name, F.struct(F.input_file_name(), F.monotonically_increasing_id()))
     return placed.withColumn(name, F.row_number().over(Window.orderBy(name)))
 

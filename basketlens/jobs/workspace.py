@@ -6,10 +6,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.jobs import features, forecast, training
+from basketlens.jobs import forecast, training
 from basketlens.jobs.serving import ServingTable
 from basketlens.learning.classifiers import NextOrderModel
+from basketlens.learning.factors import loading_matrix
 from basketlens.operators import order_types, scenarios
+from basketlens.schema import SHOPPER_FEATURES
 from basketlens.settings import Settings
 from basketlens.sources.store import Store, Version
 
@@ -45,8 +47,7 @@ class Workspace:
 
     def answer_scenarios(self, requests: DataFrame) -> DataFrame:
         """Store each what-if request's order type under the newest model and factors, with its report."""
-        profiles = scenarios.scenario_features(requests, features.stored_loadings(self.features.latest()))
-        predicted = self.newest_model().predict_standardized(profiles, ["scenario_id"])
-        labelled = predicted.selectExpr("scenario_id", "prediction AS label")
+        loadings = loading_matrix(self.features.read("factors"), SHOPPER_FEATURES)
+        labelled = scenarios.predict(requests, loadings, self.newest_model().predict_standardized)
         answers = scenarios.with_reports(labelled, order_types.report(self.serving.read()))
         return self.store("scenarios").replace("answers", answers)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.learning.blocks import Block, NothingToFit, reduce_blocks
-from basketlens.sources.small import small_table
+from basketlens.sources.small import collect_at_most, small_table
 
 # The features are linearly dependent, so some variances would otherwise reach 0.
 VARIANCE_FLOOR = 1e-12
@@ -128,6 +128,15 @@ def factor_loadings(table: DataFrame, features: Sequence[str], n_factors: int) -
     return small_table(table.sparkSession, rows, "factor int, feature string, loading double")
 
 
+def loading_matrix(loadings: DataFrame, features: Sequence[str]) -> np.ndarray:
+    """Turn a table of factor loadings back into a row per factor and a column per feature."""
+    rows = collect_at_most(loadings, len(features) ** 2, "factor loadings")
+    matrix = np.zeros((max((row.factor for row in rows), default=0), len(features)))
+    for row in rows:
+        matrix[row.factor - 1, features.index(row.feature)] = row.loading
+    return matrix
+
+
 def cross_validate(
     spark: SparkSession, folds: Sequence[Moments], candidates: Sequence[tuple[str, int]]
 ) -> DataFrame:

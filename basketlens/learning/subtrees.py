@@ -106,6 +106,7 @@ def _rate_cuts(
     """The node, threshold and Gini purity of every allowed cut; a cell is a node's bin of one feature."""
     occupied, cell, sizes = np.unique(cells, return_inverse=True, return_counts=True)
     owners = occupied // N_BINS
+    # The cut after each cell parts its node's cells into those from start to middle, and from middle to end.
     n_cells = np.bincount(owners)
     end = np.cumsum(n_cells)[owners]
     start, middle = end - n_cells[owners], np.arange(1, len(occupied) + 1)
@@ -115,6 +116,12 @@ def _rate_cuts(
     start, middle, end = (marks[smaller_side >= min_leaf_rows] for marks in (start, middle, end))
 
     totals = _class_totals(cell, len(occupied), targets, weights, n_classes)
-    at_start, at_cut, at_end = np.cumulative_sum(totals, axis=1, include_initial=True).T[[start, middle, end],]
-    purities = sum(np.einsum("ij,ij->i", side, side) / np.einsum("ij->i", side) for side in (at_cut - at_start, at_end - at_cut))
-    return owners[start], (occupied[middle - 1] + occupied[middle]) // 2 % N_BINS, purities
+    weights_before = np.cumulative_sum(totals, axis=1, include_initial=True).T
+    at_start, at_cut, at_end = weights_before[start], weights_before[middle], weights_before[end]
+    halfway = (occupied[middle - 1] + occupied[middle]) // 2 % N_BINS
+    return owners[start], halfway, _purity(at_cut - at_start) + _purity(at_end - at_cut)
+
+
+def _purity(sides: np.ndarray) -> np.ndarray:
+    """For rows of class weights: the total weight times one minus the Gini impurity."""
+    return np.einsum("ij,ij->i", sides, sides) / np.einsum("ij->i", sides)

@@ -6,7 +6,7 @@ import operator
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.linear import LinearMap, best_of
@@ -30,18 +30,23 @@ def assign(baskets: DataFrame, centroids: Revision) -> DataFrame:
     points = centroids.matrix
     # |x - c|^2 is least where x.c - |c|^2 / 2 is greatest.
     closeness = LinearMap(SCALED_BASKET_FEATURES, points, -0.5 * np.square(points).sum(axis=1))
-    entries = [f"{label}, array({', '.join(map(sql_double, point))})" for label, point in zip(centroids.components, points)]
-    own_centroid = F.expr(f"map({', '.join(entries)})").cast("map<int, array<double>>")[F.col("label")]
-    squares = F.zip_with(double_array(SCALED_BASKET_FEATURES), own_centroid, lambda x, c: (x - c) * (x - c))
     return (
         Scaling.fit(baskets, BASKET_FEATURES)
         .apply(baskets if centroids.components else baskets.limit(0), into=SCALED_BASKET_FEATURES)
         .withColumn("closeness", closeness.outputs())
         .withColumn("label", best_of(F.col("closeness"), centroids.components))
-        .select(*baskets.columns, "label", F.sqrt(F.aggregate(squares, F.lit(0.0), operator.add)).alias("distance"))
+        .select(*baskets.columns, "label", _distance_to_own(centroids).alias("distance"))
     )
 
 
+def _distance_to_own(centroids: Revision) -> Column:
+    points = [F.expr(f"array({', '.join(map(sql_double, point))})") for point in centroids.matrix]
+    by_label = F.map_from_arrays(F.lit(list(centroids.components)), F.array(*points))
+    own = by_label.cast("map<int, array<double>>")[F.col("label")]
+    squares = F.zip_with(double_array(SCALED_BASKET_FEATURES), own, lambda x, centre: (x - centre) * (x - centre))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), operator.add))
+
+
 def summarize(labelled: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
     """One row per order type, with each column reduced by the aggregate named for it."""
     unknown = set(aggregates.values()) - {"mode", *_AGGREGATES}

@@ -143,7 +143,7 @@ def size_percentiles(sizes: DataFrame, percentiles: Sequence[int]) -> DataFrame:
 def shopper_reach(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each aisle's exact number of lines and, from a mergeable sketch, its different shoppers."""
     shelves = products.select("product_id", "aisle_id").dropna()
-    visits = lookup(lines, shelves, ["product_id"], "inner").select("order_id", "aisle_id")
+    visits = lookup(lines, shelves, ["product_id"], "inner")
     return (
         salted_join(visits, orders.select("order_id", "user_id"), ["order_id"], "inner")
         .groupBy("aisle_id")

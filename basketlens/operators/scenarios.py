@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.linear import LinearMap, best_of
 from basketlens.functions.numeric import spread_array
 from basketlens.operators.joins import lookup
-from basketlens.operators.scoring import class_scores
+from basketlens.operators.scoring import Predictor, class_scores
 from basketlens.schema import DIETS, FACTORS, SHOPPER_FEATURES
 from basketlens.sources.weights import Revision
 
@@ -33,6 +33,8 @@ def _as_numbers(requests: DataFrame) -> DataFrame:
 
 
 def _expansion(loadings: np.ndarray) -> LinearMap:
+    if len(loadings) != len(FACTORS):
+        raise ValueError(f"Scenarios need loadings for the factors {FACTORS}, but there are {len(loadings)} factors")
     shifts = [[DIET_SHIFTS[diet].get(feature, 0) for feature in SHOPPER_FEATURES] for diet in DIETS]
     return LinearMap(_INPUTS, np.vstack([loadings, shifts]).T, np.zeros(len(SHOPPER_FEATURES)))
 
@@ -58,6 +60,12 @@ def label_requests(requests: DataFrame, loadings: np.ndarray, classifier: Revisi
     )
 
 
+def predict(requests: DataFrame, loadings: np.ndarray, predictor: Predictor) -> DataFrame:
+    """Each scenario's ``label`` under a model of any family, by way of its 51 features."""
+    predicted = predictor(scenario_features(requests, loadings), ["scenario_id"])
+    return predicted.selectExpr("scenario_id", "prediction AS label")
+
+
 def with_reports(labelled: DataFrame, reports: DataFrame) -> DataFrame:
     """Give each scenario the report of its label. A scenario whose label has none stays, with nulls."""
     return lookup(labelled, reports, ["label"]).select("scenario_id", *reports.columns)

@@ -4,10 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.jobs import forecast
+from basketlens.jobs import forecast, training
+from basketlens.learning.factors import Moments, factor_analysis
 from basketlens.operators import descriptions, evaluation, order_types, scenarios, scoring, uploads
-from basketlens.plans.inputs import output_folder, output_store, saved, scaled_profiles, typed_baskets
+from basketlens.plans.inputs import (
+    empty_without_rows,
+    output_folder,
+    output_store,
+    panel,
+    saved,
+    scaled_profiles,
+    typed_baskets,
+    usable_profiles,
+)
 from basketlens.plans.order_types import order_type_report
+from basketlens.schema import FACTORS, SHOPPER_FEATURES
 from basketlens.sources.scratch import materialize
 from basketlens.sources.tables import read_table
 from basketlens.sources.weights import all_revisions, newest_loadings
@@ -72,3 +83,23 @@ def scenario_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = scenarios.label_requests(requests, loadings, saved(spark, data_dir, "classifier"))
     once_each = labelled.select("scenario_id", "label").distinct()
     return scenarios.with_reports(once_each, order_type_report(spark, data_dir))
+
+
+@empty_without_rows("upload_id long, label int, n_shoppers long, total long")
+def trained_upload_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train the default model on the panel, and forecast the uploads with it instead of the saved weights."""
+    folder = output_folder(spark, output)
+    model = training.train(panel(spark, data_dir), folder).model
+    files = read_table(spark, data_dir, "profile_uploads")
+    with output_store(spark, f"{folder}/uploads").new_version() as version:
+        predictions = forecast.score_uploads(files, model.predict_standardized, version)
+        return version.write("forecast", uploads.count_labels(predictions, "upload_id", model.labels).drop("n_uploads"))
+
+
+@empty_without_rows("scenario_id long, label int")
+def trained_scenario_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit the factors and the default model to the panel, and answer the what-if requests with them."""
+    model = training.train(panel(spark, data_dir), output_folder(spark, output)).model
+    moments = Moments.of(usable_profiles(spark, data_dir), SHOPPER_FEATURES)
+    loadings, _ = factor_analysis(moments.standardized(), len(FACTORS))
+    return scenarios.predict(read_table(spark, data_dir, "scenario_requests"), loadings, model.predict_standardized)

@@ -19,7 +19,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructT
 
 def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that has to be small; an error rather than a part of it if it isn't."""
-    rows = table.repartition(1).take(limit + 1)
+    rows = table.take(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"Found more than {limit:,} {what}")
     return rows

@@ -25,10 +25,10 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, tag: str) -> None:
         """Insert or replace rows. ``changes`` holds each key at most once."""
         layers = self._layers()
-        if 0 < len(layers) <= self.fold_after:
-            self.store.replace("changes", changes, tag)
-        else:
-            self.store.replace("rows", self._overlay([*layers, changes]), tag)
+        with self.store.new_version(tag) as version:
+            stored = version.write("changes" if layers else "rows", changes)
+            if len(layers) > self.fold_after:
+                version.write("rows", self._overlay([*layers, stored]))
 
     def read(self) -> DataFrame:
         layers = self._layers()

@@ -13,7 +13,11 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    options = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+    }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):

@@ -2,11 +2,9 @@
 
 import json
 
-import numpy as np
 import pytest
 
 from basketlens.cli import main
-from basketlens.jobs.features import stored_loadings
 from basketlens.jobs.workspace import Workspace
 from basketlens.settings import Settings
 from basketlens.sources.tables import read_table
@@ -70,8 +68,9 @@ def test_from_tables_to_described_forecasts(spark, small_dir, tmp_path, output):
     command("export", tmp_path / "files")
     command("restore", tmp_path / "files" / "shoppers.csv", tmp_path / "files" / "factors.csv")
     restored = workspace.features.latest()
-    assert restored.number > made.number and np.array_equal(stored_loadings(restored), stored_loadings(made))
-    assert as_tuples(restored.read("shoppers")) == as_tuples(made.read("shoppers"))
+    assert restored.number > made.number
+    for name in ("shoppers", "factors"):
+        assert as_tuples(restored.read(name)) == as_tuples(made.read(name))
 
 
 def test_a_named_stage_runs_alone(spark, small_dir, tmp_path, output):

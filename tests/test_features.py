@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.numeric import all_present, size_class
 from basketlens.jobs import features
+from basketlens.learning.factors import loading_matrix
 from basketlens.operators import baskets, catalogue, order_types, shoppers
 from basketlens.operators.scaling import Scaling
 from basketlens.schema import GAP, SHOPPER_FEATURES
@@ -148,7 +149,7 @@ def test_all_feature_tables_come_from_one_fit(spark, small_dir, output):
     assert profiles.label.equals(targets.groupby("user_id").label.first()[profiles.index])
     np.testing.assert_allclose(indexed(made.read("order_types"), "label").veg, labelled.groupby("label").veg.mean())
     loadings, _ = brute_force.factor_analysis(brute_force.standardize(expected.fillna(0).to_numpy()), 4)
-    np.testing.assert_allclose(features.stored_loadings(made), loadings, atol=1e-6)
+    np.testing.assert_allclose(loading_matrix(made.read("factors"), SHOPPER_FEATURES), loadings, atol=1e-6)
 
     report = made.read("report").first()
     assert report.cluster_sizes == list(labelled.label.value_counts().sort_index())
