@@ -157,7 +157,8 @@ def _reduce(packed: DataFrame, n_tasks: int, apply: Callable[[bytes], T], merge:
         n_tasks = math.ceil(n_tasks / FAN_IN)
         gathered = partials.withColumn("task", F.spark_partition_id()).repartitionById(n_tasks, "task")
         partials = _merge_per_task(gathered, pickle.loads, merge)
-    results = [pickle.loads(row.partial) for row in partials.collect()]
+    # Unlike collect, the Arrow transfer raises an error if it is cut short.
+    results = [pickle.loads(partial) for partial in partials.toArrow()["partial"].to_pylist()]
     if not results:
         raise NothingToFit("There are no rows to learn from")
     return functools.reduce(merge, results)

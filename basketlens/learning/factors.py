@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -67,9 +68,14 @@ class Moments:
     def mean(self) -> np.ndarray:
         return self.root[0, 1:] / self.root[0, 0]
 
-    def covariance(self, ddof: int = 0) -> np.ndarray:
-        centred = self.root[1:, 1:]
-        return centred.T @ centred / max(self.n_rows - ddof, 1)
+    def spread(self, ddof: int = 0) -> np.ndarray:
+        """A square matrix S for which S'S is the covariance."""
+        centred = self.root[1:, 1:] / math.sqrt(max(self.n_rows - ddof, 1))
+        return np.pad(centred, [(0, centred.shape[1] - len(centred)), (0, 0)])
+
+    def covariance(self) -> np.ndarray:
+        spread = self.spread()
+        return spread.T @ spread
 
     def standardized(self, by: Moments | None = None) -> Moments:
         """The moments that the rows would have if standardized by their own moments, or by others."""
@@ -92,7 +98,7 @@ class Moments:
 
 def principal_components(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
     """The sample variances along the principal axes, falling, and those axes as rows."""
-    variances, axes = _eigen(moments.covariance(ddof=1))
+    variances, axes = _eigen(moments.spread(ddof=1))
     return variances, _orient(axes)
 
 
@@ -103,12 +109,11 @@ def factor_analysis(
 
     This is the eigenvalue iteration in chapter 21 of Barber, Bayesian Reasoning and Machine Learning.
     """
-    covariance = moments.covariance()
-    variances = np.diag(covariance)
+    spread, variances = moments.spread(), np.diag(moments.covariance())
     noise, reached = np.ones(len(variances)), -math.inf
     for _ in range(max_iterations):
         scale = np.sqrt(noise)
-        strengths, axes = _eigen(covariance / np.outer(scale, scale))
+        strengths, axes = _eigen(spread / scale)
         kept, rest = strengths[:n_factors].clip(min=VARIANCE_FLOOR), strengths[n_factors:]
         loadings = np.sqrt((kept - 1).clip(min=0))[:, None] * axes[:n_factors] * scale
         log_likelihood = -moments.n_rows / 2 * (np.log(kept).sum() + rest.sum() + np.log(noise).sum())
@@ -153,10 +158,12 @@ def cross_validate(
             scores = [_held_out_score(folds, **trial) for trial in batch.to_pylist()]
             yield batch.append_column("score", pa.array(scores, pa.float64()))
 
-    trials = [(*candidate, fold) for candidate in candidates for fold in range(len(folds))]
+    pairs = product(candidates, range(len(folds)))
+    trials = [(trial, *candidate, fold) for trial, (candidate, fold) in enumerate(pairs)]
     return (
-        small_table(spark, trials, "method string, n_components int, fold int")
-        .repartition(min(len(trials), 4 * spark.sparkContext.defaultParallelism))
+        small_table(spark, trials, "trial int, method string, n_components int, fold int")
+        .repartitionById(min(len(trials), 4 * spark.sparkContext.defaultParallelism), "trial")
+        .drop("trial")
         .mapInArrow(score, "method string, n_components int, fold int, score double")
         .groupBy("method", "n_components")
         .agg(F.avg("score").alias("score"))
@@ -169,33 +176,35 @@ def _held_out_score(folds: Sequence[Moments], method: str, n_components: int, fo
         return None
     held_out = folds[fold]
     training = Moments.pooled(other for other in folds if other is not held_out)
-    deviations, axes = {"pca": _pca_gaussian, "factor": _factor_gaussian}[method](training, n_components)
-    misfit = np.square(held_out.residuals(training.mean) @ axes.T / deviations).sum() / held_out.n_rows
-    return -0.5 * (len(axes) * math.log(2 * math.pi) + misfit) - np.log(deviations).sum()
+    variances, axes = {"pca": _pca_gaussian, "factor": _factor_gaussian}[method](training, n_components)
+    misfit = np.square(held_out.residuals(training.mean) @ axes.T).sum(axis=0) / held_out.n_rows
+    return -0.5 * (np.log(2 * math.pi * variances) + misfit / variances).sum()
 
 
 def _pca_gaussian(moments: Moments, n_components: int) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilistic PCA (Tipping and Bishop, 1999), as deviations along orthogonal axes."""
+    """Probabilistic PCA (Tipping and Bishop, 1999), as variances along orthogonal axes."""
     variances, axes = principal_components(moments)
     if n_components < len(variances):
         variances[n_components:] = variances[n_components:].mean()
-    return np.sqrt(variances.clip(min=VARIANCE_FLOOR)), axes
+    return variances.clip(min=VARIANCE_FLOOR), axes
 
 
 def _factor_gaussian(moments: Moments, n_factors: int) -> tuple[np.ndarray, np.ndarray]:
     loadings, noise = factor_analysis(moments, n_factors, MAX_ITERATIONS_IN_VALIDATION)
-    _, deviations, axes = np.linalg.svd(np.vstack([loadings, np.diag(np.sqrt(noise))]), full_matrices=False)
-    return deviations, axes
+    return _eigen(np.vstack([loadings, np.diag(np.sqrt(noise))]))
 
 
 def _root(*parts: np.ndarray) -> np.ndarray:
     return np.linalg.qr(np.vstack(parts), mode="r")
 
 
-def _eigen(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The eigenvalues of a symmetric matrix, falling, and the eigenvectors as rows."""
-    values, vectors = np.linalg.eigh(matrix)
-    return values[::-1], vectors.T[::-1]
+def _eigen(spread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues of S'S, falling, and its eigenvectors as rows.
+
+    Forming S'S would blur the small eigenvalues so much that noise decided when factor analysis stops.
+    """
+    _, singular_values, axes = np.linalg.svd(spread, full_matrices=False)
+    return np.square(singular_values), axes
 
 
 def _orient(rows: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ split node's two children are at ``left`` and the position after it.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,33 @@ from basketlens.settings import ForestSettings
 N_BINS = 128
 # A node divides this many votes among the classes. Whole numbers add up alike in any order.
 VOTES_PER_TREE = 10_000
-NODE_SCHEMA = "position int, depth int, n_rows int, feature int, threshold int, left int, votes array<short>"
+_NODE_FACTS = ("position", "depth", "n_rows", "feature", "threshold", "left")
+NODE_SCHEMA = ", ".join([*(f"{name} int" for name in _NODE_FACTS), "votes array<short>"])
+
+
+class _Members(NamedTuple):
+    """Who is in the nodes of one level: an entry for each row in each subtree."""
+
+    node: np.ndarray
+    row: np.ndarray
+    target: np.ndarray
+    weight: np.ndarray
+
+    def of(self, chosen: np.ndarray) -> _Members:
+        """The members of the chosen nodes, which are renumbered from 0."""
+        kept = np.flatnonzero(chosen[self.node])
+        node, *others = (values[kept] for values in self)
+        return _Members((np.cumsum(chosen) - 1)[node], *others)
+
+    def bins_of(self, bins: np.ndarray, feature_by_node: np.ndarray) -> np.ndarray:
+        return bins.take(self.row * bins.shape[1] + feature_by_node[self.node])
+
+    def in_children(self, bins: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> _Members:
+        return self._replace(node=2 * self.node + (self.bins_of(bins, feature) > threshold[self.node]))
+
+    def class_totals(self, group: np.ndarray, n_groups: int, n_classes: int) -> np.ndarray:
+        totals = np.bincount(self.target * n_groups + group, self.weight, n_classes * n_groups)
+        return totals.reshape(n_classes, n_groups)
 
 
 def features_per_split(n_features: int) -> int:
@@ -40,41 +67,27 @@ def grow(
     random: np.random.Generator,
 ) -> pa.Table:
     """Grow one subtree per column of ``weights``, all level by level from roots at ``depth``."""
-    node, row = np.nonzero(weights.T)
-    weight, targets = weights[row, node], targets.astype(int)
+    tree, row = np.nonzero(weights.T)
+    members = _Members(tree, row, targets[row].astype(int), weights[row, tree])
     levels, first, n_nodes = [], 0, weights.shape[1]
     while n_nodes:
-        n_rows = np.bincount(node, minlength=n_nodes)
-        totals = _class_totals(node, n_nodes, targets[row], weight, n_classes)
+        n_rows = np.bincount(members.node, minlength=n_nodes)
+        totals = members.class_totals(members.node, n_nodes, n_classes)
         is_open = may_split(settings, depth, n_rows) & (np.count_nonzero(totals, axis=0) > 1)
-        node, row, weight = (values[is_open[node]] for values in (node, row, weight))
-
-        feature, threshold, purity = np.full(n_nodes, -1), np.zeros(n_nodes, int), np.zeros(n_nodes)
-        tried = np.zeros((n_nodes, features_per_split(bins.shape[1])), int)
-        tried[is_open] = random.random((is_open.sum(), bins.shape[1])).argsort()[:, : tried.shape[1]]
-        for candidate in tried.T:
-            cells = node * N_BINS + bins[row, candidate[node]]
-            owners, cuts, purities = _rate_cuts(cells, targets[row], weight, n_classes, settings.min_leaf_rows)
-            np.maximum.at(purity, owners, purities)
-            wins = purities == purity[owners]
-            feature[owners[wins]], threshold[owners[wins]] = candidate[owners[wins]], cuts[wins]
+        feature, threshold = np.full(n_nodes, -1), np.zeros(n_nodes, int)
+        if is_open.any():
+            tried = random.random((is_open.sum(), bins.shape[1])).argsort()[:, : features_per_split(bins.shape[1])]
+            best = _best_cuts(members.of(is_open), bins, tried, n_classes, settings.min_leaf_rows)
+            feature[is_open], threshold[is_open] = best
 
         is_split = feature >= 0
-        child = 2 * (np.cumsum(is_split) - 1)
+        left = np.where(is_split, first + n_nodes + 2 * (np.cumsum(is_split) - 1), -1)
+        facts = [first + np.arange(n_nodes), np.full(n_nodes, depth), n_rows, feature, threshold, left]
         votes = np.rint(VOTES_PER_TREE * totals / np.maximum(totals.sum(axis=0), np.finfo(float).tiny))
-        level = {
-            "position": first + np.arange(n_nodes),
-            "depth": np.full(n_nodes, depth),
-            "n_rows": n_rows,
-            "feature": feature,
-            "threshold": threshold,
-            "left": np.where(is_split, first + n_nodes + child, -1),
-        }
-        columns = {name: values.astype(np.int32) for name, values in level.items()}
-        levels.append(pa.table(columns | {"votes": from_matrix(votes.T.astype(np.int16))}))
-
-        node, row, weight = (values[is_split[node]] for values in (node, row, weight))
-        node = child[node] + (bins[row, feature[node]] > threshold[node])
+        columns = [*(values.astype(np.int32) for values in facts), from_matrix(votes.T.astype(np.int16))]
+        levels.append(pa.table(columns, [*_NODE_FACTS, "votes"]))
+
+        members = members.of(is_split).in_children(bins, feature[is_split], threshold[is_split])
         first, n_nodes, depth = first + n_nodes, 2 * is_split.sum(), depth + 1
     return pa.concat_tables(levels).combine_chunks()
 
@@ -94,28 +107,41 @@ def vote(nodes: pa.Table, n_roots: int, bins: np.ndarray, limits: ForestSettings
     return to_matrix(nodes["votes"])[at.reshape(n_roots, len(bins))].sum(axis=0, dtype=np.int64)
 
 
-def _class_totals(
-    group: np.ndarray, n_groups: int, targets: np.ndarray, weights: np.ndarray, n_classes: int
-) -> np.ndarray:
-    return np.bincount(targets * n_groups + group, weights, n_classes * n_groups).reshape(n_classes, n_groups)
+def _best_cuts(
+    members: _Members, bins: np.ndarray, tried: np.ndarray, n_classes: int, min_leaf_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's purest cut on its row of ``tried`` features: the feature, or -1, and the threshold."""
+    feature, threshold, purity = np.full(len(tried), -1), np.zeros(len(tried), int), np.zeros(len(tried))
+    for candidate in tried.T:
+        owners, cuts, purities = _rate_cuts(members, members.bins_of(bins, candidate), n_classes, min_leaf_rows)
+        np.maximum.at(purity, owners, purities)
+        wins = purities == purity[owners]
+        feature[owners[wins]], threshold[owners[wins]] = candidate[owners[wins]], cuts[wins]
+    return feature, threshold
 
 
 def _rate_cuts(
-    cells: np.ndarray, targets: np.ndarray, weights: np.ndarray, n_classes: int, min_leaf_rows: int
+    members: _Members, values: np.ndarray, n_classes: int, min_leaf_rows: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The node, threshold and Gini purity of every allowed cut; a cell is a node's bin of one feature."""
-    occupied, cell, sizes = np.unique(cells, return_inverse=True, return_counts=True)
-    owners = occupied // N_BINS
+    """The node, threshold and Gini purity of every allowed cut between the members' binned values."""
+    # A cell is one bin of one node. Numbering the occupied ones through a table avoids a sort.
+    cells = members.node * N_BINS + values
+    numbers = np.zeros(cells.max() + 1, np.int32)
+    numbers[cells] = 1
+    occupied = np.flatnonzero(numbers > 0)
+    numbers[occupied] = np.arange(len(occupied))
+    cell, owners = numbers[cells], occupied // N_BINS
+
     # The cut after each cell parts its node's cells into those from start to middle, and from middle to end.
     n_cells = np.bincount(owners)
     end = np.cumsum(n_cells)[owners]
     start, middle = end - n_cells[owners], np.arange(1, len(occupied) + 1)
 
-    rows_before = np.cumulative_sum(sizes, include_initial=True)
+    rows_before = np.cumulative_sum(np.bincount(cell), include_initial=True)
     smaller_side = np.minimum(rows_before[middle] - rows_before[start], rows_before[end] - rows_before[middle])
     start, middle, end = (marks[smaller_side >= min_leaf_rows] for marks in (start, middle, end))
 
-    totals = _class_totals(cell, len(occupied), targets, weights, n_classes)
+    totals = members.class_totals(cell, len(occupied), n_classes)
     weights_before = np.cumulative_sum(totals, axis=1, include_initial=True).T
     at_start, at_cut, at_end = weights_before[start], weights_before[middle], weights_before[end]
     halfway = (occupied[middle - 1] + occupied[middle]) // 2 % N_BINS

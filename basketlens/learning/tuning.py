@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from basketlens.learning import forest
-from basketlens.learning.blocks import FeatureBlocks, fit_together
+from basketlens.learning.blocks import FeatureBlocks, Fit, Kernel, fit_together
 from basketlens.learning.classifiers import TrainingSet
 from basketlens.learning.linear import Objective, log_loss
 from basketlens.operators.splits import stratified_folds
@@ -31,16 +31,27 @@ FOREST_GRID = {
 }
 
 
-def logistic_accuracies(training: TrainingSet, cs: Sequence[float], n_folds: int, seed: int) -> list[float]:
-    """Each strength's mean held-out accuracy. All strengths and folds share their passes over the rows."""
+def logistic_accuracies(training: TrainingSet, seed: int, n_folds: int = 5) -> list[float]:
+    """The mean held-out accuracy of each candidate strength.
+
+    All folds share their passes over the rows, and each strength starts from the fit of the one before.
+    """
     shape = (len(training.labels), len(training.features))
-    objectives = [Objective(log_loss, *shape, c, held_out_fold=fold) for c in cs for fold in range(n_folds)]
+
+    def fit_all_strengths(fold: int) -> Fit[list[Kernel]]:
+        coefficients, checks = None, []
+        for c in C_CANDIDATES:
+            objective = Objective(log_loss, *shape, c, held_out_fold=fold)
+            coefficients = yield from objective.minimize(start=coefficients)
+            checks.append(partial(objective.count_held_out_hits, coefficients))
+        return checks
+
     folded = stratified_folds(training.rows, n_folds, seed)
     with FeatureBlocks(folded, "user_id", training.features, ["target", "weight", "fold"]) as data:
-        fits = fit_together(data, [objective.minimize() for objective in objectives])
-        counts = data.sum([partial(objective.count_held_out_hits, fit) for objective, fit in zip(objectives, fits)])
-    hits, sizes = np.array(counts).T.reshape(2, len(cs), n_folds)
-    return np.mean(hits / np.maximum(sizes, 1), axis=1, where=sizes > 0).tolist()
+        by_fold = fit_together(data, [fit_all_strengths(fold) for fold in range(n_folds)])
+        counts = data.sum([check for checks in by_fold for check in checks])
+    hits, sizes = np.array(counts).T.reshape(2, n_folds, len(C_CANDIDATES))
+    return np.mean(hits / np.maximum(sizes, 1), axis=0, where=sizes > 0).tolist()
 
 
 def draw_forests(n_candidates: int, seed: int) -> list[ForestSettings]:
@@ -50,7 +61,7 @@ def draw_forests(n_candidates: int, seed: int) -> list[ForestSettings]:
 
 
 def forest_accuracies(
-    training: TrainingSet, candidates: Sequence[ForestSettings], n_folds: int, seed: int
+    training: TrainingSet, candidates: Sequence[ForestSettings], seed: int, n_folds: int = 3
 ) -> list[float]:
     """Each candidate's mean held-out accuracy.
 

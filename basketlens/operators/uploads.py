@@ -41,6 +41,7 @@ def parse(uploads: DataFrame) -> DataFrame:
 
 
 def _check_headers(uploads: DataFrame) -> DataFrame:
+    """Add each file's ``lines``, and either its ``fault`` or the ``layout`` that says where its columns are."""
     features, header = F.lit(list(SHOPPER_FEATURES)), F.col("header")
     unexpected = F.array_except(header, F.concat(features, F.lit(_OPTIONAL_COLUMNS)))
     has_repeats = F.size(F.array_distinct(header)) < F.size(header)
@@ -52,7 +53,7 @@ def _check_headers(uploads: DataFrame) -> DataFrame:
     layout = F.struct(
         F.size(header).alias("width"),
         (F.array_position(header, "user_id") - 1).cast("int").alias("user"),
-        F.transform(features, lambda name: (F.array_position(header, name) - 1).cast("byte")).alias("features"),
+        F.transform(features, lambda name: (F.array_position(header, name) - 1).cast("int")).alias("features"),
     )
     return (
         uploads.withColumn("lines", F.array_remove(F.split(F.coalesce("csv_text", F.lit("")), r"\r?\n"), ""))
@@ -65,6 +66,7 @@ def _check_headers(uploads: DataFrame) -> DataFrame:
 
 
 def _read_cells(lines: DataFrame) -> DataFrame:
+    """Turn each line into numbers by its file's layout, or give it the fault 'bad_values'."""
     texts = F.expr(
         f"""
         transform(layout.features, (column, feature) ->
@@ -76,8 +78,7 @@ def _read_cells(lines: DataFrame) -> DataFrame:
         """
         size(cells) = layout.width
         AND NOT array_join(texts, '') RLIKE '[^0-9eE.+-]'
-        AND array_contains(values, double('inf')) <=> false
-        AND array_min(values) > double('-inf')
+        AND forall(values, value -> abs(value) < double('inf'))
         """
     )
     return (

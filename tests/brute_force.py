@@ -75,8 +75,8 @@ def one_hot(labels):
 
 
 def factor_analysis(rows, n_factors, max_iterations=1000):
-    """Loadings and noise variances, from singular values of the rows instead of their covariance."""
-    centred = (rows - rows.mean(axis=0)) / np.sqrt(len(rows))
+    """Loadings and noise variances, by repeated singular value decomposition."""
+    centred = np.linalg.qr(rows - rows.mean(axis=0), mode="r") / np.sqrt(len(rows))
     noise, best = np.ones(rows.shape[1]), -np.inf
     for _ in range(max_iterations):
         _, singular, axes = np.linalg.svd(centred / np.sqrt(noise), full_matrices=False)

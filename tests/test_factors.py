@@ -63,7 +63,8 @@ def held_out_score(rows, method, n_components):
         centred = rows[fold] - kept.mean(axis=0)
         if method == "factor":
             loadings, noise = brute_force.factor_analysis(kept, n_components, 2_500)
-            scores.append(brute_force.log_density(centred, 0, loadings.T @ loadings + np.diag(noise)).mean())
+            _, deviations, axes = np.linalg.svd(np.vstack([loadings, np.diag(np.sqrt(noise))]))
+            scores.append(brute_force.log_density(centred @ axes.T, 0, np.diag(deviations**2)).mean())
         else:
             _, singular, axes = np.linalg.svd(kept - kept.mean(axis=0), full_matrices=False)
             variances = singular**2 / (len(kept) - 1)
@@ -75,7 +76,7 @@ def held_out_score(rows, method, n_components):
 def test_held_out_likelihoods(spark, data_dir):
     rows, result = scaled_rows(data_dir), indexed(plans.component_cv(spark, data_dir), ["method", "n_components"])
     assert len(result) == 24 and np.isfinite(result.score).all()
-    for candidate in [("pca", 0), ("pca", 21), ("pca", 49), ("factor", 0), ("factor", 1), ("factor", 4)]:
+    for candidate in [("pca", 0), ("pca", 21), ("pca", 49), ("factor", 0), ("factor", 4), ("factor", 49)]:
         assert result.score[candidate] == pytest.approx(held_out_score(rows, *candidate), rel=1e-7)
 
 
