@@ -51,6 +51,13 @@ def _export(workspace: Workspace, options: argparse.Namespace) -> None:
     features.export_feature_files(workspace.features.latest(), options.folder)
 
 
+def _publish(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    """Replace the serving table with a CSV summary of order types that was made elsewhere."""
+    summary = ingest.read_order_types(workspace.spark, options.file, workspace.settings.features.summary)
+    workspace.serving.publish(summary)
+    return workspace.serving.read()
+
+
 def _describe(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Describe the order types from a CSV file of label and desc, wholly or not at all."""
     edits = ingest.read_description_file(workspace.spark, options.file)
@@ -94,6 +101,7 @@ _COMMANDS = {
     "features": (_features, _TABLES),
     "restore": (_restore, {"shoppers": "CSV of shopper profiles", "factors": "CSV of factor loadings"}),
     "export": (_export, {"folder": "where to write the files"}),
+    "publish": (_publish, {"file": "CSV of order types"}),
     "describe": (_describe, {"file": "CSV of descriptions"}),
     "copy-to-database": (
         _copy_to_database,
@@ -123,6 +131,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     settings = Settings.from_toml(Path(options.settings).read_text()) if options.settings else Settings()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("basketlens").setLevel(logging.INFO)
-    result = options.action(Workspace(build_session(), options.workspace, settings), options)
+    try:
+        result = options.action(Workspace(build_session(), options.workspace, settings), options)
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from missing
     if result is not None:
         result.show(truncate=60)

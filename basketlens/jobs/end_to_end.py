@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from basketlens.jobs import features, forecast, ingest, training
 from basketlens.jobs.workspace import Workspace
 from basketlens.operators.profiling import stack
-from basketlens.sources.small import small_table
 
 logger = logging.getLogger(__name__)
 
@@ -38,14 +38,17 @@ class ForecastRun:
         steps = dict(zip(STAGES, (self._load, self._features, self._publish, self._train, self._forecast)))
         for name in due:
             logger.info("Starting stage %r", name)
-            with self.workspace.store("progress").new_version(tag=name):
+            with self.workspace.store("progress").new_version(self._tag(name)):
                 steps[name]()
         return due
 
     def finished_stages(self) -> tuple[str, ...]:
-        """The stages up to the one that ran last. Redoing a stage thus makes the later ones due again."""
-        history = self.workspace.store("progress").versions()
-        return STAGES[: STAGES.index(history[-1].tag) + 1] if history else ()
+        """The stages up to the one that ran last, if it ran for this delivery.
+
+        So redoing a stage makes the later ones due again, and another delivery starts from the first.
+        """
+        history, tags = self.workspace.store("progress").versions(), [self._tag(stage) for stage in STAGES]
+        return STAGES[: tags.index(history[-1].tag) + 1] if history and history[-1].tag in tags else ()
 
     def summary(self) -> DataFrame:
         """Per order type: its baskets, its labelled shoppers and its expected orders, with their totals."""
@@ -54,13 +57,20 @@ class ForecastRun:
             "labelled": self.workspace.features.read("shoppers"),
             "expected": self.workspace.store("forecast").read("predictions"),
         }
-        every_label = small_table(self.workspace.spark, zip(self.workspace.labels), "label int")
-        counts = (
-            stack({name: table.select("label") for name, table in stored.items()} | {"": every_label}, "table")
-            .groupBy("label")
-            .agg(*(F.count_if(F.col("table") == name).alias(f"n_{name}") for name in stored))
-        )
-        return counts.selectExpr("*", *(f"sum(n_{name}) OVER () AS total_{name}" for name in stored))
+        per_label = [
+            F.struct(
+                F.lit(label).alias("label"),
+                *(F.expr(f"count_if(source = '{name}' AND label = {label}) AS n_{name}") for name in stored),
+            )
+            for label in self.workspace.labels
+        ]
+        totals = [F.expr(f"count_if(source = '{name}') AS total_{name}") for name in stored]
+        labels = stack({name: table.select("label") for name, table in stored.items()}, "source")
+        counts = labels.agg(F.array(*per_label).alias("per_label"), *totals)
+        return counts.select(F.inline("per_label"), *counts.columns[1:])
+
+    def _tag(self, stage: str) -> str:
+        return f"{stage}-{sha256(self.delivery.rstrip('/').encode()).hexdigest()[:16]}"
 
     def _load(self) -> None:
         ingest.load_delivery(self.workspace.spark, self.delivery, self.workspace.store("raw").root)

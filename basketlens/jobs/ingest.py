@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -86,6 +87,12 @@ def read_taxonomy(spark: SparkSession, path: str) -> DataFrame:
     return small_table(spark, categories.items(), TABLES["aisle_categories"])
 
 
+def read_order_types(spark: SparkSession, path: str, aggregates: Mapping[str, str]) -> DataFrame:
+    """Read a CSV summary of order types made elsewhere. Modes are whole numbers and all else is a double."""
+    columns = [f"`{name}` {'int' if aggregate == 'mode' else 'double'}" for name, aggregate in aggregates.items()]
+    return read_csv(spark, path, T.DataType.fromDDL(", ".join(["label int", *columns])))
+
+
 def read_description_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a hand-written CSV file of ``label`` and ``desc`` as one file of description edits."""
     records = _number_records(read_csv(spark, path, T.DataType.fromDDL("label int, desc string")), "record")

@@ -26,6 +26,7 @@ ROWS_PER_BLOCK = 2_048
 FAN_IN = 32
 # With fewer rows per core than this, a table's files are too few to keep all cores busy.
 _SPREAD_BELOW_ROWS_PER_CORE = 250_000
+_MIN_VALUES_PER_TASK = 125_000
 
 T = TypeVar("T")
 Statistics = tuple[Any, ...]
@@ -96,7 +97,8 @@ class FeatureBlocks:
 
         n_cores = table.sparkSession.sparkContext.defaultParallelism
         if self.n_rows < n_cores * _SPREAD_BELOW_ROWS_PER_CORE:
-            table = table.repartition(min(n_cores, math.ceil(self.n_rows / ROWS_PER_BLOCK)), key)
+            n_worthwhile = math.ceil(self.n_rows * len(features) / _MIN_VALUES_PER_TASK)
+            table = table.repartition(min(n_cores, n_worthwhile), key)
         self._packed = _pack(table, features, extras).persist()
         self._n_tasks = self._packed.rdd.getNumPartitions()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.jobs.serving import ServingTable
-from basketlens.operators import descriptions, order_types
+from basketlens.operators import order_types, shoppers
 from basketlens.plans.inputs import output_folder, output_store, typed_baskets
 from basketlens.schema import ORDER_TYPE_LABELS
 from basketlens.settings import FeatureSettings
@@ -39,6 +39,11 @@ def order_type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_types.transitions(typed_baskets(spark, data_dir))
 
 
+def next_order_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of every known next order, also for shoppers too new to have a profile."""
+    return shoppers.next_order_labels(typed_baskets(spark, data_dir))
+
+
 def _published(spark: SparkSession, data_dir: str, output: str | None) -> ServingTable:
     table = ServingTable(spark, output_folder(spark, output))
     table.publish(order_types.summarize(typed_baskets(spark, data_dir), FeatureSettings().summary))
@@ -59,11 +64,6 @@ def apply_descriptions(spark: SparkSession, data_dir: str, output: str | None =
     return table.read().select("label", "description", "edit_id")
 
 
-def refused_description_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The description files that would be refused, each with its first faulty edit and the reason."""
-    return descriptions.refused_files(read_table(spark, data_dir, "description_edits"))
-
-
 def order_type_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish and describe the order types, and put each into the words shown beside a prediction."""
     table = _published(spark, data_dir, output)

@@ -1,6 +1,3 @@
--- The 51 features with the type of the user's earliest complete train order.
--- uses: shopper_features, typed_baskets
-SELECT shopper_features.* EXCLUDE (n_orders), label
-FROM shopper_features JOIN typed_baskets USING (user_id)
-WHERE eval_set = 'train'
-QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY order_number, order_id) = 1
+-- The 51 features with the type of the user's next order.
+-- uses: shopper_features, next_order_label
+SELECT * EXCLUDE (n_orders) FROM shopper_features JOIN next_order_label USING (user_id)

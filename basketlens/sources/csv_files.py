@@ -13,7 +13,8 @@ _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    # Spark's own spelling, 'Infinity', is always understood as well.
+    # Python's spellings. Spark's own, 'NaN' and 'Infinity', are always understood as well.
+    "nanValue": "nan",
     "positiveInf": "inf",
     "negativeInf": "-inf",
 }

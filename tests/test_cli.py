@@ -71,6 +71,8 @@ def test_from_tables_to_described_forecasts(spark, small_dir, tmp_path, output):
     assert restored.number > made.number
     for name in ("shoppers", "factors"):
         assert as_tuples(restored.read(name)) == as_tuples(made.read(name))
+    command("publish", tmp_path / "files" / "order_types.csv")
+    assert as_tuples(workspace.serving.read()) == [(*row, None, None) for row in as_tuples(made.read("order_types"))]
 
 
 def test_a_named_stage_runs_alone(spark, small_dir, tmp_path, output):

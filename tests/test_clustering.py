@@ -57,9 +57,10 @@ def test_kmeans_finds_rare_rows_that_the_sample_misses(spark, monkeypatch):
 def test_partial_sums_merge_in_stages_when_there_are_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 10)
+    monkeypatch.setattr(blocks, "_SPREAD_BELOW_ROWS_PER_CORE", 0)
     points = np.random.default_rng(2).normal(size=(500, 2))
     rows, axes = points_table(spark, points)
-    with FeatureBlocks(rows, "order_id", axes) as data:
+    with FeatureBlocks(rows.repartition(9), "order_id", axes) as data:
         [(n_rows, total)] = data.sum([lambda block: (len(block.rows), block.rows.sum(axis=0))])
     assert n_rows == 500
     np.testing.assert_allclose(total, points.sum(axis=0))

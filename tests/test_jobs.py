@@ -128,3 +128,4 @@ def test_a_run_resumes_after_a_half_finished_stage(spark, awkward_dir, tmp_path,
 
     run.run("publish")
     assert run.finished_stages() == STAGES[:3]
+    assert replace(run, delivery=str(tmp_path / "next week")).finished_stages() == ()

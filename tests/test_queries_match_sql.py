@@ -50,7 +50,7 @@ QUERY_BY_STATEMENT = {
     "order_type_transitions": order_types.order_type_transitions,
     "order_type_summary": order_types.publish_order_types,
     "label_descriptions": order_types.apply_descriptions,
-    "refused_description_files": order_types.refused_description_files,
+    "next_order_label": order_types.next_order_label,
     "order_type_report": order_types.order_type_report,
     "panel_predictions": scoring.predict_panel,
     "classification_metrics": scoring.classification_metrics,
