@@ -36,26 +36,19 @@ def generate_features(sales: Sales, output: str, settings: FeatureSettings = Fea
 
     The lines are scanned twice, for popularity and for the tallies. All else reads one row per order.
     """
-    store = Store(sales.lines.sparkSession, output)
-    with materialized(baskets.tally_orders(sales, settings.baskets)) as tallied, store.new_version() as version:
-        complete = baskets.complete_baskets(tallied, settings.baskets)
-        scaling = Scaling.identity(BASKET_FEATURES)
-        if settings.clustering.standardize:
-            scaling = Scaling.fit(complete, BASKET_FEATURES)
-        prepared = scaling.apply(complete, into=SCALED_BASKET_FEATURES)
-        clustered = cluster(prepared, SCALED_BASKET_FEATURES, settings.clustering)
-        labelled = version.write("baskets", clustered.select(*BASKET_COLUMNS, "label"))
-
-        def write_profiles_and_factors() -> None:
-            features = shoppers.shopper_features(tallied, settings.baskets, settings.history_only)
-            profiles = version.write("profiles", features)
-            training = shoppers.scorable(version.write("shoppers", shoppers.training_profiles(profiles, labelled)))
-            version.write("factors", factor_loadings(training, SHOPPER_FEATURES, settings.n_factors))
-
+    spark = sales.lines.sparkSession
+    with (
+        materialized(baskets.tally_orders(sales, settings.baskets)) as tallied,
+        Store(spark, output).new_version() as version,
+    ):
+        features = shoppers.shopper_features(tallied, settings.baskets, settings.history_only)
+        (labelled, scaling), profiles = run_side_by_side(
+            spark, [lambda: _write_baskets(version, tallied, settings), lambda: version.write("profiles", features)]
+        )
         *_, report = run_side_by_side(
-            store.spark,
+            spark,
             [
-                write_profiles_and_factors,
+                lambda: _write_shoppers_and_factors(version, profiles, labelled, settings.n_factors),
                 lambda: version.write("order_types", order_types.summarize(labelled, settings.summary)),
                 lambda: version.write("report", _report(tallied, scaling.apply(labelled))).first(),
             ],
@@ -73,6 +66,21 @@ def export_feature_files(features: Version, folder: str) -> None:
     write_csv(small_table(features.spark, loadings, columns).coalesce(1), f"{folder}/factors.csv")
 
 
+def _write_baskets(version: Version, tallied: DataFrame, settings: FeatureSettings) -> tuple[DataFrame, Scaling]:
+    """Store the complete baskets with their labels, and return them with the scaling they were clustered by."""
+    complete = baskets.complete_baskets(tallied, settings.baskets)
+    standardize = settings.clustering.standardize
+    scaling = Scaling.fit(complete, BASKET_FEATURES) if standardize else Scaling.identity(BASKET_FEATURES)
+    prepared = scaling.apply(complete, into=SCALED_BASKET_FEATURES)
+    clustered = cluster(prepared, SCALED_BASKET_FEATURES, settings.clustering)
+    return version.write("baskets", clustered.select(*BASKET_COLUMNS, "label")), scaling
+
+
+def _write_shoppers_and_factors(version: Version, profiles: DataFrame, labelled: DataFrame, n_factors: int) -> None:
+    training = version.write("shoppers", shoppers.training_profiles(profiles, labelled))
+    version.write("factors", factor_loadings(shoppers.scorable(training), SHOPPER_FEATURES, n_factors))
+
+
 def _report(tallied: DataFrame, scaled: DataFrame) -> DataFrame:
     n_baskets = tallied.agg(F.count("*")).scalar()
     sizes = scaled.groupBy("label").count().agg(F.expr("sort_array(collect_list(count), false)")).scalar()

@@ -24,7 +24,8 @@ from basketlens.functions.numeric import double_array, unit_hash
 ROWS_PER_BLOCK = 2_048
 # Partial results are merged on the executors, this many at a time, until at most this many are left.
 FAN_IN = 32
-# With fewer rows per core than this, a table's files are too few to keep all cores busy.
+# With fewer rows per core than this, a table's files are too few to keep all cores busy. It is then spread
+# over as many cores as get enough values each to be worth a task.
 _SPREAD_BELOW_ROWS_PER_CORE = 250_000
 _MIN_VALUES_PER_TASK = 125_000
 

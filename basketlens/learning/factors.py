@@ -93,7 +93,7 @@ class Moments:
         """Pearson correlations; 0 wherever one of the two features is constant."""
         covariance = self.standardized().covariance()
         np.fill_diagonal(covariance, np.diag(covariance) > 0)
-        return covariance.clip(-1, 1) + 0.0
+        return covariance.clip(-1, 1)
 
 
 def principal_components(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
@@ -203,11 +203,16 @@ def _eigen(spread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Forming S'S would blur the small eigenvalues so much that noise decided when factor analysis stops.
     """
-    _, singular_values, axes = np.linalg.svd(spread, full_matrices=False)
+    try:
+        _, singular_values, axes = np.linalg.svd(spread, full_matrices=False)
+    except np.linalg.LinAlgError:
+        # LAPACK can give up on tightly clustered values. Reversed rows have the same answer by another path.
+        _, singular_values, axes = np.linalg.svd(spread[::-1], full_matrices=False)
     return np.square(singular_values), axes
 
 
 def _orient(rows: np.ndarray) -> np.ndarray:
     """Flip rows so that the entry of largest magnitude is positive; of equals, the first."""
     leading = np.abs(rows).round(12).argmax(axis=1, keepdims=True)
-    return np.where(np.take_along_axis(rows, leading, axis=1) < 0, -rows, rows) + 0.0
+    flipped = np.where(np.take_along_axis(rows, leading, axis=1) < 0, -rows, rows)
+    return np.where(flipped == 0, 0.0, flipped)
