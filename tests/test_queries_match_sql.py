@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its statement does, on sample and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from basketlens.plans import (
@@ -14,7 +16,8 @@ from basketlens.plans import (
     shoppers,
     training,
 )
-from tests.support import assert_matches_sql
+from basketlens.plans.sql import statement
+from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 QUERY_BY_STATEMENT = {
     "dataset_census": audits.dataset_census,
@@ -79,9 +82,23 @@ JOINS_LARGE_TABLES = [
 ]
 
 
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
+def started(spark, request):
+    """A folder of tables, and the selected queries running on it a few at a time, as each leaves cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item.callspec.params["name"] for item in request.session.items if "started" in item.fixturenames]
+
+    def run(name):
+        return QUERY_BY_STATEMENT[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield folder, {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+
+
 @pytest.mark.parametrize("name", QUERY_BY_STATEMENT)
-def test_query_matches_its_statement(spark, any_dir, name):
-    assert_matches_sql(QUERY_BY_STATEMENT[name](spark, any_dir), any_dir, name)
+def test_query_matches_its_statement(started, name):
+    folder, results = started
+    assert_same_rows(results[name].result(), run_sql(folder, statement(name)))
 
 
 @pytest.mark.parametrize("name", JOINS_LARGE_TABLES)
