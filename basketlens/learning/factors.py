@@ -119,7 +119,9 @@ def factor_analysis(
         log_likelihood = -moments.n_rows / 2 * (np.log(kept).sum() + rest.sum() + np.log(noise).sum())
         if log_likelihood - reached < MIN_GAIN:
             break
-        noise, reached = (variances - np.square(loadings).sum(axis=0)).clip(min=VARIANCE_FLOOR), log_likelihood
+        # The variance less the squared loadings, as a sum: the difference would lose all digits near the floor.
+        unexplained = noise * (np.concatenate([kept.clip(max=1), rest]) @ np.square(axes))
+        noise, reached = unexplained.clip(min=VARIANCE_FLOOR), log_likelihood
     return _orient(loadings * (variances > 0)), noise
 
 

@@ -85,7 +85,10 @@ def factor_analysis(rows, n_factors, max_iterations=1000):
         likelihood = -len(rows) / 2 * (np.log(top).sum() + rest.sum() + np.log(noise).sum())
         if likelihood - best < 0.01:
             break
-        noise, best = np.maximum(rows.var(axis=0) - (loadings**2).sum(axis=0), 1e-12), likelihood
+        # The textbook difference is too imprecise to iterate on near the floor, so it only checks this sum.
+        left_over = noise * (np.r_[np.minimum(top, 1), rest] @ axes**2)
+        assert np.abs((centred**2).sum(axis=0) - (loadings**2).sum(axis=0) - left_over).max() < 1e-9
+        noise, best = np.maximum(left_over, 1e-12), likelihood
     signs = [np.sign(factor[np.abs(factor).argmax()]) for factor in loadings]
     return loadings * np.reshape(signs, (-1, 1)), noise
 
