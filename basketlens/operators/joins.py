@@ -33,11 +33,21 @@ def lookup(
     A dimension that is costly to compute can name a table to be measured in its place.
     ``bounded_by`` must have at least as many rows, and all of the dimension's text and arrays.
     """
-    if _measure_bytes(dimension.schema, dimension if bounded_by is None else bounded_by) <= BROADCAST_BYTES:
+    if fits_broadcast(dimension, bounded_by):
         return facts.join(F.broadcast(dimension), list(on), how)
     return salted_join(facts, dimension, on, how)
 
 
+def fits_broadcast(table: DataFrame, bounded_by: DataFrame | None = None) -> bool:
+    """Measure whether a table is small enough to send to every executor."""
+    return _measure_bytes(table.schema, table if bounded_by is None else bounded_by) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """One side of a join without hot keys, marked for broadcast if it measures small enough."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def salted_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join that spreads each hot key of ``facts`` over several tasks."""
     facts, dimension, keys = salt_hot_keys(facts, dimension, on, HOT_KEY_ROWS)
@@ -83,10 +93,17 @@ def _hot_keys(facts: DataFrame, key: Column, rows_per_part: int) -> list[tuple[i
 
 def _measure_bytes(schema: T.StructType, table: DataFrame) -> int:
     """The uncompressed size of the table's rows under the schema."""
-    row_bytes = F.lit(_FIELD_BYTES * (len(schema) + 1)).cast("long")
-    for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, T.ArrayType):
-            row_bytes += F.zeroifnull(F.array_size(field.name)) * _FIELD_BYTES
+    row_bytes = sum((_value_bytes(F.col(field.name), field.dataType) for field in schema), F.lit(_FIELD_BYTES))
     return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    slot = F.lit(_FIELD_BYTES).cast("long")
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, T.StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, T.ArrayType):
+        total = F.aggregate(value, slot, lambda so_far, element: so_far + _value_bytes(element, kind.elementType))
+        return F.coalesce(total, slot)
+    return slot

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,10 +52,17 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(table: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but gives the space back on leaving the block, as a long-running job must."""
-    folder = _new_folder(table.sparkSession)
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``materialize``, whose tables give their space back on leaving the block."""
+    folder = _new_folder(spark)
     try:
-        yield write_and_read(table, f"{folder.uri}/table")
+        yield lambda table: write_and_read(table, f"{folder.uri}/{uuid.uuid4().hex}")
     finally:
         folder.remove()
+
+
+@contextmanager
+def materialized(table: DataFrame) -> Iterator[DataFrame]:
+    """One table that is stored for the length of a block."""
+    with scratch_tables(table.sparkSession) as store:
+        yield store(table)
