@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basketlens.functions.matrices import map_rows
+from basketlens.functions.matrices import map_rows, row_products
 from basketlens.functions.numeric import double_array, sql_double
 
 # Spark puts a stage's arithmetic into one method, and with more terms than this the JVM finds that method
@@ -37,8 +37,7 @@ class LinearMap:
         return LinearMap(self.inputs, weights, following._apply(self.offsets[None])[0])
 
     def _apply(self, rows: np.ndarray) -> np.ndarray:
-        # Unlike BLAS, einsum sums every row and every output in the same order, so ties stay exact.
-        return np.einsum("ni,oi->no", rows, self.weights) + self.offsets
+        return row_products(rows, self.weights) + self.offsets
 
     def _sum(self, weights: np.ndarray, offset: float) -> str:
         terms = [f"{sql_double(weight)} * `{name}`" for name, weight in zip(self.inputs, weights) if weight]

@@ -21,6 +21,14 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(starts, matrix.ravel())
 
 
+def row_products(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``rows @ weights.T`` with every sum taken in the same order.
+
+    With BLAS the rounding depends on the other rows of the batch, and so would the winner of a near tie.
+    """
+    return np.einsum("ni,oi->no", np.ascontiguousarray(rows), np.ascontiguousarray(weights))
+
+
 def map_rows(arrays: Column, function: Callable[[np.ndarray], np.ndarray], element_type: str) -> Column:
     """Apply a matrix-to-matrix function to an array column, giving another array column."""
 

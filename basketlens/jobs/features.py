@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.learning.cluster_scores import calinski_harabasz
-from basketlens.learning.clustering import cluster
+from basketlens.learning.clustering import scale_and_cluster
 from basketlens.learning.factors import factor_loadings, loading_matrix
 from basketlens.operators import baskets, order_types, shoppers
 from basketlens.operators.scaling import Scaling
-from basketlens.schema import BASKET_COLUMNS, BASKET_FEATURES, SCALED_BASKET_FEATURES, SHOPPER_FEATURES
+from basketlens.schema import SHOPPER_FEATURES
 from basketlens.session import run_side_by_side
-from basketlens.settings import FeatureSettings
+from basketlens.settings import FactorSettings, FeatureSettings
 from basketlens.sources.csv_files import write_csv
 from basketlens.sources.scratch import materialized
 from basketlens.sources.small import small_table
@@ -48,9 +48,9 @@ def generate_features(sales: Sales, output: str, settings: FeatureSettings = Fea
         *_, report = run_side_by_side(
             spark,
             [
-                lambda: _write_shoppers_and_factors(version, profiles, labelled, settings.n_factors),
+                lambda: _write_shoppers_and_factors(version, profiles, labelled, settings.factors),
                 lambda: version.write("order_types", order_types.summarize(labelled, settings.summary)),
-                lambda: version.write("report", _report(tallied, scaling.apply(labelled))).first(),
+                lambda: version.write("report", _report(tallied, labelled, scaling)).first(),
             ],
         )
     logger.info("Features are in %s: %s", version.folder, report.asDict())
@@ -68,25 +68,23 @@ def export_feature_files(features: Version, folder: str) -> None:
 
 def _write_baskets(version: Version, tallied: DataFrame, settings: FeatureSettings) -> tuple[DataFrame, Scaling]:
     """Store the complete baskets with their labels, and return them with the scaling they were clustered by."""
-    complete = baskets.complete_baskets(tallied, settings.baskets)
-    standardize = settings.clustering.standardize
-    scaling = Scaling.fit(complete, BASKET_FEATURES) if standardize else Scaling.identity(BASKET_FEATURES)
-    prepared = scaling.apply(complete, into=SCALED_BASKET_FEATURES)
-    clustered = cluster(prepared, SCALED_BASKET_FEATURES, settings.clustering)
-    return version.write("baskets", clustered.select(*BASKET_COLUMNS, "label")), scaling
+    labelled, scaling = scale_and_cluster(baskets.complete_baskets(tallied, settings.baskets), settings.clustering)
+    return version.write("baskets", labelled), scaling
 
 
-def _write_shoppers_and_factors(version: Version, profiles: DataFrame, labelled: DataFrame, n_factors: int) -> None:
+def _write_shoppers_and_factors(
+    version: Version, profiles: DataFrame, labelled: DataFrame, settings: FactorSettings
+) -> None:
     training = version.write("shoppers", shoppers.training_profiles(profiles, labelled))
-    version.write("factors", factor_loadings(shoppers.scorable(training), SHOPPER_FEATURES, n_factors))
+    version.write("factors", factor_loadings(shoppers.scorable(training), settings))
 
 
-def _report(tallied: DataFrame, scaled: DataFrame) -> DataFrame:
+def _report(tallied: DataFrame, labelled: DataFrame, scaling: Scaling) -> DataFrame:
     n_baskets = tallied.agg(F.count("*")).scalar()
-    sizes = scaled.groupBy("label").count().agg(F.expr("sort_array(collect_list(count), false)")).scalar()
-    return calinski_harabasz(scaled, BASKET_FEATURES).select(
-        F.col("n_rows").alias("n_baskets"),
-        (n_baskets - F.col("n_rows")).alias("n_dropped"),
+    sizes = labelled.groupBy("label").count().agg(F.expr("sort_array(collect_list(count), false)")).scalar()
+    return calinski_harabasz(scaling.apply(labelled), scaling.columns).select(
+        F.zeroifnull("n_rows").alias("n_baskets"),
+        (n_baskets - F.zeroifnull("n_rows")).alias("n_dropped"),
         sizes.alias("cluster_sizes"),
         F.col("score").alias("calinski_harabasz"),
     )

@@ -17,15 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.learning.blocks import Block, NothingToFit, reduce_blocks
+from basketlens.settings import FactorSettings
 from basketlens.sources.small import collect_at_most, small_table
 
 # The features are linearly dependent, so some variances would otherwise reach 0.
 VARIANCE_FLOOR = 1e-12
 # Principal components with less variance than this are those dependencies, and aren't reported.
 MIN_COMPONENT_VARIANCE = 1e-9
-# Factor analysis stops when the total log-likelihood gains less than this.
-MIN_GAIN = 0.01
-MAX_ITERATIONS = 1_000
 MAX_ITERATIONS_IN_VALIDATION = 2_500
 # A deviation this small beside the mean is rounding error on a constant.
 _CONSTANT_BELOW = 1e-12
@@ -103,7 +101,10 @@ def principal_components(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
 
 
 def factor_analysis(
-    moments: Moments, n_factors: int, max_iterations: int = MAX_ITERATIONS
+    moments: Moments,
+    n_factors: int,
+    max_iterations: int = FactorSettings.max_iterations,
+    tolerance: float = FactorSettings.tolerance,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Unrotated maximum-likelihood loadings, a row per factor, and each feature's noise variance.
 
@@ -117,7 +118,7 @@ def factor_analysis(
         kept, rest = strengths[:n_factors].clip(min=VARIANCE_FLOOR), strengths[n_factors:]
         loadings = np.sqrt((kept - 1).clip(min=0))[:, None] * axes[:n_factors] * scale
         log_likelihood = -moments.n_rows / 2 * (np.log(kept).sum() + rest.sum() + np.log(noise).sum())
-        if log_likelihood - reached < MIN_GAIN:
+        if log_likelihood - reached < tolerance:
             break
         # The variance less the squared loadings, as a sum: the difference would lose all digits near the floor.
         unexplained = noise * (np.concatenate([kept.clip(max=1), rest]) @ np.square(axes))
@@ -125,10 +126,12 @@ def factor_analysis(
     return _orient(loadings * (variances > 0)), noise
 
 
-def factor_loadings(table: DataFrame, features: Sequence[str], n_factors: int) -> DataFrame:
+def factor_loadings(table: DataFrame, settings: FactorSettings = FactorSettings()) -> DataFrame:
     """The ``loading`` of each standardized ``feature`` on each ``factor``, numbered from 1 by falling strength."""
+    features = settings.columns
     try:
-        loadings, _ = factor_analysis(Moments.of(table, features).standardized(), n_factors)
+        moments = Moments.of(table, features).standardized()
+        loadings, _ = factor_analysis(moments, settings.n_factors, settings.max_iterations, settings.tolerance)
     except NothingToFit:
         loadings = np.zeros((0, len(features)))
     rows = [(factor + 1, features[feature], value) for (factor, feature), value in np.ndenumerate(loadings)]

@@ -40,7 +40,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_loadings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compress the 51 features to four factors, and store their loadings."""
-    loadings = factors.factor_loadings(usable_profiles(spark, data_dir), SHOPPER_FEATURES, len(FACTORS))
+    loadings = factors.factor_loadings(usable_profiles(spark, data_dir))
     return output_store(spark, output).replace("factors", loadings)
 
 

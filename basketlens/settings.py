@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields, is_dataclass, replace
 from typing import Any
 
-from basketlens.schema import GAP, SHARES, SIZE_CLASSES
+from basketlens.schema import BASKET_FEATURES, GAP, SHARES, SHOPPER_FEATURES, SIZE_CLASSES
 
 SEED = 903
 
@@ -17,6 +17,11 @@ def _default_summary() -> dict[str, str]:
     return dict.fromkeys(SHARES, "mean") | dict.fromkeys(timing_and_size, "mode")
 
 
+def _check_columns(chosen: Sequence[str], known: Sequence[str]) -> None:
+    if not chosen or len(set(chosen) & set(known)) < len(chosen):
+        raise ValueError(f"columns needs different names out of {', '.join(known)}, not {list(chosen)}")
+
+
 @dataclass(frozen=True)
 class BasketSettings:
     """How order lines become baskets.
@@ -35,20 +40,66 @@ class BasketSettings:
             raise ValueError(f"size_limits needs one rising limit for each of {SIZE_CLASSES}, not {limits}")
 
 
+@dataclass(frozen=True)
+class Stopping:
+    """An iterative fit ends after ``max_iterations``, or once an iteration changes less than ``tolerance``."""
+
+    max_iterations: int
+    tolerance: float
+
+    def __post_init__(self) -> None:
+        if self.max_iterations < 1 or self.tolerance < 0:
+            raise ValueError(f"A fit needs at least one iteration and a tolerance of at least 0, not {self}")
+
+
+# K-means measures the share of rows that change cluster, and a mixture the gain in mean log-likelihood.
+KMEANS_STOPPING = Stopping(max_iterations=300, tolerance=0.002)
+MIXTURE_STOPPING = Stopping(max_iterations=100, tolerance=0.001)
+
+
 @dataclass(frozen=True)
 class ClusterSettings:
-    """How baskets become order types. Without ``k``, 'gmm' finds six types and 'kmeans' eight."""
+    """How baskets become order types, by their numeric ``columns``.
+
+    Without ``k``, 'gmm' finds six types and 'kmeans' eight. ``max_iterations`` and ``tolerance`` default
+    to the method's own as well.
+    """
 
     method: str = "gmm"
     k: int | None = None
     covariance_type: str = "full"
+    columns: tuple[str, ...] = BASKET_FEATURES
     standardize: bool = True
     seed: int = SEED
+    max_iterations: int | None = None
+    tolerance: float | None = None
+
+    def __post_init__(self) -> None:
+        _check_columns(self.columns, (*BASKET_FEATURES, "order_number", "order_dow", "order_hour_of_day", GAP))
 
     @property
     def n_types(self) -> int:
         return self.k or (6 if self.method == "gmm" else 8)
 
+    @property
+    def stopping(self) -> Stopping:
+        given = {"max_iterations": self.max_iterations, "tolerance": self.tolerance}
+        usual = MIXTURE_STOPPING if self.method == "gmm" else KMEANS_STOPPING
+        return replace(usual, **{name: value for name, value in given.items() if value is not None})
+
+
+@dataclass(frozen=True)
+class FactorSettings:
+    """The factor analysis of the shoppers' ``columns``. ``tolerance`` is a gain in total log-likelihood."""
+
+    n_factors: int = 4
+    columns: tuple[str, ...] = SHOPPER_FEATURES
+    max_iterations: int = 1_000
+    tolerance: float = 0.01
+
+    def __post_init__(self) -> None:
+        _check_columns(self.columns, SHOPPER_FEATURES)
+
 
 @dataclass(frozen=True)
 class FeatureSettings:
@@ -62,7 +113,11 @@ class FeatureSettings:
     clustering: ClusterSettings = ClusterSettings()
     summary: Mapping[str, str] = field(default_factory=_default_summary)
     history_only: bool = False
-    n_factors: int = 4
+    factors: FactorSettings = FactorSettings()
+
+    def __post_init__(self) -> None:
+        if self.baskets.keep_first_orders and GAP in self.clustering.columns:
+            raise ValueError(f"First orders have no {GAP}, so they can't be kept and clustered by it")
 
 
 @dataclass(frozen=True)
@@ -120,6 +175,11 @@ class Settings:
         return _override(cls(), tomllib.loads(text))
 
 
+def clustering_runs(text: str) -> dict[str, ClusterSettings]:
+    """Named clusterings from a TOML document with one table of ``ClusterSettings`` for each."""
+    return {name: _override(ClusterSettings(), values) for name, values in tomllib.loads(text).items()}
+
+
 def _override(defaults: Any, values: Mapping[str, Any]) -> Any:
     unknown = sorted(values.keys() - {known.name for known in fields(defaults)})
     if unknown:

@@ -1,5 +1,8 @@
 """K-means, mixtures and their scores, against textbook versions and planted clusters."""
 
+from dataclasses import replace
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -8,6 +11,7 @@ from basketlens.learning.blocks import FeatureBlocks
 from basketlens.plans import clustering as plans
 from basketlens.plans.inputs import saved
 from basketlens.schema import BASKET_FEATURES
+from basketlens.session import run_side_by_side
 from basketlens.settings import ClusterSettings
 from basketlens.sources.store import Store
 from basketlens.sources.weights import all_revisions
@@ -47,11 +51,51 @@ def test_fewer_distinct_rows_than_clusters_leave_no_gaps(spark, method):
     assert list(indexed(labelled, "order_id").label) == [1] * 5 + [2] * 2
 
 
-def test_kmeans_finds_rare_rows_that_the_sample_misses(spark, monkeypatch):
+@pytest.mark.parametrize("batch_rows, n_partitions", [(1, 1), (3, 2), (3, 7)])
+def test_mixture_labels_do_not_depend_on_batches_or_partitions(
+    spark, with_options, monkeypatch, batch_rows, n_partitions
+):
+    with_options({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    monkeypatch.setattr(blocks, "_SPREAD_BELOW_ROWS_PER_CORE", 0)
+    rows, axes = points_table(spark, np.repeat([[0.1, 0.0], [0.7, 3.0]], [5, 2], axis=0))
+    result = indexed(clustering.cluster(rows.repartition(n_partitions), axes, ClusterSettings("gmm")), "order_id")
+    assert list(result.label) == [1] * 5 + [2] * 2 and set(result.probability) == {1}
+
+
+@pytest.mark.parametrize("method", ["kmeans", "gmm"])
+def test_rare_rows_are_found_although_the_sample_misses_them(spark, monkeypatch, method):
     monkeypatch.setattr(kmeans, "SEEDING_ROWS", 20)
-    rows, axes = points_table(spark, np.vstack([np.zeros((2_000, 3)), np.eye(3)]))
-    labelled = clustering.cluster(rows, axes, ClusterSettings("kmeans", k=4))
-    assert sorted(labelled.toPandas().label.value_counts()) == [1, 1, 1, 2_000]
+    points = np.vstack([np.zeros((2_000, 3)), np.eye(3)])
+    rows, axes = points_table(spark, points)
+    labels = indexed(clustering.cluster(rows, axes, ClusterSettings(method, k=4)), "order_id").label
+    assert sorted(labels.value_counts()) == [1, 1, 1, 2_000]
+    found, single = (
+        brute_force.log_likelihood(points, *brute_force.mixture_of(points, memberships, "full"))
+        for memberships in (brute_force.one_hot(labels.to_numpy()), np.ones((len(points), 1)))
+    )
+    assert found > single
+
+
+def test_a_mixture_keeps_its_density_when_written_with_more_components():
+    mixture = mixtures.Mixture("full", np.array([0.7, 0.3]), np.eye(2), np.stack([np.eye(2)] * 2))
+    written, block = mixture.written_with(5), blocks.Block(np.random.default_rng(4).normal(size=(9, 2)))
+    assert len(written.weights) == 5 and written.weights.sum() == pytest.approx(1)
+    np.testing.assert_allclose(written.posterior(block)[1], mixture.posterior(block)[1])
+
+
+@pytest.mark.parametrize("method", ["kmeans", "gmm"])
+def test_every_clustering_option_takes_effect(spark, method):
+    points = np.random.default_rng(5).gamma(2, size=(400, 3)) * [1, 1, 5]
+    rows = points_table(spark, points)[0].toDF("order_id", "veg", "meat", "fish")
+    usual = ClusterSettings(method, k=4, columns=("veg", "meat", "fish"), max_iterations=4)
+    changes = [{"columns": ("veg",)}, {"standardize": False}, {"k": 3}, {"seed": 1}, {"max_iterations": 1}]
+    changes += [{"tolerance": 1.0}] + [{"covariance_type": "spherical"}] * (method == "gmm")
+
+    def labels(change):
+        return list(indexed(clustering.scale_and_cluster(rows, replace(usual, **change))[0], "order_id").label)
+
+    unchanged, *changed = run_side_by_side(spark, [partial(labels, change) for change in [{}, *changes]])
+    assert [change for change, found in zip(changes, changed) if found == unchanged] == []
 
 
 def test_partial_sums_merge_in_stages_when_there_are_many_tasks(spark, monkeypatch):
