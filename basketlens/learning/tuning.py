@@ -11,9 +11,9 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
-from basketlens.learning import forest
 from basketlens.learning.blocks import FeatureBlocks, Fit, Kernel, fit_together
 from basketlens.learning.classifiers import TrainingSet
+from basketlens.learning.forest import grow_forest
 from basketlens.learning.linear import Objective, log_loss
 from basketlens.operators.splits import stratified_folds
 from basketlens.session import run_side_by_side
@@ -54,9 +54,9 @@ def logistic_accuracies(training: TrainingSet, seed: int, n_folds: int = 5) -> l
     return np.mean(hits / np.maximum(sizes, 1), axis=0, where=sizes > 0).tolist()
 
 
-def draw_forests(n_candidates: int, seed: int) -> list[ForestSettings]:
-    """Different settings, drawn evenly from the grid."""
-    grid = [ForestSettings(**dict(zip(FOREST_GRID, values))) for values in product(*FOREST_GRID.values())]
+def draw_forests(n_candidates: int, seed: int, base: ForestSettings = ForestSettings()) -> list[ForestSettings]:
+    """Different settings, drawn evenly from the grid. What the grid leaves open is as in ``base``."""
+    grid = [replace(base, **dict(zip(FOREST_GRID, values))) for values in product(*FOREST_GRID.values())]
     return [grid[index] for index in np.random.default_rng(seed).choice(len(grid), n_candidates, replace=False)]
 
 
@@ -66,24 +66,21 @@ def forest_accuracies(
     """Each candidate's mean held-out accuracy.
 
     A forest with fewer trees, less depth or larger splits is a part of a more generous one. So each fold
-    grows one forest per leaf size and way of sampling, and reads all such candidates off it.
+    grows one forest for all candidates that differ in nothing else, and reads them off it.
     """
-    features = training.features
-    edges = forest.find_bin_edges(training.rows, features)
-    has_crown = training.rows.count() > forest.ROWS_PER_TASK
     kin = defaultdict(list)
     for candidate in candidates:
-        # Depth can't be cut back within a crown, so large tables need one forest per depth as well.
-        kin[candidate.min_leaf_rows, candidate.bootstrap, has_crown and candidate.max_depth].append(candidate)
+        kin[replace(candidate, n_trees=1, max_depth=None, min_split_rows=2)].append(candidate)
 
     with materialized(stratified_folds(training.rows, n_folds, seed)) as folded:
 
         def validate(variants: list[ForestSettings], fold: int) -> dict[ForestSettings, float]:
             kept, held_out = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
-            grown = forest.grow_forest(kept, features, edges, len(training.labels), _enclosing(variants), seed)
-            choices = grown.choices(held_out, ["user_id"], variants).join(held_out, "user_id")
-            accuracies = choices.groupBy("variant").agg(F.expr("avg(int(choice = target))"))
-            return {variants[variant]: accuracy for variant, accuracy in accuracies.collect()}
+            grown = grow_forest(kept, training.features, len(training.labels), _enclosing(variants), seed)
+            with materialized(grown.table) as table:
+                chosen = replace(grown, table=table).choose_by_each(held_out, variants)
+            hits = [F.expr(f"avg(int(choices[{place}] = target))") for place in range(len(variants))]
+            return {one: share for one, share in zip(variants, chosen.agg(*hits).first()) if share is not None}
 
         trials = [partial(validate, variants, fold) for variants in kin.values() for fold in range(n_folds)]
         results = run_side_by_side(folded.sparkSession, trials, at_once=n_folds)

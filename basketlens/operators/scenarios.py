@@ -62,7 +62,7 @@ def label_requests(requests: DataFrame, loadings: np.ndarray, classifier: Revisi
 
 def predict(requests: DataFrame, loadings: np.ndarray, predictor: Predictor) -> DataFrame:
     """Each scenario's ``label`` under a model of any family, by way of its 51 features."""
-    predicted = predictor(scenario_features(requests, loadings), ["scenario_id"])
+    predicted = predictor(scenario_features(requests, loadings))
     return predicted.selectExpr("scenario_id", "prediction AS label")
 
 

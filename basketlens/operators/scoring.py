@@ -13,8 +13,8 @@ from basketlens.functions.numeric import STANDARD_RANGE, spread_array
 from basketlens.schema import FACTORS, SHOPPER_FEATURES
 from basketlens.sources.weights import Revision
 
-# Takes standardized profiles and the columns that identify a row, and replaces the features with a prediction.
-Predictor = Callable[[DataFrame, Sequence[str]], DataFrame]
+# Takes standardized profiles, and replaces their features with a prediction.
+Predictor = Callable[[DataFrame], DataFrame]
 
 
 def class_scores(classifier: Revision) -> LinearMap:
@@ -49,7 +49,7 @@ def classify_by_each(profiles: DataFrame, classifiers: Sequence[Revision]) -> Da
 
 def predictor(classifier: Revision) -> Predictor:
     """A saved classifier in the form that the forecast jobs take."""
-    return lambda profiles, _keys: classify(profiles, classifier)
+    return lambda profiles: classify(profiles, classifier)
 
 
 def is_out_of_range() -> Column:

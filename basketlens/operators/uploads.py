@@ -131,7 +131,7 @@ def predict(parsed: DataFrame, predictor: Predictor) -> DataFrame:
         .withColumn("values", F.expr(f"IF(rescaled, {standardized}, values)"))
         .select("upload_id", "uploaded_at", "row_no", "user_ref", "rescaled", *spread_array("values", SHOPPER_FEATURES))
     )
-    return predictor(profiles, ["upload_id", "row_no"]).withColumnRenamed("prediction", "label")
+    return predictor(profiles).withColumnRenamed("prediction", "label")
 
 
 def count_labels(predictions: DataFrame, by: str, labels: Sequence[int] = ORDER_TYPE_LABELS) -> DataFrame:

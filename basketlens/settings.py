@@ -122,13 +122,20 @@ class FeatureSettings:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A random forest. ``max_depth`` None grows each tree until no node can be split."""
+    """A random forest.
+
+    ``max_depth`` None grows each tree until no node can be split, and ``features_per_split`` None tries
+    the square root of their number. The trees learn from at most ``max_training_rows`` labelled rows,
+    which bounds the memory of a task and the size of the model. All rows are scored.
+    """
 
     n_trees: int = 683
     max_depth: int | None = 30
     min_split_rows: int = 2
     min_leaf_rows: int = 2
     bootstrap: bool = False
+    features_per_split: int | None = None
+    max_training_rows: int = 250_000
 
 
 @dataclass(frozen=True)
@@ -142,7 +149,12 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The training job. ``c`` is the inverse regularization strength of the two linear families."""
+    """The training job.
+
+    The two linear families have the inverse regularization strength ``c``. They stop after ``max_passes``,
+    or when a step promises less than ``tolerance`` of the objective. A label column with more than
+    ``max_labels`` values is taken for a mistake, as models grow with their number.
+    """
 
     family: str = "linear_svc"
     test_share: float = 0.25
@@ -152,6 +164,9 @@ class TrainingSettings:
     save_split: bool = False
     c: float = 1.0
     fit_intercept: bool = True
+    max_passes: int = 200
+    tolerance: float = 1e-7
+    max_labels: int = 1_000
     forest: ForestSettings = ForestSettings()
     boosting: BoostingSettings = BoostingSettings()
 

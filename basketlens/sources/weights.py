@@ -14,7 +14,9 @@ from basketlens.functions.numeric import is_finite
 from basketlens.schema import BASKET_FEATURES, FACTORS, SHOPPER_FEATURES, TABLES
 from basketlens.sources.small import collect_at_most, small_table
 
-MAX_COMPONENTS = 10_000
+# Saved models are loaded into memory. This Spark setting says how many of their components may be at once.
+MAX_COMPONENTS_SETTING = "spark.basketlens.maxSavedComponents"
+_DEFAULT_MAX_COMPONENTS = "100000"
 
 FEATURES_BY_KIND = {
     "centroids": BASKET_FEATURES,
@@ -53,7 +55,8 @@ def all_revisions(weights: DataFrame, kind: str) -> list[Revision]:
         .groupBy("revision", "component")
         .agg(F.collect_set(F.when(usable, F.struct("feature", "weight"))).alias("weights"))
     )
-    rows = sorted(collect_at_most(components, MAX_COMPONENTS, f"saved components of kind {kind!r}"))
+    limit = int(weights.sparkSession.conf.get(MAX_COMPONENTS_SETTING, _DEFAULT_MAX_COMPONENTS))
+    rows = sorted(collect_at_most(components, limit, f"components of kind {kind!r}; raise {MAX_COMPONENTS_SETTING}"))
     revisions = []
     for number, members in groupby(rows, key=lambda row: row.revision):
         saved = {row.component: dict(row.weights) for row in members}

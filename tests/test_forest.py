@@ -1,4 +1,4 @@
-"""The random forest: its splits, its distributed crown, and the smaller forests that it contains."""
+"""The random forest: its splits, its independence of task sizes, and the smaller forests that it contains."""
 
 from dataclasses import replace
 
@@ -6,8 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.learning import forest, subtrees, tuning
+from basketlens.learning import forest, trees, tuning
+from basketlens.learning.classifiers import TrainingSet
+from basketlens.operators.scaling import Scaling
+from basketlens.operators.splits import stratified_folds
 from basketlens.settings import ForestSettings
+from basketlens.sources import scratch
 from tests.support import indexed, points_table
 
 FULLY_GROWN = ForestSettings(n_trees=1, max_depth=None, min_leaf_rows=1)
@@ -18,43 +22,49 @@ def gini_purity(targets, weights):
     return (totals**2).sum() / totals.sum()
 
 
-def grow_on_one_feature(settings):
-    """With one feature there is nothing random about a tree."""
+def grow_one(settings, n_features):
     random = np.random.default_rng(9)
-    bins = random.integers(0, 100, (400, 1)).astype(np.int8)
+    bins = random.integers(0, 100, (400, n_features)).astype(np.int8)
     targets = (bins[:, 0] // 25 + (random.random(400) < 0.3)) % 3
-    weights = random.uniform(0.5, 2, (400, 1))
-    return bins, targets, weights[:, 0], subtrees.grow(bins, targets, weights, 3, 0, settings, random)
+    weights = random.integers(4, 17, 400) / 8
+    [(_, nodes)] = trees.each_tree(trees.grow([0], bins, targets, weights, 3, settings, seed=1))
+    return bins, targets, weights, nodes
 
 
-def test_every_node_takes_the_purest_allowed_cut():
-    bins, targets, weights, nodes = grow_on_one_feature(replace(FULLY_GROWN, min_leaf_rows=7))
-    nodes = nodes.to_pylist()
+@pytest.mark.parametrize("n_features", [1, 3])
+def test_every_node_takes_the_purest_allowed_cut(n_features):
+    settings = replace(FULLY_GROWN, min_leaf_rows=7, features_per_split=n_features)
+    bins, targets, weights, nodes = grow_one(settings, n_features)
 
     def check(node, members):
-        sides = [(members & (bins[:, 0] <= cut), members & (bins[:, 0] > cut)) for cut in range(subtrees.N_BINS)]
+        sides = {
+            (feature, cut): (members & (bins[:, feature] <= cut), members & (bins[:, feature] > cut))
+            for feature in range(n_features)
+            for cut in range(trees.N_BINS)
+        }
         purities = {
-            cut: sum(gini_purity(targets[side], weights[side]) for side in both)
-            for cut, both in enumerate(sides)
+            split: sum(gini_purity(targets[side], weights[side]) for side in both)
+            for split, both in sides.items()
             if min(side.sum() for side in both) >= 7
         }
-        assert node["n_rows"] == members.sum()
-        if node["feature"] < 0:
+        assert nodes["n_rows"][node] == members.sum()
+        if nodes["feature"][node] < 0:
             assert not purities or len(set(targets[members])) == 1
             return
-        assert purities[node["threshold"]] == pytest.approx(max(purities.values()))
-        for offset, side in enumerate(sides[node["threshold"]]):
-            check(nodes[node["left"] + offset], side)
+        split = (nodes["feature"][node], nodes["threshold"][node])
+        assert purities[split] == pytest.approx(max(purities.values()))
+        for offset, side in enumerate(sides[split]):
+            check(nodes["left"][node] + offset, side)
 
-    check(nodes[0], np.ones(len(bins), bool))
+    check(0, np.ones(len(bins), bool))
 
 
 @pytest.mark.parametrize("limit", [{"max_depth": 3}, {"min_split_rows": 40}])
 def test_cutting_a_tree_back_equals_growing_it_less(limit):
     limited = replace(FULLY_GROWN, **limit)
-    (bins, *_, large), (*_, small) = grow_on_one_feature(FULLY_GROWN), grow_on_one_feature(limited)
-    assert len(small) < len(large)
-    assert np.array_equal(subtrees.vote(large, 1, bins, limited), subtrees.vote(small, 1, bins, FULLY_GROWN))
+    (bins, *_, large), (*_, small) = grow_one(FULLY_GROWN, 9), grow_one(limited, 9)
+    assert len(small["feature"]) < len(large["feature"])
+    assert np.array_equal(trees.vote(large, bins, limited), trees.vote(small, bins, FULLY_GROWN))
 
 
 @pytest.fixture
@@ -66,36 +76,64 @@ def chessboard(spark):
     return rows.withColumns({"target": target, "weight": F.lit(1.0)}), axes
 
 
-@pytest.mark.parametrize("rows_per_task", [250, 100_000])
+@pytest.fixture
+def noisy(spark):
+    """Many features and barely separable classes, so that any change in the trees changes predictions."""
+    rows, axes = points_table(spark, np.random.default_rng(11).random((900, 20)), "user_id")
+    target = F.expr("int(x0 + x1 + user_id % 7 / 4) % 3")
+    return rows.withColumns({"target": target, "label": target, "weight": F.expr("x2 + 0.5")}), axes
+
+
 @pytest.mark.parametrize("bootstrap", [True, False])
-def test_the_forest_learns_with_or_without_a_crown(spark, chessboard, output, monkeypatch, rows_per_task, bootstrap):
-    monkeypatch.setattr(forest, "ROWS_PER_TASK", rows_per_task)
+def test_the_saved_forest_has_learned(spark, chessboard, output, bootstrap):
     rows, axes = chessboard
-    training, settings = rows.where("user_id >= 300"), ForestSettings(n_trees=12, bootstrap=bootstrap)
-    forest.grow_forest(training, axes, forest.find_bin_edges(training, axes), 2, settings, 1).save(spark, output)
-    grown = forest.Forest.load(spark, output)
-
-    assert bool(grown.crown) == (rows_per_task == 250)
-    assert grown.nodes.agg(F.max("n_rows")).first()[0] <= rows_per_task
-    result = indexed(grown.choose(rows, ["user_id"]), "user_id")
+    settings = ForestSettings(n_trees=12, bootstrap=bootstrap)
+    forest.grow_forest(rows.where("user_id >= 300"), axes, 2, settings, 1).save(spark, output)
+    result = indexed(forest.Forest.load(spark, output).choose(rows), "user_id")
     assert len(result) == 2_400 and set(result.choice[1_600:]) == {1}
     assert (result.choice == result.target)[:300].mean() > 0.9
 
 
-def test_the_crown_cuts_where_a_single_task_would(spark, monkeypatch):
-    points = np.random.default_rng(11).random((900, 3))
-    rows, _ = points_table(spark, points, "user_id")
-    rows = rows.selectExpr("user_id", "x0", "int(x0 * 3 + x1) % 3 AS target", "x2 + 0.5 AS weight")
-    edges, settings = forest.find_bin_edges(rows, ["x0"]), replace(FULLY_GROWN, max_depth=3)
+@pytest.mark.parametrize("bootstrap", [True, False])
+def test_predictions_do_not_depend_on_tasks_slices_or_partitions(noisy, monkeypatch, bootstrap):
+    rows, axes = noisy
     choices = []
-    for rows_per_task in (100, 10_000):
+    for rows_per_task, nodes_per_slice, n_partitions in ((100, 1_500, 5), (100_000, 1_000_000, 1)):
         monkeypatch.setattr(forest, "ROWS_PER_TASK", rows_per_task)
-        grown = forest.grow_forest(rows, ["x0"], edges, 3, settings, seed=1)
-        choices.append(list(indexed(grown.choose(rows, ["user_id"]), "user_id").choice))
+        monkeypatch.setattr(forest, "NODES_PER_SLICE", nodes_per_slice)
+        training = rows.where("user_id >= 300").repartition(n_partitions)
+        grown = forest.grow_forest(training, axes, 3, ForestSettings(n_trees=20, bootstrap=bootstrap), seed=1)
+        choices.append(list(indexed(grown.choose(rows), "user_id").choice))
     assert choices[0] == choices[1]
 
 
+def test_the_fit_takes_a_bounded_sample_and_scoring_shuffles_nothing(noisy, monkeypatch, capsys):
+    rows, axes = noisy
+    grown = forest.grow_forest(rows, axes, 3, ForestSettings(n_trees=3, max_training_rows=200), seed=1)
+    assert {tree.n_rows[0] for tree in grown.table.collect()} == {200}
+    write = scratch.write_and_read
+    monkeypatch.setattr(scratch, "write_and_read", lambda table, path: table.explain() or write(table, path))
+    chosen = grown.choose(rows)
+    chosen.explain()
+    plans = capsys.readouterr().out
+    assert chosen.count() == 900 and "ArrowEvalPython" in plans and "Exchange" not in plans
+
+
+def test_cross_validation_equals_growing_every_candidate_apart(noisy):
+    rows, axes = noisy
+    candidates = [ForestSettings(6, max_depth=3), ForestSettings(4, max_depth=None, min_split_rows=30)]
+    folded = stratified_folds(rows, 2, seed=1)
+
+    def accuracy(candidate, fold):
+        grown = forest.grow_forest(folded.where(f"fold != {fold}"), axes, 3, candidate, seed=1)
+        return grown.choose(folded.where(f"fold = {fold}")).selectExpr("avg(int(choice = target))").first()[0]
+
+    expected = [np.mean([accuracy(candidate, fold) for fold in range(2)]) for candidate in candidates]
+    training = TrainingSet(rows, Scaling.identity(axes), [0, 1, 2])
+    assert tuning.forest_accuracies(training, candidates, seed=1, n_folds=2) == pytest.approx(expected)
+
+
 def test_the_search_draws_different_settings_from_its_grid():
     drawn = tuning.draw_forests(50, seed=903)
     assert len(set(drawn)) == 50 and drawn == tuning.draw_forests(50, seed=903)
-    assert all(value in tuning.FOREST_GRID[name] for settings in drawn for name, value in vars(settings).items())
+    assert all(getattr(settings, name) in values for settings in drawn for name, values in tuning.FOREST_GRID.items())
