@@ -32,7 +32,7 @@ class AffinityTable:
             return False
         tallied = baskets.tally_running_shares(delivery.lines, delivery.catalogue)
         users = shoppers.tally_users(tallied.join(baskets.clean_orders(delivery.orders), "order_id"), _MEASURES)
-        if self.store.versions():
+        if not self.store.is_empty():
             both = self.store.read("tallies").unionByName(users)
             users = both.groupBy("user_id").agg(*tallies.add_tallies(_MEASURES))
         self.store.replace("tallies", users, tag=delivery_id)

@@ -58,7 +58,7 @@ def publish_order_types(spark: SparkSession, data_dir: str, output: str | None =
 def apply_descriptions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the hand-written descriptions to the serving table, which starts with six bare labels if new."""
     table = ServingTable(spark, output_folder(spark, output))
-    if not table.store.versions():
+    if table.store.is_empty():
         table.publish(small_table(spark, [(label,) for label in ORDER_TYPE_LABELS], "label int"))
     table.describe(read_table(spark, data_dir, "description_edits"))
     return table.read().select("label", "description", "edit_id")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -13,9 +14,21 @@ class Location:
         self._path = self._jvm.org.apache.hadoop.fs.Path(uri)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._files.makeQualified(self._path).depth()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._path).isDirectory()
+
     def children(self) -> list[str]:
         """The names in a folder; none if the folder is absent."""
         if not self.exists():
@@ -30,6 +43,11 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, target: Location) -> bool:
+        """Give a file a name that is still free, so that it appears there whole. Returns whether it was free."""
+        self._files.mkdirs(target._path.getParent())
+        return not target.exists() and self._files.rename(self._path, target._path)
+
     def read(self) -> str:
         """The text of a small file."""
         stream = self._files.open(self._path)
@@ -54,3 +72,16 @@ class OwnFolder(Location):
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
+
+
+def files_digest(spark: SparkSession, path: str) -> str:
+    """Changes whenever the names, sizes or times of the files at or below a path do. No content is read."""
+    if not Location(spark, path).exists():
+        return ""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return table_digest(listed.select("path", "length", "modificationTime"))
+
+
+def table_digest(table: DataFrame) -> str:
+    """Changes whenever the rows of a table do, but not with their order."""
+    return str(table.agg(F.sum(F.xxhash64(*table.columns).cast("decimal(38, 0)"))).first()[0])

@@ -1,24 +1,30 @@
 """Output folders whose content is replaced all at once or not at all.
 
-Each run writes Parquet tables into a new, stamped subfolder and then leaves a marker in ``_commits``.
-Readers follow the newest marker. So a rerun replaces the result, a stopped run leaves the old one in
-place, and nothing is ever overwritten or deleted. A store takes one writer at a time.
+Each run writes Parquet tables into a new, stamped subfolder and then leaves a numbered marker in
+``_commits``. Readers follow the newest marker. So a rerun replaces the result, a stopped run leaves the
+old one in place, and nothing is overwritten. A store takes one writer at a time.
+
+Markers are found by their numbers and never listed, so a commit costs the same after any history.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from urllib.parse import quote, unquote
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.sources.files import Location
+from basketlens.sources.files import Location, OwnFolder
 from basketlens.sources.scratch import write_and_read
 
+# A superseded version outlives this many further commits, for the sake of readers that are still at it.
+GRACE_COMMITS = 10
+
 
 @dataclass(frozen=True)
 class Version:
@@ -49,34 +55,62 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._n_known = 0
+        self._newest_own: tuple[int, OwnFolder] | None = None
+        # The versions that this object may expire, each with the last commit that needed it.
+        self._own: dict[int, tuple[OwnFolder, int]] = {}
+
+    def is_empty(self) -> bool:
+        return self._count() == 0
+
+    def version(self, number: int) -> Version:
+        """A committed version. They are numbered from 1."""
+        commit = json.loads(self._marker(number).read())
+        return Version(self.spark, f"{self.root}/{commit['folder']}", number, commit["tag"])
 
     def versions(self) -> list[Version]:
-        """The committed versions, oldest first."""
-        versions = []
-        for marker in Location(self.spark, f"{self.root}/_commits").children():
-            name, _, tag = marker.partition("=")
-            number = int(name.partition("-")[0])
-            versions.append(Version(self.spark, f"{self.root}/{name}", number, unquote(tag)))
-        return sorted(versions, key=lambda version: version.number)
+        """The whole history, oldest first."""
+        return [self.version(number) for number in range(1, self._count() + 1)]
 
     def latest(self) -> Version:
-        versions = self.versions()
-        if not versions:
+        if not (number := self._count()):
             raise FileNotFoundError(f"Nothing has been committed to {self.root}")
-        return versions[-1]
+        return self.version(number)
 
     def has_applied(self, tag: str) -> bool:
-        return any(version.tag == tag for version in self.versions())
+        """Whether one of the runs that announced this tag went on to commit it."""
+        announced = map(int, Location(self.spark, self._tag_folder(tag)).children())
+        return any(number <= self._count() and self.version(number).tag == tag for number in announced)
 
     @contextmanager
     def new_version(self, tag: str = "") -> Iterator[Version]:
         """Open a version for writing, and commit it if the block ends without an error."""
-        number = self._next_number()
+        number = self._count() + 1
         name = f"{number:06d}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        yield Version(self.spark, f"{self.root}/{name}", number, tag)
-        if self._next_number() != number:
+        folder = OwnFolder(self.spark, f"{self.root}/{name}")
+        yield Version(self.spark, folder.uri, number, tag)
+
+        marker = Location(self.spark, f"{folder.uri}/_commit")
+        marker.create(json.dumps({"folder": name, "tag": tag}))
+        if tag and not (announcement := Location(self.spark, f"{self._tag_folder(tag)}/{number}")).exists():
+            announcement.create()
+        if not marker.move_to(self._marker(number)):
             raise RuntimeError(f"Another run committed to {self.root} while this one was writing")
-        Location(self.spark, f"{self.root}/_commits/{name}={quote(tag, safe='')}").create()
+        self._newest_own = (number, folder)
+
+    def expire(self, in_use: Iterable[int] = ()) -> None:
+        """Call after each commit to remove versions that have been superseded for ``GRACE_COMMITS`` commits.
+
+        ``in_use`` numbers the earlier versions that the newest still refers to. Only versions that this
+        object wrote are ever removed, never those of an earlier run.
+        """
+        newest, folder = self._newest_own
+        self._own[newest] = (folder, newest)
+        self._own |= {number: (self._own[number][0], newest) for number in in_use if number in self._own}
+        for number, (folder, last_needed) in list(self._own.items()):
+            if newest - last_needed > GRACE_COMMITS:
+                folder.remove()
+                del self._own[number]
 
     def read(self, name: str) -> DataFrame:
         """A table of the newest version."""
@@ -87,5 +121,18 @@ class Store:
         with self.new_version(tag) as version:
             return version.write(name, table)
 
-    def _next_number(self) -> int:
-        return max((version.number for version in self.versions()), default=0) + 1
+    def _marker(self, number: int) -> Location:
+        return Location(self.spark, f"{self.root}/_commits/{number:06d}")
+
+    def _tag_folder(self, tag: str) -> str:
+        return f"{self.root}/_tags/{sha256(tag.encode()).hexdigest()}"
+
+    def _count(self) -> int:
+        """The number of commits, found in growing and then shrinking steps from the last one known."""
+        step = 1
+        while self._marker(self._n_known + step).exists():
+            self._n_known, step = self._n_known + step, 2 * step
+        while step := step // 2:
+            if self._marker(self._n_known + step).exists():
+                self._n_known += step
+        return self._n_known

@@ -2,50 +2,54 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.sources.store import Store
+from basketlens.sources.files import Location
+from basketlens.sources.store import Store, Version
 
 
 class KeyedTable:
-    """A full copy of the rows, followed by the changes since. The newest row of each key counts.
+    """A few Parquet layers, oldest first. The newest row of each key counts.
 
-    An upsert writes only the changed rows. After ``fold_after`` of them the next writes a new full
-    copy, which bounds the work of a reader.
+    An upsert adds the changed rows as a layer, and folds in only those before it that aren't more than
+    twice as large. So layers shrink geometrically, a reader opens a logarithmic number of them, and the
+    bulk of the table is rewritten only once about half as much has changed.
     """
 
-    def __init__(self, store: Store, key: str, fold_after: int = 16) -> None:
+    def __init__(self, store: Store, key: str) -> None:
         self.store = store
         self.key = key
-        self.fold_after = fold_after
 
     def upsert(self, changes: DataFrame, tag: str) -> None:
         """Insert or replace rows. ``changes`` holds each key at most once."""
-        layers = self._layers()
+        before = [] if self.store.is_empty() else self.layers(self.store.latest())
         with self.store.new_version(tag) as version:
-            stored = version.write("changes" if layers else "rows", changes)
-            if len(layers) > self.fold_after:
-                version.write("rows", self._overlay([*layers, stored]))
+            name, stored = "changes", version.write("changes", changes)
+            layers, n_rows = list(before), stored.count()
+            while layers and layers[-1]["n_rows"] <= 2 * n_rows:
+                n_rows += layers.pop()["n_rows"]
+            if folded := [self._read_layer(layer) for layer in before[len(layers) :]]:
+                name, n_rows = "folded", version.write("folded", self._overlay([*folded, stored])).count()
+            layers.append({"version": version.number, "table": name, "n_rows": n_rows})
+            Location(version.spark, version.path("layers.json")).create(json.dumps(layers))
+        self.store.expire(in_use=[layer["version"] for layer in layers])
 
     def read(self) -> DataFrame:
-        layers = self._layers()
-        if not layers:
-            raise FileNotFoundError(f"Nothing has been committed to {self.store.root}")
-        return self._overlay(layers)
-
-    def _layers(self) -> list[DataFrame]:
-        """The newest full copy, then its changes in order."""
-        layers: list[DataFrame] = []
-        for version in reversed(self.store.versions()):
-            if version.has("rows"):
-                return [version.read("rows"), *layers]
-            layers.insert(0, version.read("changes"))
-        return layers
-
-    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
+        return self._overlay([self._read_layer(layer) for layer in self.layers(self.store.latest())])
+
+    def layers(self, version: Version) -> list[dict]:
+        """What the table consisted of after a commit: each layer's version, table name and number of rows."""
+        return json.loads(Location(version.spark, version.path("layers.json")).read())
+
+    def _read_layer(self, layer: dict) -> DataFrame:
+        return self.store.version(layer["version"]).read(layer["table"])
+
+    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         rows, *changes = layers
         if not changes:
             return rows

@@ -38,7 +38,7 @@ def keep_upload_forecast(
         with store.new_version(tag) as version:
             dated = score_uploads(batch, predictor, version).withColumn("upload_date", F.to_date("uploaded_at"))
             days = uploads.count_labels(dated, "upload_date", labels).drop("total")
-            if store.versions():
+            if not store.is_empty():
                 days = days.unionByName(store.read("forecast"))
             totals = [F.sum(name).alias(name) for name in ("n_shoppers", "n_uploads")]
             version.write("forecast", days.groupBy("upload_date", "label").agg(*totals))

@@ -27,6 +27,7 @@ def keep_popular_products(
 
     def rank(counts: DataFrame, tag: str) -> None:
         store.replace("ranking", catalogue.best_sellers(products, counts, settings.popular_per_department), tag)
+        store.expire()
 
     writer = catalogue.product_order_counts(lines).writeStream.outputMode("complete")
     return start(store.spark, writer.foreachBatch(once_per_batch(store, rank)), output, every)

@@ -1,18 +1,21 @@
 """Versioned outputs, keyed tables, scratch space and saved weights."""
 
 import os
+import shutil
 from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from basketlens.sources import scratch
-from basketlens.sources.files import OwnFolder
+from basketlens.sources import store as store_module
+from basketlens.sources.files import Location, OwnFolder
 from basketlens.sources.jdbc import OrderTypeDatabase
 from basketlens.sources.small import collect_at_most, small_table
 from basketlens.sources.store import Store
 from basketlens.sources.upserts import KeyedTable
-from basketlens.sources.weights import newest_revision
+from basketlens.sources.weights import MAX_COMPONENTS_SETTING, all_revisions, newest_revision
+from basketlens.streaming.runner import once_per_batch
 from tests.support import as_tuples, table
 
 
@@ -37,14 +40,39 @@ def test_a_writer_that_was_overtaken_does_not_commit(spark, output):
     assert [version.tag for version in store.versions()] == ["fast"]
 
 
-def test_upserts_keep_the_newest_row_across_folds(spark, output):
-    keyed, expected = KeyedTable(Store(spark, output), "key", fold_after=2), {}
-    for step in range(6):
-        changes = {step: "new", 0: f"changed {step}", step // 2 + 1: None}
+def test_upserts_keep_the_newest_row_and_leave_the_bulk_alone(spark, output, monkeypatch):
+    monkeypatch.setattr(store_module, "GRACE_COMMITS", 1)
+    earlier_run, expected = KeyedTable(Store(spark, output), "key"), dict.fromkeys(range(3), "first")
+    earlier_run.upsert(small_table(spark, expected.items(), "key int, value string"), tag="first")
+    keyed = KeyedTable(Store(spark, output), "key")
+    steps = [{step: "new", 0: f"changed {step}", step // 2 + 1: None} for step in range(5)]
+    for step, changes in enumerate([dict.fromkeys(range(2, 100), "bulk"), *steps, {}]):
         keyed.upsert(small_table(spark, changes.items(), "key int, value string"), tag=str(step))
         expected |= changes
         assert as_tuples(keyed.read()) == sorted(expected.items())
-    assert [version.has("rows") for version in keyed.store.versions()] == [True, False, False] * 2
+        layers = keyed.layers(keyed.store.latest())
+        assert layers[0] == {"version": 2, "table": "folded", "n_rows": 100} and len(layers) <= 3
+    assert [version.number for version in keyed.store.versions() if version.has("changes")] == [1, 2, 7, 8]
+
+
+def test_a_batch_makes_as_many_file_calls_after_a_long_history(spark, tmp_path):
+    def calls_per_batch(n_earlier):
+        root = tmp_path / str(n_earlier)
+        KeyedTable(Store(spark, str(root)), "id").upsert(spark.range(100), "first")
+        for number in range(2, n_earlier + 1):
+            shutil.copyfile(root / "_commits" / "000001", root / "_commits" / f"{number:06d}")
+        store = Store(spark, str(root))
+        sink = once_per_batch(store, KeyedTable(store, "id").upsert)
+        calls = []
+        for batch_id in range(2):
+            with mock.patch.object(Location, "__init__", autospec=True, side_effect=Location.__init__) as opened:
+                sink(spark.range(3), batch_id)
+            calls.append(opened.call_count)
+        assert store.latest().number == n_earlier + 2
+        return calls
+
+    (_, usual), (at_restart, later) = calls_per_batch(1), calls_per_batch(10_000)
+    assert later == usual and at_restart < usual + 30
 
 
 def test_scratch_tables_live_in_the_sessions_checkpoint_folder(spark):
@@ -85,6 +113,15 @@ def test_a_component_counts_even_without_a_usable_weight(spark):
     assert newest.matrix.tolist() == [[0] * 12, [0, 2] + [0] * 10]
 
 
+def test_the_number_of_saved_components_is_limited_by_a_setting(spark):
+    session = spark.newSession()
+    weights = table(session, "model_weights", [("centroids", revision, 1, "veg", 1.0) for revision in range(3)])
+    assert len(all_revisions(weights, "centroids")) == 3
+    session.conf.set(MAX_COMPONENTS_SETTING, "2")
+    with pytest.raises(ValueError, match=MAX_COMPONENTS_SETTING):
+        all_revisions(weights, "centroids")
+
+
 def test_the_database_copy_replaces_rows_but_keeps_the_table(spark):
     # The URL and the user are made up for the test; no database is contacted.
     database = OrderTypeDatabase("jdbc:example://nowhere/shop", properties={"user": "nobody"})
