@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import takewhile
+from operator import eq
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 from basketlens.jobs import features, forecast, ingest, training
 from basketlens.jobs.workspace import Workspace
 from basketlens.operators.profiling import stack
+from basketlens.sources.files import files_digest, table_digest
+from basketlens.sources.small import small_table
 
 logger = logging.getLogger(__name__)
 
@@ -22,7 +26,8 @@ STAGES = ("load", "features", "publish", "train", "forecast")
 class ForecastRun:
     """Five stages in one workspace, each reading what the earlier ones stored there.
 
-    A stage is recorded as finished only after it has committed its output.
+    A stage is recorded as finished only after it has committed its output, and only for the files,
+    taxonomy and settings that it depended on.
     """
 
     workspace: Workspace
@@ -31,24 +36,25 @@ class ForecastRun:
 
     def run(self, stage: str | None = None) -> list[str]:
         """Run all unfinished stages, or just the named one even if it is finished. Returns those run."""
-        finished = self.finished_stages()
+        inputs = self._input_digests()
+        finished = self._finished_for(inputs)
         if stage is not None and stage not in STAGES[: len(finished) + 1]:
             raise ValueError(f"Can't run {stage!r}: the stages are {STAGES}, of which {finished} are finished")
         due = list(STAGES[len(finished) :]) if stage is None else [stage]
         steps = dict(zip(STAGES, (self._load, self._features, self._publish, self._train, self._forecast)))
         for name in due:
             logger.info("Starting stage %r", name)
-            with self.workspace.store("progress").new_version(self._tag(name)):
+            with self.workspace.store("progress").new_version(" ".join(inputs[: STAGES.index(name) + 1])):
                 steps[name]()
         return due
 
     def finished_stages(self) -> tuple[str, ...]:
-        """The stages up to the one that ran last, if it ran for this delivery.
+        """The stages up to the one that ran last, as far as their inputs are still the same.
 
-        So redoing a stage makes the later ones due again, and another delivery starts from the first.
+        So redoing a stage makes the later ones due again. Changed files start from the first stage, and
+        changed settings from the stage that uses them.
         """
-        history, tags = self.workspace.store("progress").versions(), [self._tag(stage) for stage in STAGES]
-        return STAGES[: tags.index(history[-1].tag) + 1] if history and history[-1].tag in tags else ()
+        return self._finished_for(self._input_digests())
 
     def summary(self) -> DataFrame:
         """Per order type: its baskets, its labelled shoppers and its expected orders, with their totals."""
@@ -69,8 +75,20 @@ class ForecastRun:
         counts = labels.agg(F.array(*per_label).alias("per_label"), *totals)
         return counts.select(F.inline("per_label"), *counts.columns[1:])
 
-    def _tag(self, stage: str) -> str:
-        return f"{stage}-{sha256(self.delivery.rstrip('/').encode()).hexdigest()[:16]}"
+    def _input_digests(self) -> list[str]:
+        """For each stage, a digest of what it takes from outside the workspace."""
+        settings = self.workspace.settings
+        inputs = {
+            "load": files_digest(self.workspace.spark, self.delivery),
+            "features": (table_digest(self.taxonomy), settings.features),
+            "train": settings.training,
+        }
+        return [f"{stage}-{sha256(repr(inputs.get(stage)).encode()).hexdigest()[:16]}" for stage in STAGES]
+
+    def _finished_for(self, inputs: list[str]) -> tuple[str, ...]:
+        progress = self.workspace.store("progress")
+        recorded = [] if progress.is_empty() else progress.latest().tag.split()
+        return STAGES[: sum(takewhile(bool, map(eq, recorded, inputs)))]
 
     def _load(self) -> None:
         ingest.load_delivery(self.workspace.spark, self.delivery, self.workspace.store("raw").root)
@@ -83,13 +101,19 @@ class ForecastRun:
         self.workspace.serving.publish(self.workspace.features.read("order_types"))
 
     def _train(self) -> None:
-        profiles = self.workspace.features.read("shoppers")
-        training.train(profiles, self.workspace.root, self.workspace.settings.training)
+        if self._can_learn():
+            profiles = self.workspace.features.read("shoppers")
+            training.train(profiles, self.workspace.root, self.workspace.settings.training)
 
     def _forecast(self) -> None:
-        forecast.forecast_coming_orders(
-            self.workspace.features.read("profiles"),
-            self.workspace.store("raw").read("grocery_orders"),
-            self.workspace.newest_model(),
-            self.workspace.store("forecast").root,
-        )
+        output = self.workspace.store("forecast")
+        if not self._can_learn():
+            # A model that an earlier delivery left behind doesn't know this one's order types.
+            logger.warning("There was no labelled shopper to learn from, so no orders are forecast")
+            output.replace("predictions", small_table(output.spark, [], "user_id long, label int"))
+            return
+        profiles, orders = self.workspace.features.read("profiles"), self.workspace.store("raw").read("grocery_orders")
+        forecast.forecast_coming_orders(profiles, orders, self.workspace.newest_model(), output.root)
+
+    def _can_learn(self) -> bool:
+        return training.has_training_rows(self.workspace.features.read("shoppers"), self.workspace.settings.training)

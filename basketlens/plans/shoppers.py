@@ -10,11 +10,11 @@ from basketlens.jobs import features
 from basketlens.jobs.affinities import AffinityTable
 from basketlens.operators import baskets, order_types, shoppers
 from basketlens.plans.baskets import orders_with_size
-from basketlens.plans.inputs import empty_without_rows, output_folder, output_store, saved, tallied_orders
-from basketlens.schema import TABLES
+from basketlens.plans.inputs import output_folder, output_store, saved, tallied_orders
 from basketlens.settings import FeatureSettings
+from basketlens.sources.files import files_digest
 from basketlens.sources.scratch import materialized
-from basketlens.sources.tables import Sales, read_table
+from basketlens.sources.tables import Sales, read_table, table_path
 
 
 def shopper_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,6 @@ def shopper_profiles(spark: SparkSession, data_dir: str, output: str | None = No
         return output_store(spark, output).replace("shoppers", profiles_from_tallies(spark, data_dir, tallied))
 
 
-@empty_without_rows(TABLES["panel_shoppers"])
 def generate_features(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:
@@ -61,9 +60,11 @@ def generate_features(
 def merge_latest_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build stored affinities from the earlier lines, then merge in the latest orders' lines.
 
-    The latest delivery is offered a second time, as a retrying sender would, and counts once.
+    A delivery is known by the names, sizes and times of its files. The latest is offered a second time, as
+    a retrying sender would, and counts once.
     """
     sales, table = Sales.read(spark, data_dir), AffinityTable(spark, output_folder(spark, output))
-    for delivery in ("order_products_prior", "order_products_train", "order_products_train"):
-        table.merge(delivery, replace(sales, lines=read_table(spark, data_dir, delivery)))
+    for name in ("order_products_prior", "order_products_train", "order_products_train"):
+        delivery_id = f"{name} {files_digest(spark, table_path(data_dir, name))}"
+        table.merge(delivery_id, replace(sales, lines=read_table(spark, data_dir, name)))
     return table.read()

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from basketlens.schema import TABLES
 
 
+def table_path(root: str, name: str) -> str:
+    return f"{root}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan ``<root>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{root}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:

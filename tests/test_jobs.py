@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -15,7 +16,8 @@ from basketlens.jobs.quarantine import quarantine_orders
 from basketlens.jobs.serving import ServingTable
 from basketlens.jobs.workspace import Workspace
 from basketlens.learning.classifiers import NextOrderModel
-from basketlens.plans import scoring
+from basketlens.plans import scoring, shoppers
+from basketlens.settings import Settings
 from basketlens.sources.files import Location
 from basketlens.sources.small import small_table
 from basketlens.sources.store import Store
@@ -70,6 +72,14 @@ def test_a_stopped_merge_can_be_repeated_and_counts_once(spark, awkward_dir, out
     assert_matches_sql(affinities.read(), awkward_dir, "running_affinities")
 
 
+def test_another_delivery_of_the_same_tables_is_merged(spark, awkward_dir, small_dir, output):
+    def n_lines(data_dir):
+        return shoppers.merge_latest_orders(spark, data_dir, output).agg(F.sum("n_lines")).first()[0]
+
+    first, second = (sql_frame(own, "running_affinities", "user_id").n_lines.sum() for own in (awkward_dir, small_dir))
+    assert [n_lines(awkward_dir), n_lines(small_dir), n_lines(awkward_dir)] == [first, first + second, first + second]
+
+
 def test_every_order_is_either_sound_or_set_aside(spark, awkward_dir, output):
     orders = read_table(spark, awkward_dir, "grocery_orders")
     quarantine_orders(orders, output)
@@ -126,6 +136,22 @@ def test_a_run_resumes_after_a_half_finished_stage(spark, awkward_dir, tmp_path,
     for name, total in totals.items():
         assert set(summary[f"total_{name}"]) == {summary[f"n_{name}"].sum()} == {total}
 
+    def with_settings(text):
+        return replace(run, workspace=replace(workspace, settings=Settings.from_toml(text)))
+
+    assert with_settings("").finished_stages() == STAGES
+    assert with_settings("training.c = 2.0").finished_stages() == STAGES[:3]
+    assert with_settings("features.clustering.k = 5").finished_stages() == STAGES[:1]
+    assert replace(run, taxonomy=taxonomy.where("category != 'veg'")).finished_stages() == STAGES[:1]
+
     run.run("publish")
     assert run.finished_stages() == STAGES[:3]
     assert replace(run, delivery=str(tmp_path / "next week")).finished_stages() == ()
+
+    for part in Path(run.delivery).glob("order_products__*.csv/*part-*"):
+        if part.suffix == ".crc":
+            part.unlink()
+        else:
+            part.write_text(part.read_text().partition("\n")[0])
+    assert run.run() == list(STAGES)
+    assert as_tuples(run.summary()) == [(label, 0, 0, 0, 0, 0, 0) for label in range(1, 7)]
