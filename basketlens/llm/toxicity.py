@@ -33,12 +33,12 @@ class ChainSettings:
     max_labelled: int = 30_000
     n_folds: int = 3
     # Each model uses the words that a chi-squared test ties most closely to its category.
-    n_words: int = 1024
-    # The strength of the lasso penalty.
-    penalty: float = 0.002
-    max_iterations: int = 25
-    # A document is flagged from this probability on.
-    threshold: float = 0.5
+    n_words: int = 512
+    # The strength of the ridge penalty. Unlike a lasso it keeps words that merely came along with others.
+    penalty: float = 3e-5
+    max_iterations: int = 30
+    # A document is flagged from this probability on, which makes a miss three times as bad as a false alarm.
+    threshold: float = 0.25
     seed: int = 0
 
 
@@ -147,6 +147,6 @@ def _fit_link(
     stages = [
         CountVectorizerModel.from_vocabulary(vocabulary, "words", "present", binary=True),
         VectorAssembler(inputCols=["present", *(f"p_{name}" for name in earlier)], outputCol="features"),
-        LogisticRegression(regParam=settings.penalty, elasticNetParam=1.0, maxIter=settings.max_iterations, tol=1e-4),
+        LogisticRegression(regParam=settings.penalty, standardization=False, maxIter=settings.max_iterations),
     ]
     return Link(category, Pipeline(stages=stages).fit(training), base_rate)

@@ -48,7 +48,8 @@ def test_later_links_learn_from_out_of_fold_probabilities(spark):
 
     with mock.patch.object(toxicity, "_fit_link", watched):
         chain = fit_chain(docs, noise, CATEGORIES[:2], ChainSettings(n_folds=2, max_iterations=8))
-    remembered = classify(docs, chain).join(noise, "doc_id").selectExpr("avg(int(int(is_insult) = insult))").first()[0]
+    scored = classify(docs, chain, threshold=0.5).join(noise, "doc_id")
+    remembered = scored.selectExpr("avg(int(int(is_insult) = insult))").first()[0]
     assert remembered > 0.95 and len(seen) == 200 and np.mean(seen) < 0.65
 
 
