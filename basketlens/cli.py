@@ -13,11 +13,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from basketlens.jobs import features, ingest, training
+from basketlens.jobs import export, features, ingest, training, trials
 from basketlens.jobs.end_to_end import STAGES, ForecastRun
 from basketlens.jobs.workspace import Workspace
 from basketlens.session import build_session
-from basketlens.settings import Settings
+from basketlens.settings import Settings, clustering_runs
 from basketlens.sources.jdbc import OrderTypeDatabase
 from basketlens.sources.tables import Sales, read_table
 
@@ -48,7 +48,7 @@ def _restore(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
 
 def _export(workspace: Workspace, options: argparse.Namespace) -> None:
     """Write the feature tables as CSV files into a new folder."""
-    features.export_feature_files(workspace.features.latest(), options.folder)
+    export.write_feature_files(workspace.features.latest(), options.folder)
 
 
 def _publish(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
@@ -59,9 +59,9 @@ def _publish(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
 
 
 def _describe(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
-    """Describe the order types from a CSV file of label and desc, wholly or not at all."""
-    edits = ingest.read_description_file(workspace.spark, options.file)
-    if refusal := workspace.serving.describe(edits, workspace.labels).first():
+    """Describe the order types from a headed CSV file of labels and texts, wholly or not at all."""
+    edits = ingest.read_description_files(workspace.spark, [options.file])
+    if refusal := workspace.serving.describe(edits).first():
         raise SystemExit(f"{options.file} was refused: {refusal.reason} in record {refusal.edit_id}")
     return workspace.serving.read().select("label", "description")
 
@@ -83,6 +83,17 @@ def _forecast(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     return workspace.forecast_uploads(files).read("forecast")
 
 
+def _forecast_files(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    """Forecast the orders of CSV profile files of any size with the newest model."""
+    return workspace.forecast_files(options.path).read("forecast")
+
+
+def _try_clusterings(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    """Cluster the workspace's baskets in other ways, and report how far each agrees with its order types."""
+    runs, typed = clustering_runs(Path(options.runs).read_text()), workspace.features.read("baskets")
+    return trials.compare_clusterings(typed, runs, workspace.store("trials").root).read("report")
+
+
 def _what_if(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Predict the order type of every what-if request with the newest model and factors."""
     return workspace.answer_scenarios(read_table(workspace.spark, options.tables, "scenario_requests"))
@@ -109,7 +120,9 @@ _COMMANDS = {
     ),
     "train": (_train, {}),
     "forecast": (_forecast, _TABLES),
+    "forecast-files": (_forecast_files, {"path": "CSV file of shopper profiles, or a folder of such files"}),
     "what-if": (_what_if, _TABLES),
+    "try-clusterings": (_try_clusterings, {"runs": "TOML file with a table of clustering settings per run"}),
 }
 
 

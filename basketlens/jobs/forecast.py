@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.text import description_or_placeholder
@@ -14,7 +14,8 @@ from basketlens.operators import shoppers, uploads
 from basketlens.operators.joins import lookup
 from basketlens.operators.scoring import Predictor
 from basketlens.schema import ORDER_TYPE_LABELS
-from basketlens.sources.scratch import materialized
+from basketlens.sources.profile_files import read_profile_files
+from basketlens.sources.scratch import materialized, scratch_tables
 from basketlens.sources.store import Store, Version
 
 logger = logging.getLogger(__name__)
@@ -57,6 +58,47 @@ def forecast_uploads(
     return version
 
 
+def forecast_profile_files(
+    path: str,
+    predictor: Predictor,
+    descriptions: DataFrame,
+    output: str,
+    labels: Sequence[int] = ORDER_TYPE_LABELS,
+) -> Version:
+    """Forecast one CSV file of any size, or a folder of them, each by the rules for an upload.
+
+    Commits a ``forecast`` with a row for every file and label, and the ``refused`` files with their missing
+    columns. A refused file stops no other, and has zero counts.
+    """
+    spark = descriptions.sparkSession
+    names, lines = read_profile_files(spark, path)
+    with scratch_tables(spark) as store, Store(spark, output).new_version() as version:
+        parts = store(uploads.check_parts(names, lines))
+        parsed = store(uploads.parse_parts(lines, parts).drop("user_ref"))
+        checked = store(uploads.file_verdicts(parts, parsed))
+        version.write("refused", uploads.refused(checked).drop("rescaled"))
+
+        accepted = lookup(parsed, store(uploads.file_scalings(parsed, checked)), ["file_name"], "inner")
+        counts = uploads.label_lines(accepted, ["file_name"], predictor).groupBy("file_name", "label").count()
+        rows = checked.withColumn("label", F.explode(F.lit(list(labels)))).join(counts, ["file_name", "label"], "left")
+        described = lookup(rows, descriptions.select("label", "description"), ["label"]).select(
+            "file_name",
+            "label",
+            "status",
+            "rescaled",
+            F.zeroifnull("count").alias("n_shoppers"),
+            F.zeroifnull(F.sum("count").over(Window.partitionBy("file_name"))).alias("total"),
+            description_or_placeholder(F.col("description")).alias("description"),
+        )
+        version.write("forecast", described)
+        n_refused, n_rescaled = uploads.refused(checked).count(), checked.where("rescaled").count()
+    if n_refused:
+        logger.warning("%d files were refused; see %s", n_refused, version.path("refused"))
+    if n_rescaled:
+        logger.warning("%d files weren't standardized and had to be rescaled by their own values", n_rescaled)
+    return version
+
+
 def forecast_coming_orders(profiles: DataFrame, orders: DataFrame, model: NextOrderModel, output: str) -> DataFrame:
     """Commit ``predictions`` for the users whose next order, marked 'test', has no lines yet."""
     waiting = orders.where("eval_set = 'test'").select("user_id").distinct()

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.operators.profiling import column_profile, stack, value_ranges
+from basketlens.operators.ranks import rank_values
 from basketlens.schema import GAP, TABLES
-from basketlens.sources.csv_files import read_csv, read_header
+from basketlens.sources.csv_files import read_by_position, read_csv, read_header, record_order
 from basketlens.sources.files import Location
+from basketlens.sources.scratch import materialize
 from basketlens.sources.small import small_table
 from basketlens.sources.store import Store, Version
 from basketlens.sources.tables import Catalogue, Sales
@@ -27,8 +29,6 @@ DELIVERY_FILES = {
     "departments": "departments.csv",
 }
 RAW_TABLES = ("order_products", "grocery_orders", "products", "aisles", "departments")
-# Factor and description files are numbered in one task, so they have to be small.
-MAX_NUMBERED_RECORDS = 100_000
 
 
 def load_delivery(spark: SparkSession, delivery: str, output: str) -> Version:
@@ -65,8 +65,8 @@ def restore_feature_files(spark: SparkSession, shopper_file: str, factor_file: s
     shoppers = read_csv(spark, shopper_file, T.StructType([user_id, *measures, label])).withColumns(
         {"user_id": F.col("user_id").cast("long"), "label": F.col("label").cast("int")}
     )
-    numbered = _number_records(read_csv(spark, factor_file, T.StructType(measures)), "factor")
-    factors = numbered.unpivot("factor", None, "feature", "loading")
+    numbered = _number_records([read_csv(spark, factor_file, T.StructType(measures))])
+    factors = numbered.unpivot(F.expr("int(record) AS factor"), features, "feature", "loading")
     with Store(spark, output).new_version() as version:
         version.write("shoppers", shoppers)
         version.write("factors", factors)
@@ -93,18 +93,23 @@ def read_order_types(spark: SparkSession, path: str, aggregates: Mapping[str, st
     return read_csv(spark, path, T.DataType.fromDDL(", ".join(["label int", *columns])))
 
 
-def read_description_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read a hand-written CSV file of ``label`` and ``desc`` as one file of description edits."""
-    records = _number_records(read_csv(spark, path, T.DataType.fromDDL("label int, desc string")), "record")
-    return records.selectExpr("bigint(record) AS edit_id", "1L AS file_id", "label", "desc AS description")
+def read_description_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read hand-written CSV files as description edits, numbering the files and the records of each from 1.
 
-
-def _number_records(small_file: DataFrame, name: str) -> DataFrame:
-    """Number the records of a file in which their order has a meaning, from 1."""
-    if small_file.count() > MAX_NUMBERED_RECORDS:
-        raise ValueError(f"{small_file.inputFiles()[0]} has more than {MAX_NUMBERED_RECORDS:,} records")
-    placed = small_file.withColumn(name, F.struct(F.input_file_name(), F.monotonically_increasing_id()))
-    return placed.withColumn(name, F.row_number().over(Window.orderBy(name)))
+    The first column is the label and the second the description. A label that isn't a whole number is null.
+    """
+    if not paths:
+        return small_table(spark, [], TABLES["description_edits"])
+    records = _number_records([read_by_position(spark, path, "label string, description string") for path in paths])
+    return records.selectExpr("record AS edit_id", "file AS file_id", "try_cast(label AS int) AS label", "description")
+
+
+def _number_records(files: Sequence[DataFrame]) -> DataFrame:
+    """Stack files in which the order has a meaning, with the number of the ``file`` and of the ``record`` in it."""
+    ordered = {number: file.withColumn("value", record_order()) for number, file in enumerate(files, 1)}
+    placed = materialize(stack(ordered, "measure"))
+    numbered = placed.join(rank_values(placed), ["measure", "value"])
+    return numbered.select(F.expr("bigint(measure) AS file"), F.expr("n_below + 1 AS record"), *files[0].columns)
 
 
 def profile_raw_tables(raw: Version) -> DataFrame:

@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import descriptions
-from basketlens.schema import ORDER_TYPE_LABELS
+from basketlens.jobs.ingest import read_description_files
+from basketlens.operators import descriptions, order_types
 from basketlens.sources.csv_files import read_csv, write_csv
-from basketlens.sources.store import Store
+from basketlens.sources.store import Store, Version
+from basketlens.sources.weights import newest_revision
 
 logger = logging.getLogger(__name__)
 
@@ -33,17 +34,48 @@ class ServingTable:
             write_csv(summary.repartition(1).sortWithinPartitions("label"), file)
             version.write("order_types", read_csv(version.spark, file, summary.schema).withColumns(undescribed))
 
-    def describe(self, edits: DataFrame, labels: Sequence[int] = ORDER_TYPE_LABELS) -> DataFrame:
-        """Apply all sound files of edits in one commit, and return the refused files with the reasons."""
+    def describe(self, edits: DataFrame, labels: Sequence[int] | None = None) -> DataFrame:
+        """Apply all sound files of edits in one commit, and return the refused files with the reasons.
+
+        A file may name the given labels, by default those that the table has.
+        """
+        if labels is None:
+            labels = [row.label for row in self.read().select("label").collect()]
         described = descriptions.apply_edits(self.read(), descriptions.winning_edits(edits, labels))
         with self.store.new_version() as version:
-            refused = version.write("refused_files", descriptions.refused_files(edits, labels))
             version.write("order_types", described)
-        if n_refused := refused.count():
-            logger.warning("%d description files were refused; see %s", n_refused, version.path("refused_files"))
-        return refused
+            return _report_refused(descriptions.refused_files(edits, labels), version)
 
     def read(self, label: int | None = None) -> DataFrame:
         """All order types, or one."""
-        order_types = self.store.read("order_types")
-        return order_types if label is None else order_types.where(F.col("label") == label)
+        table = self.store.read("order_types")
+        return table if label is None else table.where(F.col("label") == label)
+
+
+def carry_descriptions(
+    baskets: DataFrame, weights: DataFrame, description_files: Sequence[str], output: str
+) -> DataFrame:
+    """Match each order type of the newest saved centroids to one of the revision before, and take over its text.
+
+    ``baskets`` are the stored complete baskets, and the CSV files describe the old labels. The new labels
+    replace the table ``order_types`` under ``output``, with the ``refused_files`` beside them. With fewer
+    than two revisions there are none.
+    """
+    spark = baskets.sparkSession
+    new = newest_revision(weights, "centroids")
+    old = newest_revision(weights.where(F.col("revision") < new.number), "centroids")
+    edits = read_description_files(spark, description_files)
+    texts = descriptions.winning_edits(edits, old.components).selectExpr("label AS old_label", "description")
+    earlier = order_types.assign(baskets, old).withColumnRenamed("label", "old_label").drop("distance")
+    matched = order_types.predecessors(order_types.assign(earlier, new))
+    with Store(spark, output).new_version() as version:
+        _report_refused(descriptions.refused_files(edits, old.components), version)
+        carried = matched.join(texts, "old_label", "left").select(*matched.columns, "description")
+        return version.write("order_types", carried)
+
+
+def _report_refused(files: DataFrame, version: Version) -> DataFrame:
+    refused = version.write("refused_files", files)
+    if n_refused := refused.count():
+        logger.warning("%d description files were refused; see %s", n_refused, version.path("refused_files"))
+    return refused

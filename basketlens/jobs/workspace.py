@@ -45,6 +45,11 @@ class Workspace:
         predict, output = self.newest_model().predict_standardized, self.store("uploads").root
         return forecast.forecast_uploads(files, predict, self.serving.read(), output, self.labels)
 
+    def forecast_files(self, path: str) -> Version:
+        """The same for one CSV file on disk, or a folder of them."""
+        predict, output = self.newest_model().predict_standardized, self.store("profile_files").root
+        return forecast.forecast_profile_files(path, predict, self.serving.read(), output, self.labels)
+
     def answer_scenarios(self, requests: DataFrame) -> DataFrame:
         """Store each what-if request's order type under the newest model and factors, with its report."""
         loadings = loading_matrix(self.features.read("factors"), SHOPPER_FEATURES)

@@ -140,3 +140,13 @@ def transitions(labelled: DataFrame) -> DataFrame:
     counts = steps.dropna().groupBy("from_label", "to_label").agg(F.count("*").alias("n_transitions"))
     departures = F.sum("n_transitions").over(Window.partitionBy("from_label"))
     return counts.withColumn("share", F.col("n_transitions") / departures)
+
+
+def predecessors(labelled: DataFrame) -> DataFrame:
+    """Per ``label``: its baskets, their commonest ``old_label`` and how many have that; ties go to the lowest."""
+    shared = labelled.groupBy("label", "old_label").count()
+    return shared.groupBy("label").agg(
+        F.sum("count").alias("n_baskets"),
+        F.min_by("old_label", F.struct(-F.col("count"), "old_label")).alias("old_label"),
+        F.max("count").alias("n_shared"),
+    )

@@ -19,7 +19,7 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 10_000
 
 
-def stack(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+def stack(tables: Mapping[str | int, DataFrame], name_column: str) -> DataFrame:
     """Union like tables, with each one's name in a leading column."""
     named = [table.select(F.lit(name).alias(name_column), "*") for name, table in tables.items()]
     return reduce(DataFrame.unionByName, named)

@@ -1,14 +1,16 @@
 """Profile files sent in by stores: parsing, checking, scoring and the forecasts made from them.
 
-Files range from one shopper to many thousands. After parsing, all work is keyed by (upload, part), a
-part being a fixed number of lines, so that no task is stuck with one large file.
+Uploads come as rows of a table, with up to many thousands of shoppers each. After parsing, all work is
+keyed by (upload, part), a part being a fixed number of lines, so that no task is stuck with one large
+upload. Files on disk may be of any size: their lines stay where they were read, and only each file's
+header and moments travel.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.numeric import STANDARD_RANGE, spread_array
@@ -30,18 +32,65 @@ def parse(uploads: DataFrame) -> DataFrame:
     A file that is refused for its name, emptiness or header gives a single row with that fault.
     Checking and scoring both read the result, so store it first.
     """
-    files = _check_headers(uploads)
+    files = (
+        uploads.withColumn("lines", F.array_remove(F.split(F.coalesce("csv_text", F.lit("")), r"\r?\n"), ""))
+        .withColumn("n_rows", F.greatest(F.size("lines") - 1, F.lit(0)).cast("long"))
+        .transform(_check_headers, F.get("lines", 0))
+    )
     data_lines = F.when(F.col("fault").isNull(), F.slice("lines", 2, F.col("n_rows").cast("int")))
     lines = (
         files.select(*_FILE_FACTS, "fault", "layout", F.posexplode_outer(data_lines).alias("place", "line"))
         .withColumn("part", F.expr(f"place DIV {LINES_PER_PART}"))
         .repartition("upload_id", "part")
     )
-    return _read_cells(lines)
+    return _read_cells(lines.withColumn("row_no", F.expr("place + 1L")), [*_FILE_FACTS, "part", "row_no"])
 
 
-def _check_headers(uploads: DataFrame) -> DataFrame:
-    """Add each file's ``lines``, and either its ``fault`` or the ``layout`` that says where its columns are."""
+def check_parts(names: DataFrame, lines: DataFrame) -> DataFrame:
+    """For files on disk, a row per part with its ``heading``, its own rows and the checks of its header.
+
+    A file without any line gets one row. Its name and emptiness are judged for the file as a whole.
+    """
+    parts = lines.groupBy("file_name", "part").agg(
+        F.min_by("line", "place").alias("heading"), (F.count("*") - 1).alias("own_rows")
+    )
+    n_rows = F.zeroifnull(F.sum("own_rows").over(Window.partitionBy("file_name")))
+    return _check_headers(names.join(parts, "file_name", "left").withColumn("n_rows", n_rows), F.col("heading"))
+
+
+def parse_parts(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each data line of the parts with a sound header, where it lies: its file_name, ``values`` and any ``fault``."""
+    sound = parts.where("fault IS NULL").select("part", "heading", "fault", "layout")
+    return _read_cells(lookup(lines.drop("place"), sound, ["part"], "inner").where("line != heading"), ["file_name"])
+
+
+def file_verdicts(parts: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per file on disk: its ``status``, n_rows, missing_columns, and whether it is raw and gets ``rescaled``."""
+    headers = parts.groupBy("file_name").agg(
+        F.max("fault").alias("fault"),
+        F.max("n_rows").alias("n_rows"),
+        F.array_distinct(F.flatten(F.collect_set("missing_columns"))).alias("missing_columns"),
+    )
+    largest = F.greatest(F.array_max("values"), -F.array_min("values"))
+    contents = parsed.where("fault IS NULL").groupBy("file_name")
+    contents = contents.agg(F.count("*").alias("n_sound"), F.max(largest).alias("largest"))
+    # A line that repeats the header isn't among the sound ones either.
+    status = F.coalesce("fault", F.when(F.col("n_sound") == F.col("n_rows"), ACCEPTED).otherwise("bad_values"))
+    rescaled = (status == ACCEPTED) & (F.col("largest") > STANDARD_RANGE)
+    return headers.join(contents, "file_name", "left").select(
+        "file_name", status.alias("status"), "n_rows", "missing_columns", rescaled.alias("rescaled")
+    )
+
+
+def file_scalings(parsed: DataFrame, checked: DataFrame) -> DataFrame:
+    """The accepted files on disk, the raw ones with the means and deviations of all their lines."""
+    raw = lookup(parsed, checked.where("rescaled").select("file_name"), ["file_name"], "left_semi")
+    accepted = checked.where(F.col("status") == ACCEPTED).select("file_name", "rescaled")
+    return accepted.join(moments_by_group(raw, ["file_name"]).drop("largest"), "file_name", "left")
+
+
+def _check_headers(files: DataFrame, heading: Column) -> DataFrame:
+    """From its name, n_rows and heading, add each file's ``fault`` or the ``layout`` that locates its columns."""
     features, header = F.lit(list(SHOPPER_FEATURES)), F.col("header")
     unexpected = F.array_except(header, F.concat(features, F.lit(_OPTIONAL_COLUMNS)))
     has_repeats = F.size(F.array_distinct(header)) < F.size(header)
@@ -56,16 +105,14 @@ def _check_headers(uploads: DataFrame) -> DataFrame:
         F.transform(features, lambda name: (F.array_position(header, name) - 1).cast("int")).alias("features"),
     )
     return (
-        uploads.withColumn("lines", F.array_remove(F.split(F.coalesce("csv_text", F.lit("")), r"\r?\n"), ""))
-        .withColumn("n_rows", F.greatest(F.size("lines") - 1, F.lit(0)).cast("long"))
-        .withColumn("header", F.split(F.get("lines", 0), ","))
+        files.withColumn("header", F.split(heading, ","))
         .withColumn("missing_columns", F.coalesce(F.array_except(features, header), features))
         .withColumn("fault", fault)
         .withColumn("layout", F.when(F.col("fault").isNull(), layout))
     )
 
 
-def _read_cells(lines: DataFrame) -> DataFrame:
+def _read_cells(lines: DataFrame, kept: Sequence[str]) -> DataFrame:
     """Turn each line into numbers by its file's layout, or give it the fault 'bad_values'."""
     texts = F.expr(
         f"""
@@ -86,10 +133,8 @@ def _read_cells(lines: DataFrame) -> DataFrame:
         .withColumn("texts", texts)
         .withColumn("values", F.col("texts").try_cast("array<double>"))
         .select(
-            *_FILE_FACTS,
+            *kept,
             F.coalesce("fault", F.when(is_sound, None).otherwise("bad_values")).alias("fault"),
-            "part",
-            (F.col("place") + 1).cast("long").alias("row_no"),
             F.get("cells", F.col("layout.user")).alias("user_ref"),
             "values",
         )
@@ -125,12 +170,15 @@ def predict(parsed: DataFrame, predictor: Predictor) -> DataFrame:
             "deviations",
         )
     )
+    kept = ["upload_id", "uploaded_at", "row_no", "user_ref", "rescaled"]
+    return label_lines(lines.join(scalings, ["upload_id", "part"]), kept, predictor)
+
+
+def label_lines(lines: DataFrame, kept: Sequence[str], predictor: Predictor) -> DataFrame:
+    """Predict a ``label`` from each line's values, standardized by its means and deviations if it is ``rescaled``."""
     standardized = "transform(values, (value, i) -> zeroifnull(try_divide(value - means[i], deviations[i])))"
-    profiles = (
-        lines.join(scalings, ["upload_id", "part"])
-        .withColumn("values", F.expr(f"IF(rescaled, {standardized}, values)"))
-        .select("upload_id", "uploaded_at", "row_no", "user_ref", "rescaled", *spread_array("values", SHOPPER_FEATURES))
-    )
+    scaled = lines.withColumn("values", F.expr(f"IF(rescaled, {standardized}, values)"))
+    profiles = scaled.select(*kept, *spread_array("values", SHOPPER_FEATURES))
     return predictor(profiles).withColumnRenamed("prediction", "label")
 
 

@@ -60,12 +60,12 @@ def apply_descriptions(spark: SparkSession, data_dir: str, output: str | None =
     table = ServingTable(spark, output_folder(spark, output))
     if table.store.is_empty():
         table.publish(small_table(spark, [(label,) for label in ORDER_TYPE_LABELS], "label int"))
-    table.describe(read_table(spark, data_dir, "description_edits"))
+    table.describe(read_table(spark, data_dir, "description_edits"), ORDER_TYPE_LABELS)
     return table.read().select("label", "description", "edit_id")
 
 
 def order_type_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish and describe the order types, and put each into the words shown beside a prediction."""
     table = _published(spark, data_dir, output)
-    table.describe(read_table(spark, data_dir, "description_edits"))
+    table.describe(read_table(spark, data_dir, "description_edits"), ORDER_TYPE_LABELS)
     return order_types.report(table.read())

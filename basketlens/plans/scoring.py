@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.jobs import forecast, training
+from basketlens.jobs.serving import ServingTable
 from basketlens.learning.factors import Moments, factor_analysis
 from basketlens.operators import descriptions, evaluation, order_types, scenarios, scoring, uploads
 from basketlens.plans.inputs import (
@@ -64,6 +65,13 @@ def forecast_uploads(spark: SparkSession, data_dir: str, output: str | None = No
     return made.read("forecast")
 
 
+def forecast_profile_files(spark: SparkSession, data_dir: str, path: str, output: str | None = None) -> DataFrame:
+    """Forecast the CSV file at the path, or each one in that folder, with the newest saved classifier."""
+    predictor = scoring.predictor(saved(spark, data_dir, "classifier"))
+    described = materialize(descriptions.winning_edits(read_table(spark, data_dir, "description_edits")))
+    return forecast.forecast_profile_files(path, predictor, described, output_folder(spark, output)).read("forecast")
+
+
 def expected_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each store's forecast of order types into the lines it should expect per food category."""
     typical = materialize(order_types.typical_lines(typed_baskets(spark, data_dir)))
@@ -76,13 +84,17 @@ def scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.scenario_features(read_table(spark, data_dir, "scenario_requests"), loadings)
 
 
-def scenario_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each what-if shopper's order type, and attach that type's report from the serving table."""
+def scenario_predictions(spark: SparkSession, data_dir: str, serving: str | None = None) -> DataFrame:
+    """Predict each what-if shopper's order type, and attach that type's report from the serving table.
+
+    Unless ``serving`` names the folder of an existing table, one is first made from all baskets.
+    """
     requests = read_table(spark, data_dir, "scenario_requests")
     loadings = newest_loadings(read_table(spark, data_dir, "model_weights"))
     labelled = scenarios.label_requests(requests, loadings, saved(spark, data_dir, "classifier"))
     once_each = labelled.select("scenario_id", "label").distinct()
-    return scenarios.with_reports(once_each, order_type_report(spark, data_dir))
+    reports = order_types.report(ServingTable(spark, serving).read()) if serving else order_type_report(spark, data_dir)
+    return scenarios.with_reports(once_each, reports)
 
 
 @empty_without_rows("upload_id long, label int, n_shoppers long, total long")

@@ -6,14 +6,17 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.jobs import features
+from basketlens.jobs import export, features
 from basketlens.jobs.affinities import AffinityTable
-from basketlens.operators import baskets, order_types, shoppers
+from basketlens.operators import baskets, order_types, scoring, shoppers, suggestions
+from basketlens.operators.joins import lookup
+from basketlens.operators.scaling import standardize
 from basketlens.plans.baskets import orders_with_size
 from basketlens.plans.inputs import output_folder, output_store, saved, tallied_orders
+from basketlens.schema import SHOPPER_FEATURES
 from basketlens.settings import FeatureSettings
 from basketlens.sources.files import files_digest
-from basketlens.sources.scratch import materialized
+from basketlens.sources.scratch import materialize, materialized, scratch_tables
 from basketlens.sources.tables import Sales, read_table, table_path
 
 
@@ -57,6 +60,28 @@ def generate_features(
     return features.generate_features(sales, output_folder(spark, output), settings).read("shoppers")
 
 
+def export_feature_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: FeatureSettings = FeatureSettings()
+) -> DataFrame:
+    """Run the feature job, write its four tables as CSV, and return control totals of the files as read back."""
+    return export.export_feature_files(Sales.read(spark, data_dir), output_folder(spark, output), settings)
+
+
+def discover_products(spark: SparkSession, data_dir: str, n_wanted: int = 5) -> DataFrame:
+    """Predict each shopper's next order type, and suggest those of its best sellers that they have never bought."""
+    sales = Sales.read(spark, data_dir)
+    products = sales.catalogue.products
+    with scratch_tables(spark) as store:
+        tallied = store(baskets.tally_orders(sales))
+        typed = order_types.assign(baskets.complete_baskets(tallied), saved(spark, data_dir, "centroids"))
+        profiles = standardize(store(shoppers.scorable(shoppers.shopper_features(tallied))), SHOPPER_FEATURES)
+        predicted = scoring.classify(profiles, saved(spark, data_dir, "classifier"))
+        contents = store(suggestions.products_by_order(sales.lines, sales.orders, products))
+        found = suggestions.suggest(predicted.selectExpr("user_id", "prediction AS label"), contents, typed, n_wanted)
+        named = lookup(found, products.select("product_id", "product_name"), ["product_id"])
+        return materialize(named.select(*found.columns[:-1], "product_name", "n_baskets"))
+
+
 def merge_latest_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build stored affinities from the earlier lines, then merge in the latest orders' lines.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,10 @@ _DIALECT = {
     "positiveInf": "inf",
     "negativeInf": "-inf",
 }
+# No cell holds this text. As the spelling of null, it leaves only cells without even quotes to be null.
+_NO_TEXT = "\0null\0"
+# A quoted cell that is closed on its own line. Possessive loops keep the matcher's stack flat on long cells.
+_QUOTED_CELL = r'(?<![^,])"(?:[^"]++|"")*+"'
 
 
 def write_csv(table: DataFrame, path: str) -> None:
@@ -33,11 +37,11 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return ["" if name == f"_c{place}" else name for place, name in enumerate(header)]
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, keep_empty_text: bool = False) -> DataFrame:
     """Read the declared columns, bound by header name, and pass over any others.
 
     A missing file or column fails at once. A malformed record, or a part with a different header,
-    fails the scan.
+    fails the scan. With ``keep_empty_text``, a cell of just two quotes is empty text rather than null.
     """
     header = read_header(spark, path)
     missing = [name for name in schema.names if name not in header]
@@ -50,13 +54,26 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     reader = spark.read.schema(as_stored).options(
         **_DIALECT, enforceSchema=False, mode="FAILFAST", multiLine=has_text and _spans_lines(spark, path)
     )
-    return reader.csv(path).select(*(f"`{name}`" for name in schema.names))
+    records = reader.csv(path, nullValue=_NO_TEXT if keep_empty_text else None)
+    return records.select(*(f"`{name}`" for name in schema.names))
+
+
+def read_by_position(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """Read the leading columns of a hand-written file under the given names and types, whatever its header says."""
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"{path} is missing")
+    return spark.read.schema(columns).options(**_DIALECT, multiLine=True).csv(path)
+
+
+def record_order() -> Column:
+    """Applied directly to a file that was read, a value that sorts its records as they are written."""
+    return F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
 
 
 def _spans_lines(spark: SparkSession, path: str) -> bool:
-    """Whether a quoted value runs over a line break.
+    """Whether a quoted value runs over a line break. A stray quote inside a plain cell opens none.
 
     Spark reads such a file in a single task, so it is worth a parallel scan to rule that out.
     """
-    n_quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+    is_left_open = F.regexp_replace("value", _QUOTED_CELL, "x").rlike('(?<![^,])"')
+    return not spark.read.text(path).where(F.col("value").contains('"') & is_left_open).isEmpty()

@@ -6,6 +6,7 @@ import pytest
 
 from basketlens.cli import main
 from basketlens.jobs.workspace import Workspace
+from basketlens.plans import scoring
 from basketlens.settings import Settings
 from basketlens.sources.tables import read_table
 from tests.support import as_tuples, sql_frame, write_delivery
@@ -31,7 +32,14 @@ def test_settings_override_only_what_they_name():
 
 
 @pytest.mark.parametrize(
-    "text", ["training.famly = 'logistic'", "training.test_share = 1.5", "features.baskets.size_limits = [5, 3]"]
+    "text",
+    [
+        "training.famly = 'logistic'",
+        "training.test_share = 1.5",
+        "features.baskets.size_limits = [5, 3]",
+        "features.clustering.columns = ['veg', 'eval_set']",
+        "features.factors.columns = []",
+    ],
 )
 def test_wrong_settings_are_refused(text):
     with pytest.raises(ValueError):
@@ -64,8 +72,18 @@ def test_from_tables_to_described_forecasts(spark, small_dir, tmp_path, output):
     assert len(answers) == len(sql_frame(small_dir, "scenario_answers", "scenario_id"))
     assert set(answers) == described
 
+    served = scoring.scenario_predictions(spark, small_dir, serving=workspace.serving.store.root)
+    assert set(as_tuples(served.dropna(), "label", "description")) == described
+
+    (tmp_path / "runs.toml").write_text("same = { method = 'kmeans', k = 3 }")
+    command("try-clusterings", tmp_path / "runs.toml")
+    assert as_tuples(workspace.store("trials").read("report"), "run_name", "agreement") == [("same", pytest.approx(1))]
+
     made = workspace.features.latest()
     command("export", tmp_path / "files")
+    command("forecast-files", tmp_path / "files" / "shoppers.csv")
+    totals = as_tuples(workspace.store("profile_files").read("forecast"), "status", "total")
+    assert totals == [("accepted", made.read("shoppers").count())] * 3
     command("restore", tmp_path / "files" / "shoppers.csv", tmp_path / "files" / "factors.csv")
     restored = workspace.features.latest()
     assert restored.number > made.number

@@ -10,7 +10,7 @@ from basketlens.learning import blocks, cluster_scores, clustering, kmeans, mixt
 from basketlens.learning.blocks import FeatureBlocks
 from basketlens.plans import clustering as plans
 from basketlens.plans.inputs import saved
-from basketlens.schema import BASKET_FEATURES
+from basketlens.schema import BASKET_FEATURES, CATEGORIES, GAP
 from basketlens.session import run_side_by_side
 from basketlens.settings import ClusterSettings
 from basketlens.sources.store import Store
@@ -229,3 +229,24 @@ def test_mixture_sweep_scores_the_fits_that_it_saves(spark, small_dir, output):
         assert fit.calinski_harabasz == pytest.approx(brute_force.calinski_harabasz(rows, labels)[1])
     assert list(result.index[result.is_best]) == [result.bic.idxmin()]
     assert Store(spark, output).read("baskets").count() == len(rows)
+
+
+def test_the_named_runs_keep_their_laws_on_their_own_columns(spark, data_dir, output):
+    baskets = sql_frame(data_dir, "complete_baskets", "order_id")
+    result = indexed(plans.compare_clustering_settings(spark, data_dir, output=output), ["run_name", "order_id"])
+    report = indexed(Store(spark, output).read("report"), "run_name")
+    timed = baskets[[*BASKET_FEATURES, "order_dow", "order_hour_of_day", GAP]].to_numpy()
+    spaces = {"categories": baskets[list(CATEGORIES)].to_numpy(), "timing": (timed - timed.mean(0)) / timed.std(0)}
+    for (name, rows), k in zip(spaces.items(), (8, 6)):
+        run = result.loc[name]
+        labels = run.label.to_numpy()
+        assert_numbered_by_falling_size(labels, k)
+        assert list(run.current_label) == list(saved_labels(data_dir)) and set(run.agreement) == {report.agreement[name]}
+        assert list(report.cluster_sizes[name]) == list(np.bincount(labels)[1:])
+        assert report.calinski_harabasz[name] == pytest.approx(brute_force.calinski_harabasz(rows, labels)[1])
+        if name == "categories":
+            nearest = brute_force.distances(rows, brute_force.label_means(rows, labels)).argmin(axis=1)
+            assert np.mean(nearest == labels - 1) >= 0.99
+        else:
+            refitted = brute_force.mixture_of(rows, brute_force.one_hot(labels), "diag")
+            assert np.mean(brute_force.log_joint(rows, *refitted).argmax(axis=1) == labels - 1) >= 0.9

@@ -7,6 +7,7 @@ from basketlens.learning import factors
 from basketlens.operators import neighbours, ranks
 from basketlens.plans import factors as plans
 from basketlens.schema import SHOPPER_FEATURES
+from basketlens.settings import FactorSettings
 from basketlens.sources.small import small_table
 from basketlens.sources.tables import read_table
 from basketlens.sources.weights import newest_loadings
@@ -40,6 +41,19 @@ def test_a_planted_factor_is_recovered_and_a_constant_feature_loads_nothing(spar
     assert loadings[-1] == 0
 
 
+def test_factor_settings_choose_the_columns_and_end_the_fit(spark):
+    rows = zip([1, 2, 3, 4, 5], [-2, -1, 0, 1, 2], [9, 2, 6, -4, 0], [0, 7, 7, 1, 3])
+    profiles = small_table(spark, rows, "veg int, meat int, fish int, dairy int")
+
+    def first_factor(**limits):
+        settings = FactorSettings(n_factors=2, columns=("veg", "meat", "fish"), **limits)
+        return dict(as_tuples(factors.factor_loadings(profiles, settings).where("factor = 1"), "feature", "loading"))
+
+    settled, early = first_factor(), first_factor(max_iterations=2)
+    assert early == pytest.approx({"veg": 0.90141, "meat": 0.90141, "fish": -0.78011}, abs=1e-5)
+    assert first_factor(tolerance=1e6) == early and settled["veg"] == pytest.approx(1, abs=1e-3)
+
+
 def test_factor_loadings(spark, any_dir):
     expected, _ = brute_force.factor_analysis(scaled_rows(any_dir), 4)
     loadings = as_matrix(plans.factor_loadings(spark, any_dir).toPandas(), "factor")

@@ -69,6 +69,7 @@ QUERY_BY_STATEMENT = {
     "shopper_affinities_history_only": shoppers.shopper_affinities_history_only,
     "shopper_order_habits": shoppers.shopper_order_habits,
     "shopper_profiles": shoppers.shopper_profiles,
+    "product_suggestions": shoppers.discover_products,
     "running_affinities": shoppers.merge_latest_orders,
     "class_shares_and_weights": training.class_shares_and_weights,
 }
