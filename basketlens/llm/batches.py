@@ -30,9 +30,11 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
 
 def end_to_end(texts: pa.Array, lead: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, each preceded by ``lead``, and the offsets at which they start and the last ends."""
-    encoded = as_bytes(texts)
-    offsets = np.cumsum([0, *(len(lead) + len(text) for text in encoded)])
-    return np.frombuffer(lead.join([b"", *encoded]), np.uint8), offsets
+    prefix, nothing = (pa.scalar(value, pa.large_binary()) for value in (lead, b""))
+    joined = pc.binary_join_element_wise(prefix, texts.cast(pa.large_binary()), nothing, null_handling="replace")
+    _, offsets, data = joined.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(joined) + 1)
+    return np.frombuffer(data, np.uint8, offsets[-1]), offsets
 
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

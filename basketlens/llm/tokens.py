@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -14,16 +13,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from basketlens.llm.batches import end_to_end, portions, spans
 from basketlens.llm.corpus import distinct_documents
 
 TOKEN = np.dtype("<u4")
 # A task forgets the words it has encoded once they take about this much memory.
-CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 128
+CACHE_BYTES = 40 << 20
 _WORDS_AT_ONCE = 256
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 4 << 20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -71,43 +71,56 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _works_by_word(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer) if _works_by_word(self._tokenizer) else None
         self._cache_bytes = cache_bytes
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which the texts start and the last ends."""
+        if self._token_bytes is None:
+            return self._tokenize(texts.fill_null("").to_pylist())
         data, offsets = end_to_end(texts)
-        is_bound = np.append(_word_starts(data) if self._by_word else np.zeros(len(data), bool), True)
+        is_bound = np.append(_word_starts(data), True)
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-        words = pc.dictionary_encode(pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers))
-        entries = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))[words.indices.to_numpy()]
+        entries = self._look_up(_cut(data, bounds))
         starts = self._offsets[entries]
         lengths = self._offsets[entries + 1] - starts
         return self._ids[spans(starts, lengths)], np.append(0, np.cumsum(lengths))[np.searchsorted(bounds, offsets)]
 
     def _forget(self) -> None:
-        self._entries: dict[str, int] = {}
+        self._words = pa.array([], pa.large_string())
         self._ids, self._offsets = np.empty(0, TOKEN), np.zeros(1, np.int64)
 
-    def _look_up(self, distinct: np.ndarray) -> np.ndarray:
+    def _look_up(self, words: pa.Array) -> np.ndarray:
         """The cache entry of each word, after encoding those that are new."""
-        if len(self._entries) * _ENTRY_BYTES + 2 * self._ids.nbytes > self._cache_bytes:
+        if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > self._cache_bytes:
             self._forget()
-        known = self._entries
-        n_known = len(known)
-        entries = np.array([known.setdefault(word, len(known)) for word in distinct], np.int64)
-        ids, lengths = [self._ids], []
-        for new in batched(distinct[entries >= n_known], _WORDS_AT_ONCE):
-            encoded = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, TOKEN))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new)))
-        self._ids = np.concatenate(ids)
-        ends = self._offsets[-1] + np.cumsum(np.fromiter(chain(*lengths), np.int64))
-        self._offsets = np.append(self._offsets, ends)
-        return entries
+        n_known = len(self._words)
+        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
+        self._words = coded.dictionary
+        if len(self._words) > n_known:
+            self._learn(self._words[n_known:])
+        return coded.indices.to_numpy()[n_known:]
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode words as running text wherever they would part again, and divide the ids by their bytes."""
+        data, offsets = end_to_end(words)
+        runs_on = np.append(_word_starts(data), False)[offsets]
+        runs_on[::_WORDS_AT_ONCE] = False
+        ids, _ = self._tokenize(_cut(data, offsets[~runs_on]).to_pylist())
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets[1:], side="right")
+        self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, len(self._ids) + ends)
+
+    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # The other cores belong to other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        found = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return np.fromiter(chain.from_iterable(found), TOKEN), np.cumsum([0, *map(len, found)])
+
+
+def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
@@ -127,12 +140,21 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 
 
 def _works_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether cutting a text at ``_word_starts`` leaves its ids as they are."""
-    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
+    """Whether the tokens spell out a text byte for byte, and stay the same if it is cut at ``_word_starts``."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    if tokenizer.normalizer is not None or not isinstance(splitter, ByteLevel) or not isinstance(model, BPE):
         return False
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    plain = splitter["type"] == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    return plain and not any(
+    adds_text = splitter.add_prefix_space or model.continuing_subword_prefix or model.end_of_word_suffix
+    loses_text = any(tokenizer.token_to_id(byte) is None for byte in ByteLevel.alphabet())
+    spans_words = not splitter.use_regex or any(
         token.lstrip or token.rstrip or token.single_word or set(token.content) & set(" \n.,")
         for token in tokenizer.get_added_tokens_decoder().values()
     )
+    return not (adds_text or loses_text or spans_words or model.dropout)
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes each id stands for. A byte-level vocabulary spells every byte as one character."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
