@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.operators.joins import broadcast_if_small
 from basketlens.sources.scratch import materialize, scratch_tables
 
 _PLACED = "group long, item long, bin long, offset long, open_fill long"
@@ -50,7 +49,7 @@ def pack(pieces: DataFrame, settings: PackingSettings = PackingSettings()) -> Da
     items = numbered.select("item", F.col("row.length").cast("long").alias("length"))
     full = items.where(F.col("length") == settings.capacity).selectExpr("item", "item AS bin", "0L AS offset")
     places = _place(items.where(F.col("length").between(1, settings.capacity - 1)), settings).unionByName(full)
-    placed = numbered.join(broadcast_if_small(places), "item", "left")
+    placed = numbered.join(places, "item", "left")
     return placed.select("row.*", F.col("bin").alias("sequence_id"), "offset")
 
 
