@@ -7,6 +7,8 @@ log d joins each way, moves no text, and is never gathered in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from basketlens.operators.joins import salted_join
 from basketlens.sources.scratch import materialize
 
 _MESSAGE = ["conv_id", "message_id"]
+_BRANCH = ["conv_id", "leaf_id", "branch_rank", "branch_score"]
 
 
 def thread_turns(turns: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def format_best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> Da
     """
     said = messages.groupBy(*_MESSAGE).agg(F.max(F.struct("role", "text")).alias("said")).select(*_MESSAGE, "said.*")
     turns = best_paths(messages, paths_per_tree).join(said, _MESSAGE)
-    return format_turns(turns, ["conv_id", "leaf_id", "branch_rank", "branch_score"])
+    return format_turns(turns, _BRANCH)
 
 
 def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame:
@@ -51,48 +54,55 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     no root because replies run in a circle are on no path, and neither are rows without both ids. Of
     rows that share an id, the greatest parent and score count.
     """
-    score = F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0)))
-    replies = messages.dropna(subset=_MESSAGE).groupBy(*_MESSAGE)
-    jumps = _doubling_jumps(
-        replies.agg(F.max("parent_id").alias("above"), F.lit(1).cast("long").alias("depth"), F.max(score).alias("total"))
-    )
-
-    parents = jumps[0].selectExpr("conv_id", "above AS message_id").distinct()
-    leaves = jumps[-1].where("above IS NULL").join(parents, _MESSAGE, "left_anti")
+    jumps = _doubling_jumps(_replies(messages))
     best_first = Window.partitionBy("conv_id").orderBy(F.desc("branch_score"), F.desc("depth"), "message_id")
-    ranked = leaves.withColumn("branch_score", F.expr("total / depth"))
+    ranked = _arrived(jumps).where("is_leaf").withColumn("branch_score", F.expr("total / depth"))
     ranked = ranked.withColumn("branch_rank", F.row_number().over(best_first))
     if paths_per_tree is not None:
         ranked = ranked.where(F.col("branch_rank") <= paths_per_tree)
 
-    branch = ["conv_id", "leaf_id", "branch_rank", "branch_score"]
-    paths = ranked.withColumns({"leaf_id": F.col("message_id"), "position": F.col("depth") - 1})
-    paths = paths.select(*branch, "position", "message_id")
-    for level in reversed(range(len(jumps) - 1)):
-        higher = F.struct((F.col("position") - 2**level).alias("position"), F.col("above").alias("message_id"))
-        paths = (
-            paths.join(jumps[level].select(*_MESSAGE, "above"), _MESSAGE)
-            .select(*branch, F.inline(F.array(F.struct("position", "message_id"), higher)))
-            .where("position >= 0")
-        )
+    leaves = ranked.withColumn("leaf_id", F.col("message_id"))
+    paths = materialize(leaves.selectExpr(*_BRANCH, "depth - 1 AS position", "message_id"))
+    # With the last 2^k messages of each path known, their jumps lead to the 2^k before them.
+    for level, jump in enumerate(jumps[:-1]):
+        unfinished = paths.where(F.col("position") >= 2**level).join(jump.select(*_MESSAGE, "above"), _MESSAGE)
+        earlier = unfinished.selectExpr(*_BRANCH, f"position - {2**level} AS position", "above AS message_id")
+        paths = paths.unionByName(materialize(earlier))
     return paths
 
 
+def _replies(messages: DataFrame) -> DataFrame:
+    """A row per message, with the one ``above`` it. An unknown parent gets a row too, which counts for nothing."""
+    mentions = messages.dropna(subset=_MESSAGE).selectExpr(
+        "conv_id",
+        "stack(2, message_id, true, parent_id, nanvl(double(score), 0), parent_id, false, NULL, NULL)"
+        " AS (message_id, is_own, above, score)",
+    )
+    return mentions.dropna(subset="message_id").groupBy(*_MESSAGE).agg(
+        F.expr("max(above) AS above"),
+        F.expr("bigint(any(is_own)) AS depth"),
+        F.expr("zeroifnull(max(score)) AS total"),
+        F.expr("every(is_own) AS is_leaf"),
+    )
+
+
 def _doubling_jumps(replies: DataFrame) -> list[DataFrame]:
-    """Table k gives the message 2^k steps ``above`` each, and the ``depth`` and score ``total`` short of that one.
+    """Table k gives the message 2^k steps ``above``, and the ``depth`` and score ``total`` short of that one.
 
-    In a tree each step brings further messages to their root. Once none arrives, the rest go in circles.
+    A message that has arrived at its root is in no later table, so one deep tree doesn't hold up the rest.
+    In a tree each step brings further messages there. Once none arrives, the others go in circles.
     """
-    jumps = [materialize(replies)]
-    n_before, n_climbing = None, jumps[-1].where("above IS NOT NULL").count()
-    while n_climbing not in (0, n_before):
-        onward = jumps[-1].toDF("conv_id", "above", "next_above", "more_depth", "more_total")
-        doubled = salted_join(jumps[-1], onward, ["conv_id", "above"]).selectExpr(
-            *_MESSAGE,
-            "next_above AS above",
-            "depth + zeroifnull(more_depth) AS depth",
-            "total + zeroifnull(more_total) AS total",
+    jumps, n_before = [materialize(replies)], None
+    while (n_climbing := (climbing := jumps[-1].where("above IS NOT NULL")).count()) not in (0, n_before):
+        onward = climbing.unionByName(_arrived(jumps)).drop("is_leaf")
+        onward = onward.toDF("conv_id", "above", "next_above", "more_depth", "more_total")
+        doubled = salted_join(climbing, onward, ["conv_id", "above"], "inner").selectExpr(
+            *_MESSAGE, "next_above AS above", "depth + more_depth AS depth", "total + more_total AS total", "is_leaf"
         )
         jumps.append(materialize(doubled))
-        n_before, n_climbing = n_climbing, jumps[-1].where("above IS NOT NULL").count()
+        n_before = n_climbing
     return jumps
+
+
+def _arrived(jumps: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, jumps).where("above IS NULL")
