@@ -21,14 +21,18 @@ _UNSAFE_IN_ROLE = _UNSAFE_IN_TEXT + r"| (?<=: )"
 _UTF32_BYTES = 4
 
 
-def format_turns(turns: DataFrame, keys: Sequence[str], trained_role: str = TRAINED_ROLE) -> DataFrame:
+def format_turns(
+    turns: DataFrame, keys: Sequence[str], facts: Sequence[str] = (), trained_role: str = TRAINED_ROLE
+) -> DataFrame:
     """From rows of position, role and text, one row per conversation: its keys, ``formatted`` and ``loss_spans``.
 
     A span (start, length) counts code points from 0 and covers the escaped text of one turn of the
-    trained role, without its markers. A null role or text is written as empty.
+    trained role, without its markers. A null role or text is written as empty. ``facts`` names further
+    columns to keep, which are alike within a conversation.
     """
     header = F.concat(F.lit(TURN_START), _escape("role", _UNSAFE_IN_ROLE), F.lit(ROLE_END))
-    parts = turns.select(*keys, "position", "role", header.alias("header"), _escape("text", _UNSAFE_IN_TEXT).alias("body"))
+    body = _escape("text", _UNSAFE_IN_TEXT)
+    parts = turns.select(*keys, *facts, "position", "role", header.alias("header"), body.alias("body"))
     so_far = Window.partitionBy(*keys).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     tail = F.length("body") + len(TURN_END)
     parts = parts.withColumn("start", F.sum(F.length("header") + tail).over(so_far) - tail)
@@ -36,6 +40,7 @@ def format_turns(turns: DataFrame, keys: Sequence[str], trained_role: str = TRAI
     written = F.struct("position", F.concat("header", "body", F.lit(TURN_END)).alias("turn"))
     span = F.when(F.col("role") == trained_role, F.struct("start", F.length("body").cast("long").alias("length")))
     return parts.groupBy(*keys).agg(
+        *(F.max(name).alias(name) for name in facts),
         F.array_join(F.sort_array(F.collect_list(written))["turn"], "").alias("formatted"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
     )

@@ -21,16 +21,19 @@ _MESSAGE = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "leaf_id", "branch_rank", "branch_score"]
 
 
-def thread_turns(turns: DataFrame) -> DataFrame:
-    """Rows of (conv_id, turn, role, text) as messages, each replying to the one before it.
+def format_conversations(turns: DataFrame) -> DataFrame:
+    """Format rows of (conv_id, turn, role, text) as trees of one branch, in which each row replies to the one before.
 
     Every row is a message, also a repeated one. Null turns come last, and equal ones are ordered by
-    role and then by the length and digest of their text.
+    role and then by the digest of their text. All else is as in ``format_best_paths``.
     """
-    text = or_empty("text")
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), or_empty("role"), F.length(text), F.md5(text))
-    numbered = turns.select("conv_id", F.row_number().over(order).alias("message_id"), "role", "text")
-    return numbered.withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)})
+    said = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    said = said.withColumn("digest", F.unhex(F.md5("text")))
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "digest")
+    # A digest stands in for the text until the paths are known.
+    messages = materialize(said.select("conv_id", "role", "digest", F.row_number().over(in_order).alias("message_id")))
+    chained = messages.withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)})
+    return _format(best_paths(chained).join(messages, _MESSAGE), said, ["conv_id", "role", "digest"])
 
 
 def format_best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame:
@@ -40,9 +43,7 @@ def format_best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> Da
     ``best_paths`` chooses and ``format_turns`` writes. Of rows that share an id, the greatest role and
     text stand for the message. A path is one string in the end, so it has to fit into one row.
     """
-    said = messages.groupBy(*_MESSAGE).agg(F.max(F.struct("role", "text")).alias("said")).select(*_MESSAGE, "said.*")
-    turns = best_paths(messages, paths_per_tree).join(said, _MESSAGE)
-    return format_turns(turns, _BRANCH)
+    return _format(best_paths(messages, paths_per_tree), messages, _MESSAGE)
 
 
 def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame:
@@ -71,6 +72,12 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     return paths
 
 
+def _format(paths: DataFrame, messages: DataFrame, key: list[str]) -> DataFrame:
+    said = messages.groupBy(*key).agg(F.max(F.struct("role", "text")).alias("said"))
+    turns = paths.join(said, key).select(*_BRANCH, "position", "said.*")
+    return format_turns(turns, ["conv_id", "leaf_id"], facts=["branch_rank", "branch_score"])
+
+
 def _replies(messages: DataFrame) -> DataFrame:
     """A row per message, with the one ``above`` it. An unknown parent gets a row too, which counts for nothing."""
     mentions = messages.dropna(subset=_MESSAGE).selectExpr(

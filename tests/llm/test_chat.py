@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens.llm.chat_template import format_turns, masked_texts, parse_turns
-from basketlens.llm.reply_trees import best_paths, format_best_paths, thread_turns
+from basketlens.llm.reply_trees import best_paths, format_best_paths, format_conversations
 from basketlens.sources.small import small_table
 from tests.llm.support import LONG_TEXT, with_clashing_columns
 from tests.support import as_tuples
@@ -25,7 +25,8 @@ def read_back(formatted):
 def test_branches_are_ranked_as_by_walking_up_from_every_leaf(spark, tiny_limits, paths_per_tree):
     draw, rows, expected = random.Random(5), [], []
     # Bushy trees, a deep one, and one in which everybody answers the root.
-    for conv_id, choose_parent in enumerate([draw.randrange] * 3 + [lambda n: max(n - draw.randint(1, 2), 0), lambda n: 0]):
+    shapes = [draw.randrange] * 3 + [lambda n: max(n - draw.randint(1, 2), 0), lambda n: 0]
+    for conv_id, choose_parent in enumerate(shapes):
         parents = [None, *map(choose_parent, range(1, 40))]
         scores = [float(draw.randrange(4)) for _ in parents]
         rows += [(conv_id, message, parent, scores[message], "user", "") for message, parent in enumerate(parents)]
@@ -68,8 +69,8 @@ def test_no_role_or_text_can_forge_a_turn(spark):
 
 
 def test_turns_keep_their_order_with_ties_nulls_and_long_texts(spark):
-    said = [(0, "user", LONG_TEXT), (2, "assistant", None), *[(2, "assistant", "again")] * 2, (None, None, "last")]
+    said = [(0, "user", LONG_TEXT), *[(2, "assistant", "again")] * 2, (2, "assistant", None), (None, None, "last")]
     turns = with_clashing_columns(small_table(spark, [(1, *turn) for turn in reversed(said)], TURNS))
     expected = [(role or "", text or "") for _, role, text in said]
-    assert read_back(format_best_paths(thread_turns(turns))) == {1: (expected, ["", "again", "again"])}
-    assert format_best_paths(thread_turns(turns.limit(0))).isEmpty()
+    assert read_back(format_conversations(turns)) == {1: (expected, ["again", "again", ""])}
+    assert format_conversations(turns.limit(0)).isEmpty()
