@@ -33,7 +33,8 @@ def write_feature_files(features: Version, folder: str) -> dict[str, T.StructTyp
     """Write those of the four tables that there are, the factors with a line each. Returns the files' schemas."""
     tables = {name: features.read(name) for name in ("baskets", "order_types", "shoppers") if features.has(name)}
     if "baskets" in tables:
-        tables["baskets"] = tables["baskets"].select(*dict.fromkeys(["order_id", *CATEGORIES, *BASKET_COLUMNS]), "label")
+        categories_first = dict.fromkeys(["order_id", *CATEGORIES, *BASKET_COLUMNS, "label"])
+        tables["baskets"] = tables["baskets"].select(*categories_first)
     loadings = loading_matrix(features.read("factors"), SHOPPER_FEATURES).tolist()
     columns = ", ".join(f"{name} double" for name in SHOPPER_FEATURES)
     tables["factors"] = small_table(features.spark, loadings, columns).coalesce(1)

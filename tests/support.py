@@ -1,5 +1,7 @@
 """Building small tables, and comparing Spark's results with DuckDB's."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,8 @@ def as_tuples(frame, *columns):
 
 def run_sql(data_dir, text):
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return database.sql(text).to_arrow_table()
 
 

@@ -241,7 +241,8 @@ def test_the_named_runs_keep_their_laws_on_their_own_columns(spark, data_dir, ou
         run = result.loc[name]
         labels = run.label.to_numpy()
         assert_numbered_by_falling_size(labels, k)
-        assert list(run.current_label) == list(saved_labels(data_dir)) and set(run.agreement) == {report.agreement[name]}
+        assert list(run.current_label) == list(saved_labels(data_dir))
+        assert set(run.agreement) == {report.agreement[name]}
         assert list(report.cluster_sizes[name]) == list(np.bincount(labels)[1:])
         assert report.calinski_harabasz[name] == pytest.approx(brute_force.calinski_harabasz(rows, labels)[1])
         if name == "categories":

@@ -46,7 +46,8 @@ def test_adjusted_rand_index(spark):
     cases = {"renamed": ("1122", "2211"), "split": ("1123", "1122"), "crossed": ("1122", "1212"), "one": ("11", "22")}
     rows = [(name, *labels) for name, columns in (cases | {"alone": ("1", "1")}).items() for labels in zip(*columns)]
     found = adjusted_rand_index(small_table(spark, rows, "name string, a string, b string"), "a", "b", ["name"])
-    assert dict(as_tuples(found)) == pytest.approx({"renamed": 1, "split": 4 / 7, "crossed": -0.5, "one": 1, "alone": 1})
+    expected = {"renamed": 1, "split": 4 / 7, "crossed": -0.5, "one": 1, "alone": 1}
+    assert dict(as_tuples(found)) == pytest.approx(expected)
 
 
 def test_suggestions_skip_what_was_bought_in_any_order(spark):
