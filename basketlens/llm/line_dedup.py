@@ -85,7 +85,8 @@ def _repeated_lines(docs: DataFrame, settings: ChunkSettings) -> DataFrame:
     def with_content(lines: Column) -> Column:
         return F.transform("spans", lambda span: span.withField("content", _content(lines, span)))
 
-    read_again = docs.join(broadcast_if_small(suspects), "doc_id").select("doc_id", F.inline(let(_lines(), with_content)))
+    read_again = docs.join(broadcast_if_small(suspects), "doc_id")
+    read_again = read_again.select("doc_id", F.inline(let(_lines(), with_content)))
     # Grouping by content is the byte comparison. A common chunk shrinks to one row per task before the shuffle.
     originals = read_again.groupBy(chunk_hash(F.col("content")), "content").agg(F.min(F.struct(*place)).alias("first"))
     repeats = suspects.select("doc_id", F.inline("spans")).join(originals.select("first.*"), place, "left_anti")

@@ -61,7 +61,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     the farthest is off, so 0 means the exact phrase. A phrase without terms matches nowhere.
     """
     with scratch_tables(index.sparkSession) as store:
-        slots = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
+        slots = phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
         frequencies = store(index.groupBy("term").count())
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         slots = store(lookup(slots, frequencies, ["term"]).withColumn("rarity", F.row_number().over(rarest_first)))

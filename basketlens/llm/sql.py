@@ -24,7 +24,8 @@ WITH docs AS (
 ), items AS (
     SELECT item_id::VARCHAR AS item, {_WORDS} AS words, least(len(words), 13) AS width FROM benchmark
 ), windows AS (
-    SELECT item, width, unnest([words[place : place + width - 1] FOR place IN range(1, len(words) - width + 2)]) AS terms
+    SELECT item, width,
+           unnest([words[place : place + width - 1] FOR place IN range(1, len(words) - width + 2)]) AS terms
     FROM items WHERE width > 0
 ), stretches AS (
     SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS place,

@@ -2,7 +2,6 @@
 
 import random
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -59,10 +58,3 @@ def by_id(frame, *columns):
     found = {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
     assert len(found) == len(rows)
     return found
-
-
-def run_corpus_sql(data_dir, text):
-    with duckdb.connect() as database:
-        for name in ("documents", "pages", "benchmark", "conversations"):
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-        return database.sql(text).to_arrow_table()

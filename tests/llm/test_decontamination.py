@@ -10,8 +10,8 @@ from basketlens.llm.decontamination import contamination, drop_contaminated
 from basketlens.llm.phrase_index import document_lengths, find_phrases, postings
 from basketlens.sources.scratch import materialize
 from basketlens.sources.small import small_table
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, run_corpus_sql, with_clashing_columns
-from tests.support import as_tuples, assert_same_rows
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.support import as_tuples, assert_same_rows, run_sql
 
 
 def benchmark_of(spark, rows):
@@ -46,7 +46,7 @@ def test_matches_equal_sliding_every_phrase_over_every_text(spark, request, slop
 def test_hand_worked_verdicts(spark):
     item = [f"i{number}" for number in range(15)]
     passage = " ".join(item[:13])
-    benchmark = benchmark_of(spark, [(10, " ".join(item)), (9, passage), (9, passage), (2, "Éa_B"), (3, "..."), (4, None)])
+    items = [(10, " ".join(item)), (9, passage), (9, passage), (2, "Éa_B"), (3, "..."), (4, None)]
     texts = {
         1: ", ".join(item).upper(),
         2: f"{passage} {prose(1, 247)}",
@@ -55,7 +55,7 @@ def test_hand_worked_verdicts(spark):
         5: " ".join([*item[2:8], "um", *item[8:]]),
         6: "ÉA b, éa b; Éa\x00b",
     }
-    found = contamination(documents(spark, texts), benchmark)
+    found = contamination(documents(spark, texts), benchmark_of(spark, items))
     assert by_id(found, "n_words", "n_hit", "items", "near_items", "contaminated") == {
         1: (15, 15, ["10", "9"], [], True),
         2: (260, 13, ["10", "9"], [], True),
@@ -68,7 +68,7 @@ def test_hand_worked_verdicts(spark):
 
 def test_the_query_matches_its_statement(spark, data_dir):
     found = queries.benchmark_contamination(spark, data_dir).drop("n_near_items").toArrow()
-    assert_same_rows(found, run_corpus_sql(data_dir, sql.BENCHMARK_CONTAMINATION))
+    assert_same_rows(found, run_sql(data_dir, sql.BENCHMARK_CONTAMINATION))
     assert any(found["contaminated"].to_pylist())
 
 

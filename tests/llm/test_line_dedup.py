@@ -73,12 +73,14 @@ def test_colliding_hashes_remove_nothing_that_differs(spark, monkeypatch, tiny_l
 def test_the_query_loses_no_distinct_line(spark, data_dir):
     texts, cleaned = sample_texts(data_dir), by_id(queries.deduplicated_lines(spark, data_dir), "text", "removed_lines")
     assert cleaned == walk(spark, texts) and sum(bool(removed) for _, removed in cleaned.values()) > 50
-    assert set("\n".join(text for text, _ in cleaned.values()).split("\n")) >= set("\n".join(texts.values()).split("\n"))
+    left = "\n".join(text for text, _ in cleaned.values())
+    assert set(left.split("\n")) >= set("\n".join(texts.values()).split("\n"))
 
 
 def test_odd_rows(spark, odd_docs, no_docs):
     docs = odd_docs.unionByName(documents(spark, {9: LONG_TEXT}), allowMissingColumns=True)
     cleaned = remove_repeated_chunks(docs)
     assert cleaned.columns == docs.columns
-    assert by_id(cleaned, "text", "removed") == {key: (text, "extra") for key, text in ODD_TEXTS.items()} | {9: ("", None)}
+    unchanged = {doc_id: (text, "extra") for doc_id, text in ODD_TEXTS.items()}
+    assert by_id(cleaned, "text", "removed") == unchanged | {9: ("", None)}
     assert remove_repeated_chunks(no_docs).isEmpty()

@@ -32,7 +32,8 @@ def lowest_reachable(nodes, links):
 
 
 def compare_all_pairs(prints):
-    return lowest_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4])
+    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
+    return lowest_reachable(prints, links)
 
 
 @pytest.mark.parametrize("radius", [0, 2, 4])
@@ -58,8 +59,8 @@ def test_crowded_buckets_and_chains_lose_no_link(spark, with_options, tiny_limit
     centre = draw.getrandbits(64)
     values = chain + [flip(centre, draw.randint(0, 9), among=20) for _ in range(250)] + [centre] * 200
     prints = dict(zip(draw.sample(range(-500, 500), len(values)), values))
-    rows = zip(prints, np.array(values, np.uint64).view(np.int64))
-    grouped = simhash.group_fingerprints(small_table(spark, rows, "doc_id long, fingerprint long"), SimHashSettings(block_size=3))
+    rows = small_table(spark, zip(prints, np.array(values, np.uint64).view(np.int64)), "doc_id long, fingerprint long")
+    grouped = simhash.group_fingerprints(rows, SimHashSettings(block_size=3))
     assert by_id(grouped, "component_id") == compare_all_pairs(prints)
 
 
@@ -78,9 +79,9 @@ def test_the_query_equals_comparing_all_pairs(spark, data_dir):
     assert by_id(queries.near_duplicates(spark, data_dir), "fingerprint", "component_id") == expected
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS.values(), "A\x0bB\x1cC\xa0D\x85É", "a b c d a b c d"], ids=lambda text: len(text or ""))
-def test_fingerprints_of_odd_texts(text):
-    assert simhash.simhash((text or "").encode(), 4) % 2**64 == plain_simhash(text)
+def test_fingerprints_of_odd_texts():
+    for text in [*ODD_TEXTS.values(), "A\x0bB\x1cC\xa0D\x85É", "a b c d a b c d"]:
+        assert simhash.simhash((text or "").encode(), 4) % 2**64 == plain_simhash(text)
 
 
 def test_one_of_the_wordless_documents_stays(odd_docs, no_docs):

@@ -8,8 +8,8 @@ import pytest
 from basketlens.llm import queries, sql
 from basketlens.llm.url_filter import judge_urls
 from basketlens.sources.small import small_table
-from tests.llm.support import run_corpus_sql, with_clashing_columns
-from tests.support import as_tuples, assert_same_rows
+from tests.llm.support import with_clashing_columns
+from tests.support import as_tuples, assert_same_rows, run_sql
 
 
 def judged(spark, pages, rules, **options):
@@ -67,4 +67,4 @@ def test_without_rules_all_pages_are_allowed(spark, pages):
 
 
 def test_the_query_matches_its_statement(spark, data_dir):
-    assert_same_rows(queries.url_verdicts(spark, data_dir).toArrow(), run_corpus_sql(data_dir, sql.URL_VERDICTS))
+    assert_same_rows(queries.url_verdicts(spark, data_dir).toArrow(), run_sql(data_dir, sql.URL_VERDICTS))
