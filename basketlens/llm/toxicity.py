@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.corpus import labelled_sample
+from basketlens.llm.corpus import distinct_documents, labelled_sample
 from basketlens.llm.expressions import or_empty
 from basketlens.session import run_side_by_side
 from basketlens.sources.scratch import scratch_tables
@@ -78,9 +78,9 @@ def fit_chain(
 
     A null label leaves the document out of that category's fit only. Of several labels for a document
     the highest counts, and labels of unknown documents are ignored. A category without both classes
-    predicts the one it has, or 0.
+    predicts the one it has, or 0. Ids are treated as in ``distinct_documents``.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, distinct_documents(docs.select("doc_id", "text"))
     targets = F.array(*(F.max(F.col(name).cast("int")) for name in categories))
     known = labels.dropna(subset=["doc_id"]).dropna("all", subset=list(categories))
     known = known.groupBy("doc_id").agg(targets.alias("targets"))
