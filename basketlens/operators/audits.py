@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators.joins import salted_join
 from basketlens.schema import GAP
-from basketlens.sources.scratch import materialize
+from basketlens.sources.scratch import materialize, materialized
 
 # What a sound order satisfies, by the name of the rule. NaN is above 30 for Spark.
 ORDER_RULES = {
@@ -63,10 +63,10 @@ def with_broken_rules(orders: DataFrame) -> DataFrame:
 def wrong_reorder_flags(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The lines whose ``reordered`` flag isn't what the user's earlier orders lead one to expect."""
     sequence = orders.select("order_id", "user_id", "order_number")
-    purchases = materialize(salted_join(lines.dropna(subset="product_id"), sequence, ["order_id"], "inner"))
-    first_purchases = purchases.groupBy("user_id", "product_id").agg(F.min("order_number").alias("first"))
-    return (
-        salted_join(purchases, first_purchases, ["user_id", "product_id"], "inner")
-        .select(*lines.columns, "user_id", F.expr("int(order_number > first) AS expected"))
-        .where("NOT reordered <=> expected")
-    )
+    with materialized(salted_join(lines.dropna(subset="product_id"), sequence, ["order_id"], "inner")) as purchases:
+        first_purchases = purchases.groupBy("user_id", "product_id").agg(F.min("order_number").alias("first"))
+        return materialize(
+            salted_join(purchases, first_purchases, ["user_id", "product_id"], "inner")
+            .select(*lines.columns, "user_id", F.expr("int(order_number > first) AS expected"))
+            .where("NOT reordered <=> expected")
+        )

@@ -1,6 +1,7 @@
 """What has to hold for the jobs to work on very large tables: lean plans and evenly loaded tasks."""
 
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from basketlens.learning.blocks import FeatureBlocks
 from basketlens.operators import joins
 from basketlens.plans import audits, baskets, catalogue, factors, order_types, shoppers
+from basketlens.sources import scratch
 from tests.support import as_tuples, points_table
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -39,7 +41,10 @@ def plan_of(capsys, with_options):
     ],
 )
 def test_relational_queries_stay_in_the_jvm_and_join_on_keys(spark, small_dir, plan_of, query):
-    assert not re.search("Python|InArrow|Cartesian|NestedLoop", plan_of(query(spark, small_dir)))
+    with mock.patch.object(scratch, "write_and_read", side_effect=scratch.write_and_read) as stored:
+        result = query(spark, small_dir)
+    for table in (result, *(call.args[0] for call in stored.mock_calls)):
+        assert not re.search("Python|InArrow|Cartesian|NestedLoop", plan_of(table))
 
 
 def test_profiles_shuffle_no_line_and_read_only_the_columns_they_need(spark, small_dir, plan_of):
