@@ -1,7 +1,10 @@
 """Small corpora for the text operators. All texts here are made up for the tests."""
 
+import re
+
 import pytest
 
+from basketlens.sources import scratch
 from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
 
 
@@ -14,3 +17,17 @@ def odd_docs(spark):
 @pytest.fixture
 def no_docs(spark):
     return documents(spark, [])
+
+
+@pytest.fixture
+def built_in_only(monkeypatch, capsys):
+    """A check that neither a result nor any table stored on the way to it runs Python or a join without keys."""
+    write = scratch.write_and_read
+
+    def check(table):
+        table.explain()
+        assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
+        return table
+
+    monkeypatch.setattr(scratch, "write_and_read", lambda table, path: write(check(table), path))
+    return check

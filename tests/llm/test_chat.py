@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens.llm.chat_template import format_turns, masked_texts, parse_turns
+from basketlens.llm.corpus import read_corpus_table
 from basketlens.llm.reply_trees import best_paths, format_best_paths, format_conversations
 from basketlens.sources.small import small_table
-from tests.llm.support import LONG_TEXT, with_clashing_columns
+from tests.llm.support import LONG_TEXT, sample_rows, with_clashing_columns
 from tests.support import as_tuples
 
 MESSAGES = "conv_id long, message_id long, parent_id long, score double, role string, text string"
@@ -74,3 +75,13 @@ def test_turns_keep_their_order_with_ties_nulls_and_long_texts(spark):
     expected = [(role or "", text or "") for _, role, text in said]
     assert read_back(format_conversations(turns)) == {1: (expected, ["again", "again", ""])}
     assert format_conversations(turns.limit(0)).isEmpty()
+
+
+def test_the_sample_conversations_survive_the_trip(spark, data_dir, built_in_only):
+    expected = {}
+    for row in sorted(sample_rows(data_dir, "conversations"), key=lambda row: row["turn"]):
+        turns, trained = expected.setdefault(row["conv_id"], ([], []))
+        turns.append((row["role"], row["text"]))
+        trained += [row["text"]] * (row["role"] == "assistant")
+    formatted = format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+    assert read_back(built_in_only(formatted)) == expected

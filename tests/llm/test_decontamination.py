@@ -66,8 +66,8 @@ def test_hand_worked_verdicts(spark):
     }
 
 
-def test_the_query_matches_its_statement(spark, data_dir):
-    found = queries.benchmark_contamination(spark, data_dir).drop("n_near_items").toArrow()
+def test_the_query_matches_its_statement(spark, data_dir, built_in_only):
+    found = built_in_only(queries.benchmark_contamination(spark, data_dir)).drop("n_near_items").toArrow()
     assert_same_rows(found, run_sql(data_dir, sql.BENCHMARK_CONTAMINATION))
     assert any(found["contaminated"].to_pylist())
 

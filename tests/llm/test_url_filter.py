@@ -66,5 +66,6 @@ def test_without_rules_all_pages_are_allowed(spark, pages):
     assert as_tuples(judged(spark, pages, []), "rule", "verdict") == [(None, "allow")] * len(pages)
 
 
-def test_the_query_matches_its_statement(spark, data_dir):
-    assert_same_rows(queries.url_verdicts(spark, data_dir).toArrow(), run_sql(data_dir, sql.URL_VERDICTS))
+def test_the_query_matches_its_statement(spark, data_dir, built_in_only):
+    verdicts = built_in_only(queries.url_verdicts(spark, data_dir))
+    assert_same_rows(verdicts.toArrow(), run_sql(data_dir, sql.URL_VERDICTS))
