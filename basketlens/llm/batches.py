@@ -21,6 +21,8 @@ def portions(batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES) -> It
         starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
+    # The worker may now idle beside stages that need the executor's memory.
+    pa.default_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

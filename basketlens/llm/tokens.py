@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +22,7 @@ TOKEN = np.dtype("<u4")
 # A task forgets the words it has encoded once they take about this much memory.
 CACHE_BYTES = 40 << 20
 _WORDS_AT_ONCE = 256
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 3 << 20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -84,24 +83,26 @@ class Encoder:
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         entries = self._look_up(_cut(data, bounds))
-        starts = self._offsets[entries]
-        lengths = self._offsets[entries + 1] - starts
-        return self._ids[spans(starts, lengths)], np.append(0, np.cumsum(lengths))[np.searchsorted(bounds, offsets)]
+        found = pa.LargeListArray.from_arrays(self._offsets, self._ids).take(entries)
+        return found.values.to_numpy(), found.offsets.to_numpy()[np.searchsorted(bounds, offsets)]
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids, self._offsets = np.empty(0, TOKEN), np.zeros(1, np.int64)
 
-    def _look_up(self, words: pa.Array) -> np.ndarray:
+    def _look_up(self, words: pa.Array) -> pa.Array:
         """The cache entry of each word, after encoding those that are new."""
         if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > self._cache_bytes:
             self._forget()
-        n_known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._words = coded.dictionary
-        if len(self._words) > n_known:
-            self._learn(self._words[n_known:])
-        return coded.indices.to_numpy()[n_known:]
+        coded = pc.dictionary_encode(words)
+        # The cache is searched for in the portion and not the reverse, which keeps the hash table small.
+        places = pc.index_in(self._words, coded.dictionary)
+        entries = np.full(len(coded.dictionary), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        if len(new := np.flatnonzero(entries < 0)):
+            entries[new] = len(self._words) + np.arange(len(new))
+            self._learn(coded.dictionary.take(new))
+        return pc.take(entries, coded.indices)
 
     def _learn(self, words: pa.Array) -> None:
         """Encode words as running text wherever they would part again, and divide the ids by their bytes."""
@@ -110,13 +111,15 @@ class Encoder:
         runs_on[::_WORDS_AT_ONCE] = False
         ids, _ = self._tokenize(_cut(data, offsets[~runs_on]).to_pylist())
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets[1:], side="right")
+        self._words = pa.concat_arrays([self._words, words])
         self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, len(self._ids) + ends)
 
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # The other cores belong to other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        found = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(found), TOKEN), np.cumsum([0, *map(len, found)])
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        found = [np.array(encoding.ids, TOKEN) for encoding in encodings]
+        return np.concatenate(found), np.cumsum([0, *map(len, found)])
 
 
 def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
