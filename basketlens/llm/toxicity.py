@@ -7,14 +7,13 @@ so a later model learns to trust them only as far as they hold on new text.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,9 @@ from basketlens.sources.scratch import scratch_tables
 
 # Runs of letters and digits, and runs of symbols.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
+_BLOCK_ROWS = 2_048
+# A fit stops when the next step promises less than this share of the loss.
+_TOLERANCE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -44,18 +46,20 @@ class ChainSettings:
 
 @dataclass(frozen=True)
 class Link:
-    """The model of one category. Where there was nothing to learn from, its base rate stands in."""
+    """The logistic model of one category, with weights on words and on the probabilities of earlier categories."""
 
     category: str
-    model: PipelineModel | None
-    base_rate: float
+    intercept: float
+    words: Mapping[str, float] = field(default_factory=dict)
+    earlier: Mapping[str, float] = field(default_factory=dict)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``p_<category>`` to rows that hold ``words`` and the earlier probabilities."""
-        name = f"p_{self.category}"
-        if self.model is None:
-            return rows.withColumn(name, F.lit(self.base_rate))
-        return self.model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+        """Add ``p_<category>`` to rows that hold their distinct ``words`` and the earlier probabilities."""
+        vocabulary, weights = _constants(self.words, "string"), _constants(self.words.values(), "double")
+        log_odds = F.aggregate(_present(vocabulary), F.lit(self.intercept), lambda total, word: total + weights[word])
+        for name, weight in self.earlier.items():
+            log_odds += weight * F.col(f"p_{name}")
+        return rows.withColumn(f"p_{self.category}", 1 / (1 + F.exp(-log_odds)))
 
 
 def classify(docs: DataFrame, chain: Sequence[Link], threshold: float = ChainSettings.threshold) -> DataFrame:
@@ -107,6 +111,16 @@ def _words() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(or_empty("text")), F.lit(_TOKEN), 0)).alias("words")
 
 
+def _present(vocabulary: Column) -> Column:
+    """The places in the vocabulary of those ``words`` that are in it."""
+    return F.transform(F.array_intersect("words", vocabulary), lambda word: F.array_position(vocabulary, word) - 1)
+
+
+def _constants(values: Iterable[str | float], kind: str) -> Column:
+    """An array literal, sent as one string since no token holds a space. Value by value it takes seconds."""
+    return F.array_remove(F.split(F.lit(" ".join(map(str, values))), " "), "").cast(f"array<{kind}>")
+
+
 def _count_name(category: int, fold: int, target: int) -> str:
     return f"n_{category}_{fold}_{target}"
 
@@ -134,19 +148,47 @@ def _fit_link(
     training = rows.withColumn("label", F.col("targets")[len(earlier)])
     training = training.where(F.col("fold").isin(folds) & F.col("label").isin(0, 1))
     n_clean, n_flagged = training.agg(*(F.count_if(F.col("label") == target) for target in (0, 1))).first()
-    base_rate = n_flagged / max(n_clean + n_flagged, 1)
     if not n_clean or not n_flagged:
-        return Link(category, None, base_rate)
+        return Link(category, np.inf if n_flagged else -np.inf)
 
     clean, flagged = (sum(F.col(_count_name(len(earlier), fold, target)) for fold in folds) for target in (0, 1))
     holding = clean + flagged
     chi_squared = F.try_divide((flagged * n_clean - clean * n_flagged) ** 2, holding * (n_clean + n_flagged - holding))
     telling = word_counts.where(holding > 1).orderBy(chi_squared.desc(), "word").limit(settings.n_words)
-    # No token is empty, so the empty word stands for a vocabulary without any.
-    vocabulary = [row.word for row in telling.select("word").collect()] or [""]
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "present", binary=True),
-        VectorAssembler(inputCols=["present", *(f"p_{name}" for name in earlier)], outputCol="features"),
-        LogisticRegression(regParam=settings.penalty, standardization=False, maxIter=settings.max_iterations),
-    ]
-    return Link(category, Pipeline(stages=stages).fit(training), base_rate)
+    vocabulary = [row.word for row in telling.select("word").collect()]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = pa.Table.from_batches(batches).to_batches(_BLOCK_ROWS)
+        yield pa.record_batch({"weights": [_ridge_logistic(blocks, len(vocabulary), settings)]})
+
+    present = _present(_constants(vocabulary, "string")).alias("present")
+    inputs = training.select("label", present, *(f"p_{name}" for name in earlier))
+    # At most max_labelled rows of at most n_words numbers each, so one task can take them.
+    intercept, *weights = inputs.repartition(1).mapInArrow(fit, "weights array<double>").collect()[0].weights
+    return Link(category, intercept, dict(zip(vocabulary, weights[len(earlier) :])), dict(zip(earlier, weights)))
+
+
+def _ridge_logistic(blocks: Sequence[pa.RecordBatch], n_words: int, settings: ChainSettings) -> np.ndarray:
+    """The intercept, the weights of the earlier probabilities and those of the words, by Newton's method."""
+    n_dense = blocks[0].num_columns - 1
+    ridge = np.append(0.0, np.full(n_dense - 1 + n_words, settings.penalty * sum(map(len, blocks))))
+    best, step, lowest = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf
+    for _ in range(settings.max_iterations):
+        trial = best + step
+        loss, gradient, hessian = ridge @ trial**2 / 2, ridge * trial, np.diag(ridge)
+        for labels, present, *earlier in (block.columns for block in blocks):
+            inputs = np.column_stack([np.ones(len(labels)), *earlier, np.zeros((len(labels), n_words))])
+            inputs[pc.list_parent_indices(present).to_numpy(), n_dense + present.flatten().to_numpy()] = 1
+            log_odds = inputs @ trial
+            chances = np.exp(-np.logaddexp(0, -log_odds))
+            loss += np.logaddexp(0, log_odds).sum() - log_odds @ labels.to_numpy()
+            gradient += (chances - labels.to_numpy()) @ inputs
+            inputs *= np.sqrt(chances * (1 - chances))[:, None]
+            hessian += inputs.T @ inputs
+        if loss > lowest:
+            step /= 2
+            continue
+        best, lowest, step = trial, loss, -np.linalg.solve(hessian, gradient)
+        if -gradient @ step < _TOLERANCE * loss:
+            break
+    return best

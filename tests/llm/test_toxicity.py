@@ -5,6 +5,10 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from basketlens.llm import queries, toxicity
 from basketlens.llm.toxicity import ChainSettings, Link, classify, fit_chain
@@ -31,7 +35,19 @@ def test_the_chain_predicts_unseen_documents_and_uses_earlier_categories(spark):
     flags = by_id(classify(documents(spark, texts), chain), *(f"is_{name}" for name in CATEGORIES))
     assert np.mean([flags[doc_id] == truths[doc_id] for doc_id in range(600, 900)]) > 0.97
     # Twelve words can't cover both lists, so the last link has to rely on the first two.
-    assert min(chain[-1].model.stages[-1].coefficients.toArray()[-2:]) > 1
+    assert chain[-1].earlier["insult"] > 1 and chain[-1].earlier["threat"] > 1
+
+
+def test_a_link_agrees_with_mllib(spark):
+    texts = {doc_id: prose(doc_id, 8, 30) for doc_id in range(300)}
+    docs = documents(spark, texts)
+    labels = labels_of(spark, [(key, int(("w7" in text) != (key % 5 == 0)), 0, 0) for key, text in texts.items()])
+    [link] = fit_chain(docs, labels, ["insult"], ChainSettings(n_words=6, penalty=0.01))
+    counter = CountVectorizerModel.from_vocabulary(list(link.words), "words", "features", binary=True)
+    rows = counter.transform(docs.join(labels, "doc_id").withColumn("words", F.split("text", " "))).coalesce(1)
+    model = LogisticRegression(labelCol="insult", regParam=0.01, standardization=False).fit(rows)
+    expected = by_id(model.transform(rows), vector_to_array("probability")[1])
+    assert by_id(classify(docs, [link]), "p_insult") == pytest.approx(expected, abs=0.005)
 
 
 def test_later_links_learn_from_out_of_fold_probabilities(spark):
@@ -44,7 +60,7 @@ def test_later_links_learn_from_out_of_fold_probabilities(spark):
         if len(categories) == 1:
             return fit_link(rows, word_counts, categories, *others)
         seen.extend(rows.selectExpr("int(p_insult > 0.5) = targets[0]").collect())
-        return Link(categories[-1], None, 0.0)
+        return Link(categories[-1], 0.0)
 
     with mock.patch.object(toxicity, "_fit_link", watched):
         chain = fit_chain(docs, noise, CATEGORIES[:2], ChainSettings(n_folds=2, max_iterations=8))
@@ -63,10 +79,9 @@ def test_the_query_scores_every_document(spark, data_dir):
 def test_odd_rows_and_labels(spark, odd_docs):
     rows = [(1, 0, 1, None), (4, 0, 1, None), (5, 1, 1, None), (5, 0, None, None), (None, 1, 1, 1), (99, 1, 0, 1)]
     chain = fit_chain(odd_docs, with_clashing_columns(labels_of(spark, rows)), CATEGORIES, QUICK)
-    scored = as_tuples(classify(odd_docs, chain), "doc_id", "p_insult", "p_threat", "p_severe")
-    assert len(scored) == len(ODD_ROWS) and {row[2:] for row in scored} == {(1, 0)}
-    insult = {doc_id: probability for doc_id, probability, *_ in scored}
-    assert insult[5] > 0.5 > insult[1] == pytest.approx(insult[2])
+    scored = as_tuples(classify(odd_docs, chain), "p_insult", "p_threat", "p_severe")
+    # The three labelled documents share no word, so only their base rates can be learned.
+    assert scored == [(pytest.approx(1 / 3, abs=1e-3), 1, 0)] * len(ODD_ROWS)
 
 
 def test_empty_tables(spark, no_docs):
