@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -21,8 +23,14 @@ def portions(batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES) -> It
         starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
-    # The worker may now idle beside stages that need the executor's memory.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back at the end of a task, as the worker may then idle beside stages that need it."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.batches import as_bytes, portions
+from basketlens.llm.batches import as_bytes, portions, release_memory
 from basketlens.llm.components import connected_components, unite
 from basketlens.llm.corpus import distinct_documents, without_documents
 from basketlens.operators.joins import lookup, salted_join
@@ -136,6 +136,7 @@ def _spanning_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[
             unite(roots, near, near - lag)
         linked = nodes != nodes[roots]
         yield pa.record_batch({"node": nodes[linked], "parent": nodes[roots[linked]]})
+    release_memory()
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
