@@ -1,8 +1,10 @@
 """Remove runs of lines that repeat anywhere in the corpus, keeping the first of each.
 
-Texts are cut into chunks where a rolling hash over the hashes of their lines has a local minimum.
-A cut depends only on the few lines around it, so a passage is cut alike wherever it stands. Hashes
-of the chunks find the suspects; only those are then read again and compared byte for byte.
+A rolling hash over the hashes of a few lines moves down every text, and chooses the cuts between chunks
+in two ways. One is its local minima. The other is wherever a window isn't followed by the same one
+throughout the corpus, which is where a shared passage begins or ends. Neither depends on a passage's
+place in its document, so all its copies are cut alike from their first line to their last. Only chunks
+whose hashes repeat are read again, and they are compared byte for byte.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.llm.corpus import distinct_documents, unused_name
@@ -21,12 +23,12 @@ from basketlens.sources.scratch import materialize, scratch_tables
 
 @dataclass(frozen=True)
 class ChunkSettings:
-    # The rolling hash covers this many lines.
+    # The rolling hash covers this many lines, not counting blank ones. Neighbouring chunks overlap by one fewer.
     window: int = 2
-    # A cut needs the lowest rolling hash within this many lines on either side. Chunks average 2 * reach + 1 lines.
+    # A local minimum is the lowest rolling hash within this many windows on either side.
     reach: int = 1
-    # Shorter chunks, such as blank lines and closing brackets, repeat by chance and always stay.
-    min_chunk_bytes: int = 40
+    # Shorter passages, such as closing brackets, repeat by chance and always stay.
+    min_passage_bytes: int = 40
     # A line this long is an unwrapped paragraph, and is also a chunk by itself. None: no single line is.
     paragraph_bytes: int | None = 200
 
@@ -37,9 +39,9 @@ def remove_repeated_chunks(
     """The documents with all their columns, and ``text`` without the chunks that occur earlier.
 
     Earlier means in a document with a lower id, or higher up in the same one. So every distinct line
-    survives somewhere. Lines end at LF. A null text stays null, and a text that loses all its lines
-    becomes empty. ``removed_as`` names a column, new or replaced, for the numbers of the removed lines,
-    from 0. Ids are treated as in ``distinct_documents``.
+    survives somewhere. Lines end at LF, and blank ones go only from the inside of a chunk. A null text
+    stays null, and a text that loses all its lines becomes empty. ``removed_as`` names a column, new or
+    replaced, for the numbers of the removed lines, from 0. Ids are treated as in ``distinct_documents``.
     """
     docs = distinct_documents(docs)
     removed = unused_name(docs, "removed")
@@ -54,19 +56,21 @@ def remove_repeated_chunks(
 
 
 def chunks(docs: DataFrame, settings: ChunkSettings = ChunkSettings()) -> DataFrame:
-    """A row per chunk that is long enough to remove: doc_id, first_line (from 0), n_lines and ``hash``."""
-
-    def of_lines(lines: Column) -> Column:
-        def describe(span: Column) -> Column:
-            return let(
-                _content(lines, span),
-                lambda text: F.struct(span.alias("span"), chunk_hash(text).alias("hash"), F.octet_length(text)),
-            )
+    """A row per chunk whose hashes repeat: doc_id, first_line (from 0) and n_lines. Ids must be unique."""
+    with scratch_tables(docs.sparkSession) as store:
+        windows = store(docs.select("doc_id", F.inline(let(_lines(), lambda lines: _windows(lines, settings)))))
+        # One window always follows another if its places are the other's next places.
+        occurrences = windows.groupBy("hash").agg(
+            F.expr("count(*) > 1 AS repeats"),
+            F.expr("bit_xor(hash(doc_id, step)) AS places"),
+            F.expr("bit_xor(hash(doc_id, step + 1)) AS next_places"),
+        )
+        shared = store(occurrences.where("repeats").drop("repeats"))
+        return materialize(_cut(salted_join(windows, shared, ["hash"], "inner"), settings))
 
-        return F.transform(F.concat(_content_defined_spans(lines, settings), _paragraphs(lines, settings)), describe)
 
-    found = docs.select("doc_id", F.inline(let(_lines(), of_lines)).alias("span", "hash", "n_bytes"))
-    return found.where(F.col("n_bytes") >= settings.min_chunk_bytes).select("doc_id", "span.*", "hash")
+def line_hash(line: Column) -> Column:
+    return F.xxhash64(line)
 
 
 def chunk_hash(content: Column) -> Column:
@@ -76,11 +80,8 @@ def chunk_hash(content: Column) -> Column:
 def _repeated_lines(docs: DataFrame, settings: ChunkSettings) -> DataFrame:
     """Per document that has any, the ``lines`` of its chunks that equal an earlier chunk."""
     place = ["doc_id", "first_line", "n_lines"]
-    with scratch_tables(docs.sparkSession) as store:
-        hashed = store(chunks(docs, settings))
-        shared_hashes = store(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-        suspects = salted_join(hashed, shared_hashes, ["hash"], "left_semi")
-        suspects = materialize(suspects.groupBy("doc_id").agg(F.collect_list(F.struct(*place[1:])).alias("spans")))
+    found = chunks(docs, settings)
+    suspects = materialize(found.groupBy("doc_id").agg(F.collect_list(F.struct(*place[1:])).alias("spans")))
 
     def with_content(lines: Column) -> Column:
         return F.transform("spans", lambda span: span.withField("content", _content(lines, span)))
@@ -89,56 +90,71 @@ def _repeated_lines(docs: DataFrame, settings: ChunkSettings) -> DataFrame:
     read_again = read_again.select("doc_id", F.inline(let(_lines(), with_content)))
     # Grouping by content is the byte comparison. A common chunk shrinks to one row per task before the shuffle.
     originals = read_again.groupBy(chunk_hash(F.col("content")), "content").agg(F.min(F.struct(*place)).alias("first"))
-    repeats = suspects.select("doc_id", F.inline("spans")).join(originals.select("first.*"), place, "left_anti")
+    repeats = found.join(originals.select("first.*"), place, "left_anti")
     numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
     return repeats.groupBy("doc_id").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_list(numbers)))).alias("lines")
     )
 
 
-def _content_defined_spans(lines: Column, settings: ChunkSettings) -> Column:
-    """Spans of two lines or more that cover the text, unless it has only one."""
-    n_lines = F.size(lines)
-
-    def rolling(hashes: Column) -> Column:
-        """The cyclic polynomial of the hashes in the window that ends at each line."""
-
-        def ending_at(_: Column, line: Column) -> Column:
-            terms = (_rotate(F.zeroifnull(F.get(hashes, line - age)), age) for age in range(settings.window))
-            return reduce(lambda left, right: left.bitwiseXOR(right), terms)
-
-        return F.transform(hashes, ending_at)
-
-    def cuts(rolled: Column) -> Column:
-        def after(value: Column, line: Column) -> Column:
-            around = [F.get(rolled, line + step) for step in range(-settings.reach, settings.reach + 1) if step]
-            return F.when(line.between(1, n_lines - 3) & (value < F.least(*around)), line + 1)
-
-        return F.array_compact(F.transform(rolled, after))
-
-    def between(inner: Column) -> Column:
-        starts, ends = F.array_prepend(inner, 0), F.array_append(inner, n_lines)
-        return F.zip_with(starts, ends, lambda start, end: _span(start, end - start))
-
-    rolled = let(F.transform(lines, lambda line: F.xxhash64(line)), rolling)
-    return F.filter(let(let(rolled, cuts), between), lambda span: span["n_lines"] > 1)
-
-
-def _paragraphs(lines: Column, settings: ChunkSettings) -> Column:
-    def if_long(line: Column, number: Column) -> Column:
-        return F.when(F.octet_length(line) >= F.lit(settings.paragraph_bytes), _span(number, F.lit(1)))
-
-    return F.array_compact(F.transform(lines, if_long))
+def _windows(lines: Column, settings: ChunkSettings) -> Column:
+    """The rolling hash at each ``step`` down a text, and without a step the hash of each paragraph."""
+
+    def describe(line: Column, number: Column) -> Column:
+        facts = F.struct(number.alias("number"), line_hash(line).alias("hash"), F.octet_length(line).alias("n_bytes"))
+        return F.when(F.btrim(line, F.lit(" \t\r")) != "", facts)
+
+    def window(step: Column, members: list[Column]) -> Column:
+        terms = (_rotate(line["hash"], age) for age, line in enumerate(reversed(members)))
+        first, last = members[0], members[-1]
+        return F.struct(
+            step.alias("step"),
+            F.xxhash64(reduce(lambda a, b: a.bitwiseXOR(b), terms), last["number"] - first["number"]).alias("hash"),
+            first["number"].alias("first_line"),
+            last["number"].alias("last_line"),
+            (sum(line["n_bytes"] + 1 for line in members) - 1).alias("n_bytes"),
+            (last["n_bytes"] + 1).alias("new_bytes"),
+        )
+
+    def of_filled(filled: Column) -> Column:
+        def rolled(_: Column, step: Column) -> Column:
+            return window(step, [filled[step + offset] for offset in range(settings.window)])
+
+        last_lines = F.slice(filled, settings.window, F.size(filled))
+        long_lines = F.filter(filled, lambda line: line["n_bytes"] >= F.lit(settings.paragraph_bytes))
+        paragraphs = F.transform(long_lines, lambda line: window(F.lit(None).cast("int"), [line]))
+        return F.concat(F.transform(last_lines, rolled), paragraphs)
+
+    return let(F.array_compact(F.transform(lines, describe)), of_filled)
+
+
+def _cut(repeated: DataFrame, settings: ChunkSettings) -> DataFrame:
+    """Merge windows into chunks. Adjoining ones form a ``passage``, and those that never occur apart a ``run``."""
+    in_order = Window.partitionBy("doc_id").orderBy("step", "first_line")
+
+    def numbered_from(opens: Column) -> Column:
+        return F.count_if(opens).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+
+    adjoins = F.coalesce(F.lag("step").over(in_order) + 1 == F.col("step"), F.lit(False))
+    always_follows = adjoins & (F.lag("next_places").over(in_order) == F.col("places"))
+    passage_bytes = F.expr("sum(IF(adjoins, new_bytes, n_bytes))").over(Window.partitionBy("doc_id", "passage"))
+    around = Window.partitionBy("doc_id", "run").orderBy("step").rowsBetween(-settings.reach, settings.reach)
+    return (
+        repeated.withColumns({"adjoins": adjoins, "always_follows": always_follows})
+        .withColumns({"passage": numbered_from(~F.col("adjoins")), "run": numbered_from(~F.col("always_follows"))})
+        .withColumns({"passage_bytes": passage_bytes, "lowest": F.min("hash").over(around)})
+        .where(F.col("passage_bytes") >= settings.min_passage_bytes)
+        .withColumn("chunk", numbered_from(F.expr("NOT always_follows OR hash = lowest")))
+        .groupBy("doc_id", "chunk")
+        .agg(F.expr("min(first_line) AS first_line"), F.expr("max(last_line) - min(first_line) + 1 AS n_lines"))
+        .drop("chunk")
+    )
 
 
 def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _span(first_line: Column, n_lines: Column) -> Column:
-    return F.struct(first_line.alias("first_line"), n_lines.alias("n_lines"))
-
-
 def _content(lines: Column, span: Column) -> Column:
     numbers = F.sequence(span["first_line"], span["first_line"] + span["n_lines"] - 1)
     return _joined(lines, numbers)

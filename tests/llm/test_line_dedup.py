@@ -1,7 +1,8 @@
 """Content-defined chunks, and their removal against a plain walk through the corpus."""
 
 import random
-from collections import defaultdict
+from collections import Counter
+from itertools import chain, groupby, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,33 +17,51 @@ def lines(seed, n_lines):
     return [prose(f"{seed} {line}", 6) for line in range(n_lines)]
 
 
-def walk(spark, texts):
-    """Each text without the chunks that were seen before, and the numbers of their lines."""
-    seen, removed = set(), defaultdict(set)
-    for doc_id, first, n_lines in as_tuples(chunks(documents(spark, texts)), "doc_id", "first_line", "n_lines"):
-        content = tuple(texts[doc_id].split("\n")[first : first + n_lines])
-        removed[doc_id] |= set(range(first, first + n_lines)) if content in seen else set()
-        seen.add(content)
-    return {
-        doc_id: (
-            "\n".join(line for number, line in enumerate(text.split("\n")) if number not in removed[doc_id]),
-            sorted(removed[doc_id]),
-        )
-        for doc_id, text in texts.items()
-    }
+def walk(texts):
+    """Each text without the paragraphs and pairs of lines that were seen before, and the numbers of those lines."""
+    split = {doc_id: text.split("\n") for doc_id, text in sorted(texts.items())}
+    filled = {doc_id: [number for number, line in enumerate(own) if line.strip()] for doc_id, own in split.items()}
+    counts = Counter(tuple(own[a : b + 1]) for doc_id, own in split.items() for a, b in pairwise(filled[doc_id]))
+    seen, cleaned = set(), {}
+    for doc_id, own in split.items():
+        spans, removed = [(number, number) for number in filled[doc_id] if len(own[number].encode()) >= 200], set()
+        for repeats, pairs in groupby(pairwise(filled[doc_id]), lambda at: counts[tuple(own[at[0] : at[1] + 1])] > 1):
+            pairs = list(pairs)
+            if repeats and len("\n".join(own[number] for number in set(chain(*pairs))).encode()) >= 40:
+                spans += pairs
+        for first, last in spans:
+            content = tuple(own[first : last + 1])
+            removed |= set(range(first, last + 1)) if content in seen else set()
+            seen.add(content)
+        cleaned[doc_id] = ("\n".join(line for number, line in enumerate(own) if number not in removed), sorted(removed))
+    return cleaned
 
 
 @pytest.mark.parametrize("settings", [ChunkSettings(), ChunkSettings(window=3, reach=2, paragraph_bytes=None)])
-def test_chunks_cover_a_text_and_resist_shifts(spark, settings):
+def test_chunks_cover_a_passage_and_resist_shifts(spark, settings):
     texts = {shift: "\n".join(lines(shift, shift) + lines("shared", 60)) for shift in range(6)}
     spans = as_tuples(chunks(documents(spark, texts), settings), "doc_id", "first_line", "n_lines")
-    inner_cuts = set()
-    for shift in texts:
-        own = [(first, n_lines) for doc_id, first, n_lines in spans if doc_id == shift]
-        assert [line for first, n_lines in own for line in range(first, first + n_lines)] == list(range(shift + 60))
-        assert min(n_lines for _, n_lines in own) >= 2
-        inner_cuts.add(tuple(first - shift for first, _ in own if first - shift >= settings.window + settings.reach))
-    assert len(inner_cuts) == 1 and len(inner_cuts.pop()) > 6
+    [cut] = {tuple((first - shift, n_lines) for doc_id, first, n_lines in spans if doc_id == shift) for shift in texts}
+    assert {line for first, n_lines in cut for line in range(first, first + n_lines)} == set(range(60))
+    assert min(n_lines for _, n_lines in cut) >= settings.window and 6 < len(cut) < 30
+
+
+def test_a_passage_goes_whole_however_it_is_wrapped(spark):
+    texts, expected = {}, {}
+    for case, (n_lines, line_break) in enumerate(product([2, 3, 4, 6, 10, 60], ["\n", "\n\n", "\r\n\r\n"])):
+        passage = line_break.join(prose(f"passage {case} {line}", 60 // n_lines) for line in range(n_lines))
+        first, later = (lines(f"{case} {name}", 4) for name in ("first", "later"))
+        # The first holder has an exact copy, so the lines around its passage repeat as well.
+        texts[3 * case] = texts[3 * case + 1] = "\n".join([*first[:1], passage, *first[1:]])
+        texts[3 * case + 2] = "\n".join([*later[:3], passage, *later[3:]])
+        expected |= {3 * case: texts[3 * case], 3 * case + 1: "", 3 * case + 2: "\n".join(later)}
+    assert by_id(remove_repeated_chunks(documents(spark, texts)), "text") == expected
+
+
+def test_a_single_line_between_blank_ones_and_a_few_brackets_stay(spark):
+    common = prose("common", 12)
+    texts = {number: f"{prose(number, 9)}\n\n{common}\n\n{prose(number + 9, 9)}\n  }}\n}}" for number in range(3)}
+    assert by_id(remove_repeated_chunks(documents(spark, texts)), "text") == texts
 
 
 def test_passages_go_from_later_documents_and_common_short_lines_stay(spark):
@@ -57,22 +76,27 @@ def test_passages_go_from_later_documents_and_common_short_lines_stay(spark):
     }
     cleaned = by_id(remove_repeated_chunks(documents(spark, texts)), "text")
     assert [cleaned[number] for number in (1, 3, 4, 5)] == [texts[1], "\n".join(own[3]), texts[4], ""]
-    assert cleaned[2].endswith("\n".join(own[2])) and len(set(cleaned[2].split("\n")) & set(passage)) < 10
+    assert cleaned[2] == "\n".join(own[2])
 
 
 def test_colliding_hashes_remove_nothing_that_differs(spark, monkeypatch, tiny_limits):
     draw, blocks = random.Random(2), [lines(block, 1 + block % 9) for block in range(40)] + [[prose(0, 60)], [""]]
     texts = {number: "\n".join(line for block in draw.choices(blocks, k=5) for line in block) for number in range(90)}
     texts |= dict.fromkeys(range(90, 135), texts[0])
-    expected = walk(spark, texts)
+    expected = walk(texts)
     monkeypatch.setattr(line_dedup, "chunk_hash", lambda content: F.pmod(F.xxhash64(content), 3))
     cleaned = remove_repeated_chunks(documents(spark, texts), removed_as="gone")
     assert by_id(cleaned, "text", "gone") == expected
 
+    monkeypatch.setattr(line_dedup, "line_hash", line_dedup.chunk_hash)
+    gone = by_id(remove_repeated_chunks(documents(spark, texts), removed_as="gone"), "gone")
+    assert all(set(gone[doc_id]) <= set(removed) for doc_id, (_, removed) in expected.items())
+    assert gone[90] == expected[90][1]
+
 
 def test_the_query_loses_no_distinct_line(spark, data_dir):
     texts, cleaned = sample_texts(data_dir), by_id(queries.deduplicated_lines(spark, data_dir), "text", "removed_lines")
-    assert cleaned == walk(spark, texts) and sum(bool(removed) for _, removed in cleaned.values()) > 50
+    assert cleaned == walk(texts) and sum(bool(removed) for _, removed in cleaned.values()) > 50
     left = "\n".join(text for text, _ in cleaned.values())
     assert set(left.split("\n")) >= set("\n".join(texts.values()).split("\n"))
 
