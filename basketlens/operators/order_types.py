@@ -48,31 +48,38 @@ def _distance_to_own(centroids: Revision) -> Column:
 
 
 def summarize(labelled: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
-    """One row per order type, with each column reduced by the aggregate named for it."""
+    """One row per order type, with each column reduced by the aggregate named for it, from a single scan.
+
+    A mode is the commonest value as a whole number; ties go to the smallest. Spark's own ``mode`` would
+    gather all of a label's distinct values in one task's memory.
+    """
     unknown = set(aggregates.values()) - {"mode", *_AGGREGATES}
     if unknown:
         raise ValueError(f"Unknown aggregates {sorted(unknown)}; choose from mode, {', '.join(_AGGREGATES)}")
     modal = [name for name, aggregate in aggregates.items() if aggregate == "mode"]
-    plain = [_AGGREGATES[kind](name).alias(name) for name, kind in aggregates.items() if kind != "mode"]
-    summary = labelled.groupBy("label").agg(F.count("*"), *plain)
-    if modal:
-        summary = summary.join(_commonest_values(labelled, modal), "label")
+    # Every basket is counted under its value of each modal column, and once more for the other aggregates.
+    slots = F.posexplode(F.array(*modal, F.lit(None).cast("double"))).alias("slot", "value")
+
+    def in_slot(slot: int, value: Column) -> Column:
+        return F.when(F.col("slot") == slot, value)
+
+    def reduced(name: str) -> Column:
+        if name not in modal:
+            return F.max(name)
+        rank = F.when(F.col("value").isNotNull() & ~F.isnan("value"), F.struct(-F.col("count"), "value"))
+        return F.min_by("value", in_slot(modal.index(name), rank)).cast("int")
+
+    plain = [
+        _AGGREGATES[kind](in_slot(len(modal), F.col(name))).alias(name)
+        for name, kind in aggregates.items()
+        if kind != "mode"
+    ]
+    counted = labelled.select("label", *aggregates, slots).groupBy("label", "slot", "value")
+    counted = counted.agg(F.count("*").alias("count"), *plain)
+    summary = counted.groupBy("label").agg(F.count("*"), *(reduced(name).alias(name) for name in aggregates))
     return summary.select("label", *aggregates)
 
 
-def _commonest_values(labelled: DataFrame, columns: list[str]) -> DataFrame:
-    """Each column's commonest value per label as a whole number; ties go to the smallest.
-
-    Spark's own ``mode`` would gather all of a label's distinct values in one task's memory.
-    """
-    values = labelled.unpivot("label", columns, "column", "value").dropna(subset="value")
-    commonest = F.min_by("value", F.struct(-F.col("count"), "value")).cast("int").alias("value")
-    winners = values.groupBy("label", "column", "value").count().groupBy("label", "column").agg(commonest)
-    return winners.groupBy("label").agg(
-        *(F.max(F.when(F.col("column") == name, F.col("value"))).alias(name) for name in columns)
-    )
-
-
 def cluster_means(labelled: DataFrame) -> DataFrame:
     """Each order type's number of baskets and the mean of every measure."""
     measures = (*BASKET_FEATURES, "order_dow", "order_hour_of_day", GAP, "order_number")

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from basketlens.learning.blocks import FeatureBlocks
 from basketlens.operators import joins
+from basketlens.operators.order_types import summarize
 from basketlens.plans import audits, baskets, catalogue, factors, order_types, shoppers
+from basketlens.plans.inputs import typed_baskets
+from basketlens.settings import FeatureSettings
 from basketlens.sources import scratch
 from tests.support import as_tuples, points_table
 
@@ -57,6 +60,11 @@ def test_profiles_shuffle_no_line_and_read_only_the_columns_they_need(spark, sma
         assert "partial_count" in consumer
 
 
+def test_the_summary_of_order_types_labels_the_baskets_once(spark, small_dir, plan_of):
+    summary = summarize(typed_baskets(spark, small_dir), FeatureSettings().summary)
+    assert plan_of(summary).count("FileScan") == 1
+
+
 def test_best_sellers_are_cut_down_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(catalogue.top_products_per_department(spark, small_dir)))
 
