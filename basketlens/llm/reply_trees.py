@@ -27,13 +27,18 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     Every row is a message, also a repeated one. Null turns come last, and equal ones are ordered by
     role and then by the digest of their text. All else is as in ``format_best_paths``.
     """
-    said = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    said = said.withColumn("digest", F.unhex(F.md5("text")))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "digest")
-    # A digest stands in for the text until the paths are known.
-    messages = materialize(said.select("conv_id", "role", "digest", F.row_number().over(in_order).alias("message_id")))
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"))
+    messages = turns.select("conv_id", F.row_number().over(in_order).alias("message_id"))
     chained = messages.withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)})
-    return _format(best_paths(chained).join(messages, _MESSAGE), said, ["conv_id", "role", "digest"])
+    steps = F.collect_list(F.struct("position", "message_id")).alias("steps")
+    paths = best_paths(chained).groupBy(*_BRANCH).agg(steps)
+
+    # The whole conversation is on its path and ends up in one row, so its texts can go straight there.
+    said = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    ordered = F.expr("sort_array(collect_list(struct(turn IS NULL, turn, role, md5(text), text))) AS said")
+    spoken = F.expr("inline(transform(steps, step -> struct(step.position, said[step.message_id - 1] AS message)))")
+    chosen = said.repartition("conv_id").groupBy("conv_id").agg(ordered).join(paths, "conv_id").select(*_BRANCH, spoken)
+    return _format(chosen.select(*_BRANCH, "position", "message.role", "message.text"))
 
 
 def format_best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame:
@@ -43,7 +48,8 @@ def format_best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> Da
     ``best_paths`` chooses and ``format_turns`` writes. Of rows that share an id, the greatest role and
     text stand for the message. A path is one string in the end, so it has to fit into one row.
     """
-    return _format(best_paths(messages, paths_per_tree), messages, _MESSAGE)
+    said = messages.groupBy(*_MESSAGE).agg(F.max(F.struct("role", "text")).alias("said"))
+    return _format(best_paths(messages, paths_per_tree).join(said, _MESSAGE).select(*_BRANCH, "position", "said.*"))
 
 
 def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame:
@@ -72,9 +78,7 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     return paths
 
 
-def _format(paths: DataFrame, messages: DataFrame, key: list[str]) -> DataFrame:
-    said = messages.groupBy(*key).agg(F.max(F.struct("role", "text")).alias("said"))
-    turns = paths.join(said, key).select(*_BRANCH, "position", "said.*")
+def _format(turns: DataFrame) -> DataFrame:
     return format_turns(turns, ["conv_id", "leaf_id"], facts=["branch_rank", "branch_score"])
 
 
