@@ -15,7 +15,7 @@ from basketlens.operators.joins import lookup
 from basketlens.operators.scoring import Predictor
 from basketlens.schema import ORDER_TYPE_LABELS
 from basketlens.sources.profile_files import read_profile_files
-from basketlens.sources.scratch import materialized, scratch_tables
+from basketlens.sources.scratch import scratch_tables
 from basketlens.sources.store import Store, Version
 
 logger = logging.getLogger(__name__)
@@ -31,9 +31,10 @@ def check_uploads(files: DataFrame, output: str) -> Version:
 
 def score_uploads(files: DataFrame, predictor: Predictor, version: Version) -> DataFrame:
     """Write the ``refused`` uploads and the others' ``predictions`` to an open version; return the latter."""
-    with materialized(uploads.parse(files)) as parsed:
+    with scratch_tables(files.sparkSession) as store:
+        parsed = store(uploads.parse(files))
         version.write("refused", uploads.verdicts(parsed.where(F.col("fault").isNotNull())))
-        predictions = version.write("predictions", uploads.predict(parsed, predictor))
+        predictions = version.write("predictions", uploads.predict(parsed, predictor, store))
     if n_rescaled := predictions.where("rescaled AND row_no = 1").count():
         logger.warning("%d uploads weren't standardized and had to be rescaled by their own values", n_rescaled)
     return predictions

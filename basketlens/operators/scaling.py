@@ -12,7 +12,7 @@ from basketlens.functions.numeric import double_array, sql_double
 
 
 def _moments(table: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and ``place`` in the array ``values``: its mean, its deviation and its largest magnitude.
+    """Per group and ``place`` in the array ``values``: its mean and its deviation.
 
     A constant gets a deviation of exactly 0, which summing floats wouldn't guarantee.
     """
@@ -20,15 +20,14 @@ def _moments(table: DataFrame, by: Sequence[str]) -> DataFrame:
     return cells.groupBy(*by, "place").agg(
         F.expr("avg(value) AS mean"),
         F.expr("IF(min(value) = max(value), 0, stddev_pop(value)) AS deviation"),
-        F.expr("greatest(max(value), -min(value)) AS largest"),
     )
 
 
 def moments_by_group(table: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: the ``means`` and ``deviations`` of the array ``values``, and the ``largest`` magnitude in it."""
+    """Per group: the ``means`` and ``deviations`` of the array ``values``."""
     places = F.sort_array(F.collect_list(F.struct("place", "mean", "deviation")))
-    groups = _moments(table, by).groupBy(*by).agg(places.alias("places"), F.max("largest").alias("largest"))
-    return groups.selectExpr(*by, "places.mean AS means", "places.deviation AS deviations", "largest")
+    groups = _moments(table, by).groupBy(*by).agg(places.alias("places"))
+    return groups.selectExpr(*by, "places.mean AS means", "places.deviation AS deviations")
 
 
 @dataclass(frozen=True)
@@ -50,7 +49,7 @@ class Scaling:
         found = _moments(table.select(double_array(columns).alias("values")), by=[]).collect()
         if not found:
             return cls.identity(columns)
-        _, means, deviations, _ = map(list, zip(*sorted(found)))
+        _, means, deviations = map(list, zip(*sorted(found)))
         return cls(columns, means, deviations)
 
     def apply(self, table: DataFrame, into: Sequence[str] | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ header and moments travel.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,9 +71,8 @@ def file_verdicts(parts: DataFrame, parsed: DataFrame) -> DataFrame:
         F.max("n_rows").alias("n_rows"),
         F.array_distinct(F.flatten(F.collect_set("missing_columns"))).alias("missing_columns"),
     )
-    largest = F.greatest(F.array_max("values"), -F.array_min("values"))
     contents = parsed.where("fault IS NULL").groupBy("file_name")
-    contents = contents.agg(F.count("*").alias("n_sound"), F.max(largest).alias("largest"))
+    contents = contents.agg(F.count("*").alias("n_sound"), _largest_magnitude().alias("largest"))
     # A line that repeats the header isn't among the sound ones either.
     status = F.coalesce("fault", F.when(F.col("n_sound") == F.col("n_rows"), ACCEPTED).otherwise("bad_values"))
     rescaled = (status == ACCEPTED) & (F.col("largest") > STANDARD_RANGE)
@@ -86,7 +85,11 @@ def file_scalings(parsed: DataFrame, checked: DataFrame) -> DataFrame:
     """The accepted files on disk, the raw ones with the means and deviations of all their lines."""
     raw = lookup(parsed, checked.where("rescaled").select("file_name"), ["file_name"], "left_semi")
     accepted = checked.where(F.col("status") == ACCEPTED).select("file_name", "rescaled")
-    return accepted.join(moments_by_group(raw, ["file_name"]).drop("largest"), "file_name", "left")
+    return accepted.join(moments_by_group(raw, ["file_name"]), "file_name", "left")
+
+
+def _largest_magnitude() -> Column:
+    return F.max(F.greatest(F.array_max("values"), -F.array_min("values")))
 
 
 def _check_headers(files: DataFrame, heading: Column) -> DataFrame:
@@ -151,25 +154,20 @@ def refused(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status") != ACCEPTED)
 
 
-def predict(parsed: DataFrame, predictor: Predictor) -> DataFrame:
+def predict(parsed: DataFrame, predictor: Predictor, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Label every line of the accepted uploads.
 
     A file with a value beyond the standard range is taken to be raw, and is ``rescaled`` by its own
-    means and deviations.
+    means and deviations. Those are measured for no other file. ``store`` keeps a table that is read twice.
     """
-    faulty = parsed.where(F.col("fault").isNotNull()).select("upload_id").distinct()
     lines = parsed.where(F.col("fault").isNull())
-    scalings = (
-        moments_by_group(lines, ["upload_id", "n_rows"])
-        .join(faulty, "upload_id", "left_anti")
-        .select(
-            "upload_id",
-            F.expr(f"explode(sequence(0, (n_rows - 1) DIV {LINES_PER_PART})) AS part"),
-            (F.col("largest") > STANDARD_RANGE).alias("rescaled"),
-            "means",
-            "deviations",
-        )
+    files = parsed.groupBy("upload_id", "n_rows").agg(
+        F.max("fault").alias("fault"), (_largest_magnitude() > STANDARD_RANGE).alias("rescaled")
     )
+    each_part = f"explode(sequence(0, (n_rows - 1) DIV {LINES_PER_PART})) AS part"
+    parts = store(files.where("fault IS NULL").selectExpr("upload_id", each_part, "rescaled"))
+    raw = lines.join(parts.where("rescaled"), ["upload_id", "part"], "left_semi")
+    scalings = parts.join(moments_by_group(raw, ["upload_id"]), "upload_id", "left")
     kept = ["upload_id", "uploaded_at", "row_no", "user_ref", "rescaled"]
     return label_lines(lines.join(scalings, ["upload_id", "part"]), kept, predictor)
 
