@@ -32,7 +32,9 @@ def test_contrast_standardizes_across_the_types(spark):
     assert set(as_tuples(contrast.where("feature != 'reordered'"), "z")) == {(0,)}
 
 
-def test_confusion_and_metrics_with_a_label_that_is_only_predicted(spark):
+@pytest.mark.parametrize("labels_per_block", [1, evaluation.LABELS_PER_BLOCK])
+def test_confusion_and_metrics_with_a_label_that_is_only_predicted(spark, monkeypatch, labels_per_block):
+    monkeypatch.setattr(evaluation, "LABELS_PER_BLOCK", labels_per_block)
     pairs = small_table(spark, [(1, 1), (1, 1), (1, 2), (1, 3), (2, 2)], "label int, prediction int")
     assert as_tuples(evaluation.confusion_matrix(pairs)) == [
         *[(1, 1, 2, 0.5), (1, 2, 1, 0.25), (1, 3, 1, 0.25)],
