@@ -3,11 +3,14 @@
 Each category has a logistic model that sees the words of a document and the probabilities of the
 categories before it. In training those probabilities come from models that never saw the document,
 so a later model learns to trust them only as far as they hold on new text.
+
+Every word of the labelled texts is an input. Words don't compete for places: each has a penalty of its
+own, which is the lighter the more clearly the labels tie that word to the category.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -17,28 +20,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.corpus import distinct_documents, labelled_sample
+from basketlens.functions.matrices import from_matrix
+from basketlens.llm.batches import release_memory
+from basketlens.llm.corpus import distinct_documents, labelled_sample, unused_name
 from basketlens.llm.expressions import or_empty
+from basketlens.llm.sparse_logistic import fit_logistic
 from basketlens.session import run_side_by_side
 from basketlens.sources.scratch import scratch_tables
 
 # Runs of letters and digits, and runs of symbols.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
-_BLOCK_ROWS = 2_048
-# A fit stops when the next step promises less than this share of the loss.
-_TOLERANCE = 1e-5
+# A task of a fit takes texts with about this many words, at 4 bytes each. That only affects speed and memory.
+_WORDS_PER_TASK = 16 << 20
 
 
 @dataclass(frozen=True)
 class ChainSettings:
-    # The chain is fitted on at most this many labelled documents.
+    # The chain is fitted on at most this many distinct labelled texts.
     max_labelled: int = 30_000
     n_folds: int = 3
-    # Each model uses the words that a chi-squared test ties most closely to its category.
-    n_words: int = 512
     # The strength of the ridge penalty. Unlike a lasso it keeps words that merely came along with others.
     penalty: float = 3e-5
-    max_iterations: int = 30
+    # Steps of L-BFGS. A fit ends earlier once it has converged.
+    max_iterations: int = 300
     # A document is flagged from this probability on, which makes a miss three times as bad as a false alarm.
     threshold: float = 0.25
     seed: int = 0
@@ -50,16 +54,19 @@ class Link:
 
     category: str
     intercept: float
-    words: Mapping[str, float] = field(default_factory=dict)
+    words: pa.Array = field(default_factory=lambda: pa.array([], pa.string()))
+    weights: pa.Array = field(default_factory=lambda: pa.array([], pa.float64()))
     earlier: Mapping[str, float] = field(default_factory=dict)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``p_<category>`` to rows that hold their distinct ``words`` and the earlier probabilities."""
-        vocabulary, weights = _constants(self.words, "string"), _constants(self.words.values(), "double")
-        log_odds = F.aggregate(_present(vocabulary), F.lit(self.intercept), lambda total, word: total + weights[word])
-        for name, weight in self.earlier.items():
-            log_odds += weight * F.col(f"p_{name}")
-        return rows.withColumn(f"p_{self.category}", 1 / (1 + F.exp(-log_odds)))
+
+@dataclass(frozen=True)
+class _Vocabulary:
+    """All words of the sample. Those in exactly the same texts get equal weights, so a fit takes them as a group."""
+
+    words: pa.Array
+    groups: np.ndarray
+    # How many texts hold each group, by category, fold and class.
+    counts: np.ndarray
 
 
 def classify(docs: DataFrame, chain: Sequence[Link], threshold: float = ChainSettings.threshold) -> DataFrame:
@@ -68,9 +75,7 @@ def classify(docs: DataFrame, chain: Sequence[Link], threshold: float = ChainSet
     Whole texts are read and nothing is shuffled. A null text is scored like an empty one. Repeated rows
     and those without an id are scored like any other, and further columns are ignored.
     """
-    scored = docs.select("doc_id", _words())
-    for link in chain:
-        scored = link.predict(scored)
+    scored = _predict(docs.select("doc_id", _words()), chain)
     flags = {f"is_{link.category}": F.col(f"p_{link.category}") >= threshold for link in chain}
     return scored.drop("words").withColumns(flags)
 
@@ -80,29 +85,28 @@ def fit_chain(
 ) -> list[Link]:
     """Fit one link for each of the 0/1 columns ``categories`` of ``labels``, in that order.
 
-    A null label leaves the document out of that category's fit only. Of several labels for a document
-    the highest counts, and labels of unknown documents are ignored. A category without both classes
-    predicts the one it has, or 0. Ids are treated as in ``distinct_documents``.
+    Copies of a text count once, and of several labels for a text the highest counts. A null label leaves
+    it out of that category's fit only, and labels of unknown documents are ignored. A category without
+    both classes predicts the one it has, or 0. Ids are treated as in ``distinct_documents``.
     """
     spark, docs = docs.sparkSession, distinct_documents(docs.select("doc_id", "text"))
-    targets = F.array(*(F.max(F.col(name).cast("int")) for name in categories))
-    known = labels.dropna(subset=["doc_id"]).dropna("all", subset=list(categories))
-    known = known.groupBy("doc_id").agg(targets.alias("targets"))
-    # Folds follow the text, so that a copy can't tell a model the answer for a held-out document.
     fold = F.pmod(F.xxhash64(F.lit(settings.seed), "text"), settings.n_folds)
     chain: list[Link] = []
     with scratch_tables(spark) as store:
-        sample = labelled_sample(docs, store(known), settings.max_labelled, settings.seed)
-        rows = store(sample.select(fold.alias("fold"), "targets", _words()))
-        word_counts = store(_count_words(rows, len(categories), settings.n_folds))
+        known = store(_labels_by_text(docs, labels, categories))
+        sample = labelled_sample(docs, known, settings.max_labelled, settings.seed)
+        rows = store(sample.select("doc_id", fold.alias("fold"), "targets", _words()))
+        vocabulary = _count_words(rows, len(categories), settings.n_folds)
+        release_memory()
+        rows = store(_with_groups(rows, vocabulary))
         for number, category in enumerate(categories):
-            fit = partial(_fit_link, rows, word_counts, categories[: number + 1], settings)
+            fit = partial(_fit_link, rows, vocabulary, categories[: number + 1], settings)
             # The last link feeds no other, so it needs no out-of-fold predictions.
             folds = range(settings.n_folds if category != categories[-1] else 0)
             link, *blind = run_side_by_side(spark, [partial(fit, held_out) for held_out in (None, *folds)])
             chain.append(link)
             if blind:
-                parts = [blind[held_out].predict(rows.where(F.col("fold") == held_out)) for held_out in folds]
+                parts = [_predict(rows.where(F.col("fold") == held_out), [blind[held_out]]) for held_out in folds]
                 rows = store(reduce(DataFrame.unionByName, parts))
     return chain
 
@@ -111,38 +115,67 @@ def _words() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(or_empty("text")), F.lit(_TOKEN), 0)).alias("words")
 
 
-def _present(vocabulary: Column) -> Column:
-    """The places in the vocabulary of those ``words`` that are in it."""
-    return F.transform(F.array_intersect("words", vocabulary), lambda word: F.array_position(vocabulary, word) - 1)
+def _predict(rows: DataFrame, chain: Sequence[Link]) -> DataFrame:
+    """Add each link's ``p_<category>`` to rows that hold their distinct ``words`` and the earlier probabilities."""
+    shared = rows.sparkSession.sparkContext.broadcast([(link.words, link.weights) for link in chain])
 
+    def weigh(words: pa.Array) -> pa.Array:
+        coded, owners = pc.dictionary_encode(words.flatten()), pc.list_parent_indices(words).to_numpy()
+        totals = np.zeros((len(words), len(shared.value)))
+        for number, (known, weights) in enumerate(shared.value):
+            by_word = weights.take(pc.index_in(coded.dictionary, known)).fill_null(0.0)
+            totals[:, number] = np.bincount(owners, by_word.take(coded.indices).to_numpy(), len(words))
+        release_memory()
+        return from_matrix(totals)
 
-def _constants(values: Iterable[str | float], kind: str) -> Column:
-    """An array literal, sent as one string since no token holds a space. Value by value it takes seconds."""
-    return F.array_remove(F.split(F.lit(" ".join(map(str, values))), " "), "").cast(f"array<{kind}>")
+    rows = rows.withColumn("totals", F.arrow_udf(weigh, "array<double>")("words"))
+    for number, link in enumerate(chain):
+        log_odds = link.intercept + F.col("totals")[number]
+        for name, weight in link.earlier.items():
+            log_odds += weight * F.col(f"p_{name}")
+        rows = rows.withColumn(f"p_{link.category}", 1 / (1 + F.exp(-log_odds)))
+    return rows.drop("totals")
 
 
-def _count_name(category: int, fold: int, target: int) -> str:
-    return f"n_{category}_{fold}_{target}"
+def _labels_by_text(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """For each distinct labelled text, its lowest ``doc_id`` and its ``targets``. Only digests are shuffled."""
+    known = labels.select("doc_id", *categories).dropna("all", subset=list(categories))
+    digest = unused_name(known, "digest")
+    digests = docs.select("doc_id", F.unhex(F.sha2(or_empty("text"), 256)).alias(digest))
+    targets = F.array(*(F.max(F.col(name).cast("int")) for name in categories))
+    by_text = digests.join(known, "doc_id").groupBy(digest)
+    return by_text.agg(F.min("doc_id").alias("doc_id"), targets.alias("targets")).drop(digest)
 
 
-def _count_words(rows: DataFrame, n_categories: int, n_folds: int) -> DataFrame:
-    """Per word of two documents or more, how many hold it in each category, fold and class."""
+def _count_words(rows: DataFrame, n_categories: int, n_folds: int) -> _Vocabulary:
     counts = [
-        F.count_if((F.col("fold") == fold) & (F.col("targets")[category] == target)).alias(
-            _count_name(category, fold, target)
-        )
+        F.count_if((F.col("fold") == fold) & (F.col("targets")[category] == target)).cast("int")
         for category in range(n_categories)
         for fold in range(n_folds)
         for target in (0, 1)
     ]
-    by_word = rows.select("fold", "targets", F.explode("words").alias("word")).groupBy("word")
-    return by_word.agg(F.count("*").alias("n"), *counts).where("n > 1")
+    by_word = rows.select("doc_id", "fold", "targets", F.explode("words").alias("word")).groupBy("word")
+    words, holders, *counted = by_word.agg(F.bit_xor(F.xxhash64("doc_id")), *counts).toArrow().columns
+    _, firsts, groups = np.unique(holders.to_numpy(), return_index=True, return_inverse=True)
+    by_group = np.array([column.to_numpy()[firsts] for column in counted])
+    return _Vocabulary(words.combine_chunks(), groups, by_group.reshape(n_categories, n_folds, 2, len(firsts)))
+
+
+def _with_groups(rows: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """Add ``present``, the numbers of the groups that the ``words`` belong to."""
+    shared = rows.sparkSession.sparkContext.broadcast((vocabulary.words, pa.array(vocabulary.groups, pa.int32())))
+
+    def number(words: pa.Array) -> pa.Array:
+        known, groups = shared.value
+        return pa.ListArray.from_arrays(words.offsets, groups.take(pc.index_in(words.values, known)))
+
+    return rows.withColumn("present", F.array_distinct(F.arrow_udf(number, "array<int>")("words")))
 
 
 def _fit_link(
-    rows: DataFrame, word_counts: DataFrame, categories: Sequence[str], settings: ChainSettings, held_out: int | None
+    rows: DataFrame, vocabulary: _Vocabulary, categories: Sequence[str], settings: ChainSettings, held_out: int | None
 ) -> Link:
-    """Fit the last of the categories without the held-out fold, which has no say in the choice of words either."""
+    """Fit the last of the categories without the held-out fold, which has no say in the words' penalties either."""
     *earlier, category = categories
     folds = [fold for fold in range(settings.n_folds) if fold != held_out]
     training = rows.withColumn("label", F.col("targets")[len(earlier)])
@@ -151,44 +184,28 @@ def _fit_link(
     if not n_clean or not n_flagged:
         return Link(category, np.inf if n_flagged else -np.inf)
 
-    clean, flagged = (sum(F.col(_count_name(len(earlier), fold, target)) for fold in folds) for target in (0, 1))
-    holding = clean + flagged
-    chi_squared = F.try_divide((flagged * n_clean - clean * n_flagged) ** 2, holding * (n_clean + n_flagged - holding))
-    telling = word_counts.where(holding > 1).orderBy(chi_squared.desc(), "word").limit(settings.n_words)
-    vocabulary = [row.word for row in telling.select("word").collect()]
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = pa.Table.from_batches(batches).to_batches(_BLOCK_ROWS)
-        yield pa.record_batch({"weights": [_ridge_logistic(blocks, len(vocabulary), settings)]})
-
-    present = _present(_constants(vocabulary, "string")).alias("present")
-    inputs = training.select("label", present, *(f"p_{name}" for name in earlier))
-    # At most max_labelled rows of at most n_words numbers each, so one task can take them.
-    intercept, *weights = inputs.repartition(1).mapInArrow(fit, "weights array<double>").collect()[0].weights
-    return Link(category, intercept, dict(zip(vocabulary, weights[len(earlier) :])), dict(zip(earlier, weights)))
-
-
-def _ridge_logistic(blocks: Sequence[pa.RecordBatch], n_words: int, settings: ChainSettings) -> np.ndarray:
-    """The intercept, the weights of the earlier probabilities and those of the words, by Newton's method."""
-    n_dense = blocks[0].num_columns - 1
-    ridge = np.append(0.0, np.full(n_dense - 1 + n_words, settings.penalty * sum(map(len, blocks))))
-    best, step, lowest = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf
-    for _ in range(settings.max_iterations):
-        trial = best + step
-        loss, gradient, hessian = ridge @ trial**2 / 2, ridge * trial, np.diag(ridge)
-        for labels, present, *earlier in (block.columns for block in blocks):
-            inputs = np.column_stack([np.ones(len(labels)), *earlier, np.zeros((len(labels), n_words))])
-            inputs[pc.list_parent_indices(present).to_numpy(), n_dense + present.flatten().to_numpy()] = 1
-            log_odds = inputs @ trial
-            chances = np.exp(-np.logaddexp(0, -log_odds))
-            loss += np.logaddexp(0, log_odds).sum() - log_odds @ labels.to_numpy()
-            gradient += (chances - labels.to_numpy()) @ inputs
-            inputs *= np.sqrt(chances * (1 - chances))[:, None]
-            hessian += inputs.T @ inputs
-        if loss > lowest:
-            step /= 2
-            continue
-        best, lowest, step = trial, loss, -np.linalg.solve(hessian, gradient)
-        if -gradient @ step < _TOLERANCE * loss:
-            break
-    return best
+    clean, flagged = vocabulary.counts[len(earlier), folds].sum(axis=0, dtype=float)
+    sizes = np.bincount(vocabulary.groups)
+    # A group's weight is the sum of its words' equal weights, which makes its scale larger by the root of its size.
+    scales = np.append(np.ones(len(earlier)), _word_scales(clean, flagged, sizes, n_clean, n_flagged) * np.sqrt(sizes))
+    inputs = training.withColumn("dense", F.array(*(f"p_{name}" for name in earlier)))
+    inputs = inputs.coalesce(1 + int((clean + flagged).sum() // _WORDS_PER_TASK)).sortWithinPartitions("doc_id")
+    fitted = fit_logistic(inputs, scales, settings.penalty * (n_clean + n_flagged), settings.max_iterations)
+    intercept, on_earlier, on_groups = np.split(fitted, [1, 1 + len(earlier)])
+    weights = pa.array((on_groups / sizes)[vocabulary.groups])
+    return Link(category, intercept.item(), vocabulary.words, weights, dict(zip(earlier, on_earlier.tolist())))
+
+
+def _word_scales(clean: np.ndarray, flagged: np.ndarray, sizes: np.ndarray, n_clean: int, n_flagged: int) -> np.ndarray:
+    """How large a weight to expect of a word of each group, from the numbers of texts that hold it.
+
+    That is the log ratio of its shares of the flagged and of the clean texts (after Wang and Manning, 2012),
+    damped smoothly where its chi-squared is no more than chance gives to one of so many words. Under one
+    penalty for all, ordinary words would drown the telling ones.
+    """
+    holding, n_texts = clean + flagged, n_clean + n_flagged
+    ratio = np.log((flagged + 1) / (clean * n_flagged / n_clean + 1))
+    variance = np.maximum(holding * (n_texts - holding), 1) * n_clean * n_flagged / n_texts
+    chi_squared = (flagged * n_clean - clean * n_flagged) ** 2 / variance
+    by_chance = 2 * np.log(max(sizes[holding > 0].sum(), 2))
+    return np.abs(ratio) * chi_squared / (chi_squared + by_chance)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from basketlens.llm import queries, toxicity
@@ -17,7 +17,7 @@ from tests.llm.support import ODD_ROWS, by_id, documents, prose, sample_rows, sa
 from tests.support import as_tuples
 
 CATEGORIES = ["insult", "threat", "severe"]
-QUICK = ChainSettings(n_folds=2, n_words=12, max_iterations=15)
+QUICK = ChainSettings(n_folds=2, max_iterations=15)
 
 
 def labels_of(spark, rows):
@@ -34,17 +34,68 @@ def test_the_chain_predicts_unseen_documents_and_uses_earlier_categories(spark):
     chain = fit_chain(documents(spark, texts), labels, CATEGORIES, QUICK)
     flags = by_id(classify(documents(spark, texts), chain), *(f"is_{name}" for name in CATEGORIES))
     assert np.mean([flags[doc_id] == truths[doc_id] for doc_id in range(600, 900)]) > 0.97
-    # Twelve words can't cover both lists, so the last link has to rely on the first two.
+    # Each earlier link sums up a whole list of words, so the last link relies on the first two.
     assert chain[-1].earlier["insult"] > 1 and chain[-1].earlier["threat"] > 1
 
 
+def rude_corpus():
+    """Texts of which every fourth holds one of 15 made-up insults, and a long insulting one of other words."""
+    texts = {key: prose(key, 20, 300) + f" blorp{key % 15}" * (key % 4 == 0) for key in range(900)}
+    return texts, " ".join(["blorp0", *(f"filler{number}" for number in range(1_500))])
+
+
+@pytest.mark.parametrize("ending", ["", " reply{}"], ids=["exact", "near"])
+def test_copies_of_a_long_text_in_a_third_of_the_labels_hide_no_insult(spark, ending):
+    texts, long_text = rude_corpus()
+    copies = {key: long_text + ending.format(key) for key in range(1_000, 1_300)}
+    labels = labels_of(spark, [(key, int(key % 4 == 0 or key in copies), 0, 0) for key in [*range(600), *copies]])
+    docs = documents(spark, texts | copies)
+    flags = by_id(classify(docs, fit_chain(docs, labels, ["insult"])), "is_insult")
+    assert [key for key in range(600, 900) if flags[key]] == list(range(600, 900, 4))
+    assert all(flags[key] for key in copies)
+
+
+def test_copies_neither_weigh_more_nor_fill_the_sample(spark):
+    texts, _ = rude_corpus()
+    copies = dict.fromkeys(range(1_000, 1_300), texts[0])
+    docs = documents(spark, texts | copies)
+
+    def scores(keys):
+        labels = labels_of(spark, [(key, int(key % 4 == 0), 0, 0) for key in keys])
+        return by_id(classify(docs, fit_chain(docs, labels, ["insult"], ChainSettings(max_labelled=200))), "p_insult")
+
+    assert scores([*range(200), *copies]) == pytest.approx(scores(range(200)))
+
+
+def test_every_word_counts_however_many_are_telling(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_WORDS_PER_TASK", 2_000)
+    texts = {key: f"blorp{key % 700}" if key < 1_400 else f"kind{key % 700}" for key in range(7_000)}
+    docs = documents(spark, {key: f"{text} note{key}" for key, text in texts.items()}).repartition(4)
+    [link] = fit_chain(docs, labels_of(spark, [(key, int(key < 1_400), 0, 0) for key in texts]), ["insult"])
+    assert by_id(classify(documents(spark, texts), [link]), "is_insult") == {key: key < 1_400 for key in texts}
+    assert np.count_nonzero(link.weights) == 700 + 700 + 7_000
+
+
+def word_scales(holds, flagged):
+    """The damped log ratios from a 0/1 matrix of texts by words. Chi-squared is n times a squared correlation."""
+    with_flag, without = (holds[among].mean(axis=0) + 1 / flagged.sum() for among in (flagged, ~flagged))
+    chi_squared = len(holds) * np.array([np.corrcoef(column, flagged)[0, 1] for column in holds.T]) ** 2
+    return np.abs(np.log(with_flag / without)) * chi_squared / (chi_squared + 2 * np.log(holds.shape[1]))
+
+
 def test_a_link_agrees_with_mllib(spark):
     texts = {doc_id: prose(doc_id, 8, 30) for doc_id in range(300)}
     docs = documents(spark, texts)
     labels = labels_of(spark, [(key, int(("w7" in text) != (key % 5 == 0)), 0, 0) for key, text in texts.items()])
-    [link] = fit_chain(docs, labels, ["insult"], ChainSettings(n_words=6, penalty=0.01))
-    counter = CountVectorizerModel.from_vocabulary(list(link.words), "words", "features", binary=True)
+    [link] = fit_chain(docs, labels, ["insult"], ChainSettings(penalty=0.01))
+    counter = CountVectorizerModel.from_vocabulary([f"w{word}" for word in range(30)], "words", "holds", binary=True)
     rows = counter.transform(docs.join(labels, "doc_id").withColumn("words", F.split("text", " "))).coalesce(1)
+    ids, insults, holds = map(np.array, zip(*rows.select("doc_id", "insult", vector_to_array("holds")).collect()))
+    # A rotation leaves a ridge model's predictions as they are, and evens out the scales so that MLlib converges.
+    rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(30, 30))).Q
+    values = (holds * word_scales(holds, insults == 1)) @ rotation
+    rows = small_table(spark, zip(ids, insults, values), "doc_id long, insult int, features array<double>")
+    rows = rows.withColumn("features", array_to_vector("features")).coalesce(1)
     model = LogisticRegression(labelCol="insult", regParam=0.01, standardization=False).fit(rows)
     expected = by_id(model.transform(rows), vector_to_array("probability")[1])
     assert by_id(classify(docs, [link]), "p_insult") == pytest.approx(expected, abs=0.005)
@@ -79,9 +130,13 @@ def test_the_query_scores_every_document(spark, data_dir):
 def test_odd_rows_and_labels(spark, odd_docs):
     rows = [(1, 0, 1, None), (4, 0, 1, None), (5, 1, 1, None), (5, 0, None, None), (None, 1, 1, 1), (99, 1, 0, 1)]
     chain = fit_chain(odd_docs, with_clashing_columns(labels_of(spark, rows)), CATEGORIES, QUICK)
-    scored = as_tuples(classify(odd_docs, chain), "p_insult", "p_threat", "p_severe")
-    # The three labelled documents share no word, so only their base rates can be learned.
-    assert scored == [(pytest.approx(1 / 3, abs=1e-3), 1, 0)] * len(ODD_ROWS)
+    scored = as_tuples(classify(odd_docs, chain), "doc_id", "p_insult", "p_threat", "p_severe")
+    insult = {doc_id: chance for doc_id, chance, *_ in scored}
+    # The three labelled documents average to their base rate, and the words of a single one are learned too.
+    assert np.mean([insult[1], insult[4], insult[5]]) == pytest.approx(1 / 3, abs=1e-3)
+    assert insult[4] < insult[1] < QUICK.threshold < insult[5] and insult[1] < insult[None] < insult[5]
+    assert [insult[doc_id] for doc_id in (-7, 2, 3, 6)] == [insult[1]] * 4
+    assert [row[2:] for row in scored] == [(1, 0)] * len(ODD_ROWS)
 
 
 def test_empty_tables(spark, no_docs):
