@@ -10,19 +10,19 @@ gives its context, and masking gives the same byte in a shorter context.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.batches import end_to_end, portions
 from basketlens.llm.expressions import or_empty
 from basketlens.operators.joins import lookup
-from basketlens.sources.scratch import scratch_tables
+from basketlens.sources.scratch import materialize, scratch_tables
 
 UNDETERMINED = "und"
 # UTF-8 never uses this byte, so it can fill the contexts at the start of a text.
@@ -35,7 +35,7 @@ _PORTION_BYTES = 2 << 20
 class LanguageSettings:
     # The longest context in bytes, at most 6.
     order: int = 3
-    # Bounds the model, which goes to every executor. Beyond it the grams that are rarest in their language go.
+    # A model of up to this many grams goes to every executor. A larger one stays in a table, with the same results.
     max_grams: int = 1_000_000
 
     def __post_init__(self) -> None:
@@ -112,7 +112,16 @@ class LanguageModel:
         return bits
 
 
-def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
+@dataclass(frozen=True)
+class StoredModel:
+    """A model too large to broadcast. ``counts`` has ``n`` for every ``lang`` and ``gram``."""
+
+    order: int
+    languages: list[str]
+    counts: DataFrame
+
+
+def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel | StoredModel:
     """Count the grams of all texts by ``lang``. Rows with a null in either teach nothing; repeated ones count again."""
     order = settings.order
 
@@ -126,17 +135,18 @@ def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings
     by_portion = docs.select("lang", "text").dropna().mapInArrow(count, "lang string, gram long, n long")
     with scratch_tables(docs.sparkSession) as store:
         counts = store(by_portion.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-        totals = store(counts.groupBy("lang").agg(F.sum("n").alias("total")))
-        commonest = lookup(counts, totals, ["lang"]).orderBy(F.desc(F.expr("n / total")), "lang", "gram")
-        kept = commonest.limit(settings.max_grams).select("lang", "gram", "n").toArrow()
+        if counts.count() > settings.max_grams:
+            languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
+            return StoredModel(order, languages, materialize(counts))
+        counted = counts.toArrow()
     trees = {}
-    for lang in sorted(pc.unique(kept["lang"]).to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang))
+    for lang in sorted(pc.unique(counted["lang"]).to_pylist()):
+        own = counted.filter(pc.equal(counted["lang"], lang))
         trees[lang] = ContextTree.grow(own["gram"].to_numpy(), own["n"].to_numpy(), order)
     return LanguageModel(order, trees)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel | StoredModel) -> DataFrame:
     """For each row, from its text alone: doc_id, ``lang_pred``, its ``score`` and its ``code_bits``.
 
     The score is the language's posterior probability if all are equally likely beforehand. Ties go to
@@ -144,7 +154,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     length, and so do all texts if the model knows no language. Repeated rows and those without an id
     are treated like any other, and further columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_as_plain_data(model))
+    is_stored = isinstance(model, StoredModel)
+    sure = or_empty("text").rlike(r"\p{L}") & F.lit(is_stored or bool(model.trees))
+    texts = docs.select(F.col("doc_id").cast("long"), sure.alias("sure"), "text")
+    guesses = _guess_by_join(texts, model) if is_stored else _guess_in_place(texts, model)
+    return guesses.select(
+        "doc_id",
+        F.when(F.col("sure"), F.col("lang")).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(F.col("sure"), F.col("score")).otherwise(0.0).alias("score"),
+        F.when(F.col("sure"), F.col("bits")).alias("code_bits"),
+    )
+
+
+def _guess_in_place(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(_as_plain_data(model))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frozen = _from_plain_data(*shared.value)
@@ -155,14 +178,71 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             guess = {"lang": names.take(bits.argmin(axis=1)), "score": 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)}
             yield pa.record_batch({"doc_id": portion["doc_id"], "sure": portion["sure"], **guess, "bits": fewest})
 
-    sure = or_empty("text").rlike(r"\p{L}") & F.lit(bool(model.trees))
-    texts = docs.select(F.col("doc_id").cast("long"), sure.alias("sure"), "text")
-    return texts.mapInArrow(predict, "doc_id long, sure boolean, lang string, score double, bits double").select(
-        "doc_id",
-        F.when(F.col("sure"), F.col("lang")).otherwise(UNDETERMINED).alias("lang_pred"),
-        F.when(F.col("sure"), F.col("score")).otherwise(0.0).alias("score"),
-        F.when(F.col("sure"), F.col("bits")).alias("code_bits"),
-    )
+    return texts.mapInArrow(predict, "doc_id long, sure boolean, lang string, score double, bits double")
+
+
+def _guess_by_join(texts: DataFrame, model: StoredModel) -> DataFrame:
+    """Code each distinct gram of the texts once in every language, and add up the bits of each row."""
+    order = model.order
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches, _PORTION_BYTES):
+            for rows, grams in _grams(portion["text"], order):
+                pairs = pa.table({"row": portion["row"].take(rows), "gram": grams})
+                counted = pairs.group_by(["row", "gram"], use_threads=False).aggregate([([], "count_all")])
+                yield from counted.select(["row", "gram", "count_all"]).to_batches()
+
+    with scratch_tables(texts.sparkSession) as store:
+        # Ids may repeat or be null. The row numbers are stored, so that all readers see the same.
+        numbered = store(texts.withColumn("row", F.monotonically_increasing_id()))
+        used = store(numbered.select("row", "text").mapInArrow(count, "row long, gram long, count_all long"))
+        codes = store(_code_table(store(used.select("gram").distinct()), model, store))
+        sums = [F.sum(F.col("count_all") * F.col("bits")[place]) for place in range(len(model.languages))]
+        by_row = lookup(used, codes, ["gram"]).groupBy("row").agg(F.array(*sums).alias("each"))
+        guesses = by_row.withColumn("bits", F.array_min("each")).select(
+            "row",
+            F.lit(model.languages)[F.array_position("each", F.col("bits")) - 1].alias("lang"),
+            (1 / F.aggregate("each", F.lit(0.0), lambda odds, bits: odds + 2 ** (F.col("bits") - bits))).alias("score"),
+            "bits",
+        )
+        return materialize(numbered.drop("text").join(guesses, "row", "left").drop("row"))
+
+
+def _code_table(grams: DataFrame, model: StoredModel, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each ``gram`` with its ``bits`` by language. This is ``ContextTree`` with tables in place of arrays."""
+
+    def at_each_length(table: DataFrame) -> DataFrame:
+        table = table.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(model.order))))
+        table = table.withColumn("suffix", F.expr("gram & (shiftleft(1L, 8 * length + 8) - 1)"))
+        return table.withColumn("context", F.shiftright("suffix", 8))
+
+    def state(bits: Column, count: Column, symbols: Column, coded: Column) -> Column:
+        return F.struct(bits.alias("bits"), count.alias("count"), symbols.alias("symbols"), coded.alias("coded"))
+
+    def descend(before: Column, level: Column) -> Column:
+        escapes = F.greatest(level["n_symbols"] - before["symbols"], F.lit(1))
+        bits = before["bits"] + F.log2((level["total"] - before["count"] + escapes) / F.coalesce(level["n"], escapes))
+        after = state(bits, level["excluded"], level["n_symbols"], level["n"].isNotNull())
+        return F.when(before["coded"], before).otherwise(after)
+
+    def finish(last: Column) -> Column:
+        return last["bits"] + F.when(last["coded"], 0.0).otherwise(F.log2(256 - last["symbols"]))
+
+    by_suffix, by_context = ["lang", "length", "suffix"], ["lang", "length", "context"]
+    symbols = store(at_each_length(model.counts).groupBy(by_suffix).agg(F.sum("n").alias("n")))
+    shorter = symbols.selectExpr("lang", "length + 1 AS length", "suffix AS rest", "n AS n_shorter")
+    parted = symbols.selectExpr("*", "suffix >> 8 AS context", "suffix & (shiftleft(1L, 8 * length) - 1) AS rest")
+    sums = F.sum("n").alias("total"), F.count("*").alias("n_symbols"), F.sum("n_shorter").alias("excluded")
+    contexts = store(lookup(parted, shorter, ["lang", "length", "rest"]).groupBy(by_context).agg(*sums))
+
+    wanted = at_each_length(grams.withColumn("lang", F.explode(F.lit(model.languages))))
+    # Unknown contexts are passed over. Every language knows the empty one, so no gram goes missing.
+    known = lookup(lookup(wanted, contexts, by_context, "inner"), symbols, by_suffix)
+    levels = F.sort_array(F.collect_list(F.struct("length", "n", "total", "n_symbols", "excluded")), asc=False)
+    zero = F.lit(0).cast("long")
+    bits = F.aggregate(levels, state(F.lit(0.0), zero, zero, F.lit(False)), descend, finish)
+    coded = known.groupBy("gram", "lang").agg(bits.alias("bits"))
+    return coded.groupBy("gram").agg(F.sort_array(F.collect_list(F.struct("lang", "bits")))["bits"].alias("bits"))
 
 
 def _as_plain_data(model: LanguageModel) -> tuple[int, dict]:
