@@ -1,6 +1,7 @@
 """The random forest: its splits, its independence of task sizes, and the smaller forests that it contains."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -67,6 +68,27 @@ def test_cutting_a_tree_back_equals_growing_it_less(limit):
     assert np.array_equal(trees.vote(large, bins, limited), trees.vote(small, bins, FULLY_GROWN))
 
 
+@pytest.mark.parametrize("limits", [{}, {"max_depth": 4}, {"min_split_rows": 20}])
+def test_a_tree_with_smaller_leaves_saves_searching_but_changes_nothing(limits):
+    bins, targets, weights, _ = grow_one(FULLY_GROWN, 9)
+    coarser = replace(FULLY_GROWN, min_leaf_rows=3, **limits)
+    grown, searched = [], []
+    for guides in (None, trees.grow([0, 2, 5], bins, targets, weights, 3, FULLY_GROWN, seed=1)):
+        with mock.patch.object(trees, "_best_cuts", side_effect=trees._best_cuts) as search:
+            grown.append(trees.grow([0, 1, 2], bins, targets, weights, 3, coarser, 1, guides))
+        searched.append(sum(len(call.args[0].node) for call in search.mock_calls))
+    assert grown[0].equals(grown[1]) and searched[1] < 0.75 * searched[0]
+
+
+def test_rows_walk_a_tree_once_for_all_variants():
+    bins, *_, nodes = grow_one(FULLY_GROWN, 9)
+    variants = [FULLY_GROWN, replace(FULLY_GROWN, max_depth=2), replace(FULLY_GROWN, min_split_rows=40)]
+    expected = np.hstack([trees.vote(grow_one(variant, 9)[-1], bins, FULLY_GROWN) for variant in variants])
+    with mock.patch.object(trees, "_leaves", side_effect=trees._leaves) as walk:
+        assert np.array_equal(trees.poll([(0, nodes)], bins, variants, 3), expected)
+    assert walk.call_count == 1
+
+
 @pytest.fixture
 def chessboard(spark):
     """Classes that no line separates; a third of the rows are copies of one point, with mixed classes."""
@@ -133,6 +155,15 @@ def test_cross_validation_equals_growing_every_candidate_apart(noisy):
     assert tuning.forest_accuracies(training, candidates, seed=1, n_folds=2) == pytest.approx(expected)
 
 
+def test_forests_that_grow_together_equal_those_grown_apart(noisy):
+    rows, axes = noisy
+    kin = [ForestSettings(n_trees, min_leaf_rows=leaf, bootstrap=True) for n_trees, leaf in ((5, 4), (3, 1))]
+    with forest.grown_together(rows, axes, 3, kin, seed=1) as together:
+        for settings, found in zip(kin, together, strict=True):
+            apart = forest.grow_forest(rows, axes, 3, settings, seed=1)
+            assert sorted(found.table.collect()) == sorted(apart.table.collect())
+
+
 def test_the_search_draws_different_settings_from_its_grid():
     drawn = tuning.draw_forests(50, seed=903)
     assert len(set(drawn)) == 50 and drawn == tuning.draw_forests(50, seed=903)
