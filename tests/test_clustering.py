@@ -2,10 +2,12 @@
 
 from dataclasses import replace
 from functools import partial
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from basketlens.functions import matrices
 from basketlens.learning import blocks, cluster_scores, clustering, kmeans, mixtures
 from basketlens.learning.blocks import FeatureBlocks
 from basketlens.plans import clustering as plans
@@ -98,6 +100,37 @@ def test_every_clustering_option_takes_effect(spark, method):
     assert [change for change, found in zip(changes, changed) if found == unchanged] == []
 
 
+@pytest.mark.parametrize("kind", ["spherical", "tied", "diag"])
+def test_a_constrained_mixture_takes_the_same_step_without_all_products(kind):
+    random = np.random.default_rng(6)
+    whole = blocks.Block(random.gamma(2, size=(300, 4)))
+    mixture = mixtures.Mixture.from_sums(random.dirichlet([0.1] * 3, 300).T @ whole.products.T, kind)
+    responsibilities, log_densities = mixture.posterior(whole)
+    expected = mixtures.Mixture.from_sums(responsibilities @ whole.products.T, kind)
+
+    lean = blocks.Block(whole.rows)
+    sums, log_likelihood, _ = mixtures._expect(mixture, lean)
+    assert "products" not in vars(lean) and log_likelihood == pytest.approx(log_densities.sum(), rel=1e-12)
+    for part in ("weights", "means", "covariances"):
+        np.testing.assert_allclose(getattr(mixtures.Mixture.from_sums(sums, kind), part), getattr(expected, part))
+
+
+def test_only_near_ties_are_decided_by_ordered_sums():
+    random = np.random.default_rng(7)
+    rows, weights = random.normal(size=(500, 12)), random.normal(size=12)
+    rows[:40] += rows[:40, ::-1].copy()
+    weights = np.stack([weights, weights[::-1]])
+    with mock.patch.object(matrices, "row_products", side_effect=matrices.row_products) as ordered:
+        winners = matrices.highest_products(rows, weights, np.abs(rows).max(axis=1))
+    assert [len(call.args[0]) for call in ordered.mock_calls] == [40]
+    assert np.array_equal(winners, matrices.row_products(rows, weights).argmax(axis=1))
+
+
+def test_a_row_halfway_between_centroids_goes_to_the_first():
+    centroids = kmeans.Centroids(np.array([[0.0], [2.0], [9.0]]))
+    assert list(centroids.assign(blocks.Block(np.array([[1.0], [5.5], [6.0]])))) == [0, 1, 2]
+
+
 def test_partial_sums_merge_in_stages_when_there_are_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 10)
