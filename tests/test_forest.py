@@ -141,6 +141,29 @@ def test_the_fit_takes_a_bounded_sample_and_scoring_shuffles_nothing(noisy, monk
     assert chosen.count() == 900 and "ArrowEvalPython" in plans and "Exchange" not in plans
 
 
+@pytest.mark.parametrize("condition", ["true", "user_id < 0"])
+def test_a_large_forest_is_consulted_without_being_gathered(noisy, monkeypatch, condition):
+    rows, axes = noisy
+    grown = forest.grow_forest(rows, axes, 3, ForestSettings(n_trees=6), seed=1)
+    grown, asked = replace(grown, table=scratch.materialize(grown.table)), rows.union(rows).where(condition)
+    variants = [grown.settings, ForestSettings(n_trees=2, max_depth=3)]
+    expected = sorted(grown.choose_by_each(asked, variants).collect())
+    monkeypatch.setattr(forest, "NODES_PER_SLICE", 500)
+    monkeypatch.setattr(forest, "BYTES_PER_BLOCK", 50_000)
+    with mock.patch.object(type(rows), "toArrow", side_effect=AssertionError("gathered")):
+        assert sorted(grown.choose_by_each(asked, variants).collect()) == expected
+
+
+def test_training_rows_are_gathered_only_as_bins(spark, monkeypatch):
+    points = np.random.default_rng(12).random((3_000, 20))
+    rows, axes = points_table(spark, points, "user_id")
+    gathered, to_arrow = [], type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda table: gathered.append(to_arrow(table)) or gathered[-1])
+    grown = forest.grow_forest(rows.selectExpr("*", "0 AS target", "1D AS weight"), axes, 1, FULLY_GROWN, seed=1)
+    assert sum(table.nbytes for table in gathered) < points.nbytes / 2
+    assert grown.bin_edges == np.quantile(points, np.arange(1, 128) / 128, axis=0, method="lower").T.tolist()
+
+
 def test_cross_validation_equals_growing_every_candidate_apart(noisy):
     rows, axes = noisy
     candidates = [ForestSettings(6, max_depth=3), ForestSettings(4, max_depth=None, min_split_rows=30)]
