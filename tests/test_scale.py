@@ -4,9 +4,11 @@ import re
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from basketlens.learning import blocks
 from basketlens.learning.blocks import FeatureBlocks
 from basketlens.operators import joins
 from basketlens.operators.order_types import summarize
@@ -104,3 +106,14 @@ def test_a_fit_survives_the_loss_of_its_cached_blocks(spark):
         before = data.sum([lambda block: (block.rows.sum(),)])
         spark.catalog.clearCache()
         assert data.sum([lambda block: (block.rows.sum(),)]) == before == [(sum(range(9_000)),)]
+
+
+def test_a_worker_receives_a_large_task_in_small_batches(spark):
+    axes = [f"x{axis}" for axis in range(12)]
+    rows = spark.range(0, 200_003, 1, 1).selectExpr(*(f"id AS {axis}" for axis in axes))
+
+    def measure(batches):
+        yield pa.record_batch({"size": [batch.nbytes for batch in batches]})
+
+    assert blocks._pack(rows, axes, []).mapInArrow(measure, "size long").agg(F.max("size")).first()[0] < 6_000_000
+    assert blocks.reduce_blocks(rows, axes, [], lambda block: block.rows.sum(), np.add) == 12 * sum(range(200_003))
