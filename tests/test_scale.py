@@ -117,3 +117,13 @@ def test_a_worker_receives_a_large_task_in_small_batches(spark):
 
     assert blocks._pack(rows, axes, []).mapInArrow(measure, "size long").agg(F.max("size")).first()[0] < 6_000_000
     assert blocks.reduce_blocks(rows, axes, [], lambda block: block.rows.sum(), np.add) == 12 * sum(range(200_003))
+
+
+@pytest.mark.parametrize("waves, extra_parts", [(1, 1), (2, 0)])
+def test_a_large_table_is_passed_over_in_whole_waves_of_tasks(spark, monkeypatch, waves, extra_parts):
+    monkeypatch.setattr(blocks, "_SPREAD_BELOW_ROWS_PER_CORE", 0)
+    monkeypatch.setattr(blocks, "BALANCE_FROM_ROWS_PER_CORE", 0)
+    n_cores = spark.sparkContext.defaultParallelism
+    with FeatureBlocks(spark.range(0, 9_000, 1, waves * n_cores + extra_parts), "id", ["id"]) as data:
+        assert data._n_tasks == waves * n_cores
+        assert data.sum([lambda block: (block.rows.sum(),)]) == [(sum(range(9_000)),)]
